@@ -82,13 +82,12 @@ def taxi_shifts(events: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
     return _join_pieces(_with_joined_start(pieces, gap))
 
 
-def shift_changes(shifts: DataFrame, events: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
-    """Tell how new events, however late, change the known shifts.
+def shift_changes(shifts: DataFrame, new: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
+    """Tell how the shifts made of new events alone, however late, change the known shifts.
 
     Returns the new and extended shifts, and with ``removed`` set the known ones that now belong
-    to a shift with an earlier start. Known shifts out of the events' reach are not shuffled.
+    to a shift with an earlier start. Only known shifts within the new ones' reach are considered.
     """
-    new = _shift_pieces(events, gap)
     reach = new.groupBy("taxi_id").agg(
         (F.min("shift_start") - F.lit(gap)).alias("earliest"),
         (F.max("shift_end") + F.lit(gap)).alias("latest"),
@@ -99,9 +98,8 @@ def shift_changes(shifts: DataFrame, events: DataFrame, gap: timedelta = SHIFT_G
         new.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False))), gap
     )
     absorbed = pieces.filter(~F.col("is_new") & (F.col("shift_start") != F.col("joined_start")))
-    return _join_pieces(pieces).withColumn("removed", F.lit(False)).union(
-        absorbed.select(*new.columns, F.lit(True).alias("removed"))
-    )
+    changed = _join_pieces(pieces).withColumn("removed", F.lit(False))
+    return changed.unionByName(absorbed.select(*new.columns, F.lit(True).alias("removed")))
 
 
 def rides_by_local_hour(events: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:

@@ -35,6 +35,6 @@ def track_daily_mart(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         merge_into_silver(silver_dir, batch)
-        upsert.apply(batch_id, lambda: touched_days(batch))
+        upsert.apply(touched_days(batch), batch_id)
 
     return start(trips.writeStream.foreachBatch(store), checkpoint, every)

@@ -65,14 +65,20 @@ class Upsert:
             table.spark, f"{checkpoint}/staged", {**table.columns, REMOVED: "boolean"}
         )
 
-    def apply(self, batch_id: int, changes: Callable[[], DataFrame]) -> None:
+    def is_staged(self, batch_id: int) -> bool:
+        """Whether an earlier attempt at this batch got as far as staging it."""
+        return files.exists(self.table.spark, self._marker(batch_id))
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the changed rows by key, and delete those with ``removed`` set."""
-        marker = f"{self.staged.path}/_batch-{batch_id}"
-        if not files.exists(self.table.spark, marker):
-            self._stage(changes())
-            files.touch(self.table.spark, marker)
+        if not self.is_staged(batch_id):
+            self._stage(changes)
+            files.touch(self.table.spark, self._marker(batch_id))
         self._publish()
 
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.staged.path}/_batch-{batch_id}"
+
     def _stage(self, changes: DataFrame) -> None:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
@@ -94,20 +100,15 @@ class Upsert:
 
 
 def upsert_into(
-    rows: DataFrame,
-    table: Table,
-    keys: Sequence[str],
-    checkpoint: str,
-    every: str | None,
-    to_changes: Step | None = None,
+    totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Upsert a stream's updated rows by key, or the changes that ``to_changes`` makes of them."""
+    """Upsert by key those rows of an aggregate that each batch changes."""
     upsert = Upsert(table, keys, checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            # Computing the batch is what commits its state, also when its changes are staged.
-            batch.count()
-            upsert.apply(batch_id, lambda: to_changes(batch) if to_changes else batch)
+        if upsert.is_staged(batch_id):
+            # The aggregate's state is saved only by computing the batch.
+            batch.write.format("noop").mode("append").save()
+        upsert.apply(batch, batch_id)
 
-    return start(rows.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)
+    return start(totals.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.frames import cached
 from fareline.operators import fleet
 from fareline.sources.live import LiveLayer
-from fareline.streaming.sinks import append_to, state_on_disk, upsert_into
+from fareline.streaming.sinks import Upsert, append_to, start, state_on_disk, upsert_into
 
 # Part of the stored layout: a table written with one number cannot be continued with another.
 TAXI_BUCKETS = 16
@@ -40,10 +41,13 @@ def track_shifts(events: DataFrame, live_dir: str, every: str | None = None) ->
     Here the stored table is the state, and a batch rewrites only the dates whose shifts change.
     """
     live = LiveLayer(events.sparkSession, live_dir)
+    checkpoint = live.checkpoint("shifts")
+    upsert = Upsert(live.shifts, fleet.SHIFT_KEY, checkpoint)
 
-    def changes(batch: DataFrame) -> DataFrame:
-        changed = fleet.shift_changes(live.shifts.read_or_empty(), batch)
-        return changed.withColumn("day", F.col("shift_start").cast("date"))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with cached(fleet.taxi_shifts(batch)) as arrived:
+            changes = fleet.shift_changes(live.shifts.read_or_empty(), arrived)
+            upsert.apply(changes.withColumn("day", F.col("shift_start").cast("date")), batch_id)
 
-    fares, checkpoint = events.select("taxi_id", "event_time", "fare"), live.checkpoint("shifts")
-    return upsert_into(fares, live.shifts, fleet.SHIFT_KEY, checkpoint, every, changes)
+    fares = events.select("taxi_id", "event_time", "fare")
+    return start(fares.writeStream.foreachBatch(store), checkpoint, every)
