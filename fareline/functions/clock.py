@@ -49,7 +49,8 @@ def second_stamp(time: Column) -> Column:
 
 def hour_start(time: Column) -> Column:
     """Cut a time to its hour."""
-    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+    micros = epoch_micros(time)
+    return from_epoch_micros(micros - F.pmod(micros, F.lit(3600 * MICROS_PER_SECOND)))
 
 
 def micros_between(start: Column, end: Column) -> Column:

@@ -53,7 +53,8 @@ def _fit_meter(trips: DataFrame) -> LinearModel:
 
     Long trips start with little weight, or one absurd distance would tilt the whole line.
     """
-    fare, by_length = F.col("fare_amount"), (1 + F.col("trip_distance")) ** -2
+    fare, length = F.col("fare_amount"), 1 + F.col("trip_distance")
+    by_length = 1 / (length * length)
     meter = fit_linear(trips, _FEATURES, fare, by_length)
     for _ in range(_REWEIGHTINGS):
         miss = (fare - meter.predict()) / _USUAL_ERROR_USD

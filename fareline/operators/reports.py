@@ -41,14 +41,17 @@ def _summary_figures(sums: dict[str, Column]) -> list[Column]:
 
 
 def filter_days(
-    daily: DataFrame, date_from: date | str | None = None, date_to: date | str | None = None
+    rows: DataFrame,
+    date_from: date | str | None = None,
+    date_to: date | str | None = None,
+    column: str = "day",
 ) -> DataFrame:
     """Keep the days within inclusive bounds. A bound that is ``None`` or empty is open."""
     if date_from:
-        daily = daily.filter(F.col("day") >= date.fromisoformat(str(date_from)))
+        rows = rows.filter(F.col(column) >= date.fromisoformat(str(date_from)))
     if date_to:
-        daily = daily.filter(F.col("day") <= date.fromisoformat(str(date_to)))
-    return daily
+        rows = rows.filter(F.col(column) <= date.fromisoformat(str(date_to)))
+    return rows
 
 
 def trip_summary(

@@ -1,5 +1,7 @@
 """Bringing trips and weather together below the grain of the daily mart."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,12 +67,12 @@ def wet_and_dry_hours(
 def _readings_by_hour(hours: DataFrame, max_age_hours: int) -> DataFrame:
     """List under each clock hour the readings that are the latest at some time within it."""
     taken = hour_start(F.col("weather_time"))
-    served = [taken + F.make_dt_interval(hours=F.lit(age)) for age in range(max_age_hours + 1)]
+    served = [taken + F.lit(timedelta(hours=age)) for age in range(max_age_hours + 1)]
     listed = hours.withColumn("weather_time", reading_time()).withColumn(
         "served_hour", F.explode(F.array(*served))
     )
     in_order = Window.partitionBy("served_hour").orderBy("weather_time", "position")
-    hour_end = F.col("served_hour") + F.make_dt_interval(hours=F.lit(1))
+    hour_end = F.col("served_hour") + F.lit(timedelta(hours=1))
     readings = listed.select(
         "served_hour",
         F.coalesce(F.lead("weather_time").over(in_order), hour_end).alias("superseded_at"),
@@ -94,7 +96,7 @@ def with_latest_weather(
     pickup, taken = F.col(PICKUP_TIME), F.col("weather_time")
     applies = (
         (hour_start(pickup) == F.col("served_hour"))
-        & pickup.between(taken, taken + F.make_dt_interval(hours=F.lit(max_age_hours)))
+        & pickup.between(taken, taken + F.lit(timedelta(hours=max_age_hours)))
         & (pickup < F.col("superseded_at"))
     )
     return trips.join(readings, applies, "left").drop("served_hour", "superseded_at")

@@ -9,76 +9,151 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators import events, reports, weather
-from fareline.operators.messages import with_event_time
+from fareline.models.fare_limits import fare_limits
+from fareline.models.flow_rank import flow_rank
+from fareline.models.hotspots import find_hotspots
+from fareline.models.weather_regression import fit_weather_effects
+from fareline.operators import (
+    audits,
+    event_audits,
+    events,
+    fleet,
+    reports,
+    vendors,
+    weather,
+    weather_demand,
+    zone_insights,
+)
+from fareline.operators.messages import decode_messages, ride_events, with_event_time
 from fareline.operators.views import register_views
 from fareline.operators.zones import normalize_zones
+from fareline.periods import REPORTING_PERIOD, Period
 from fareline.sources.lake import GoldLayer, Lake, SilverLayer
 from fareline.sources.live import LiveLayer
 from fareline.sources.raw import RawLayer
 
 
 class LakeReader:
-    """The stored tables of one lake, in the shape that the reports take."""
+    """The stored tables of one lake, in the shape that the reports take.
+
+    The two dates bound the clean trips and the marts by day. Either may be left open.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         lake: Lake,
-        date_from: date | str | None = None,
-        date_to: date | str | None = None,
+        date_from: date | None = None,
+        date_to: date | None = None,
     ) -> None:
-        self._raw = RawLayer(spark, lake.raw)
-        self._silver = SilverLayer(spark, lake.silver)
-        self._gold = GoldLayer(spark, lake.gold)
-        self._live = LiveLayer(spark, lake.live)
-        self._days = (date_from, date_to)
+        self.raw = RawLayer(spark, lake.raw)
+        self.silver = SilverLayer(spark, lake.silver)
+        self.gold = GoldLayer(spark, lake.gold)
+        self.live = LiveLayer(spark, lake.live)
+        self.bounds = (date_from, date_to)
+
+    def period(self) -> Period:
+        """The reader's dates for reports that need both, by default the reporting period's."""
+        date_from, date_to = self.bounds
+        return Period(date_from or REPORTING_PERIOD.first, date_to or REPORTING_PERIOD.last)
+
+    def trips(self) -> DataFrame:
+        """The clean trips."""
+        return reports.filter_days(self.silver.trips.read(), *self.bounds, column="pickup_date")
 
     def daily(self) -> DataFrame:
-        """The daily mart, within the reader's dates."""
-        return reports.filter_days(self._gold.kpi_daily.read(), *self._days)
+        """The daily mart."""
+        return reports.filter_days(self.gold.kpi_daily.read(), *self.bounds)
 
-    def zone_mart(self) -> DataFrame:
-        """The zone mart."""
-        return self._gold.kpi_zone.read()
+    def zone_days(self) -> DataFrame:
+        """The performance mart."""
+        return reports.filter_days(self.gold.performance.read(), *self.bounds)
 
-    def weather(self) -> DataFrame:
-        """All cleaned weather hours."""
-        return self._silver.weather.read()
+    def features(self) -> DataFrame:
+        """Each date's unrounded mean temperature and total precipitation."""
+        return weather.weather_features(self.silver.weather.read())
 
     def pairs(self) -> DataFrame:
-        """Each day's trips beside its weather, within the reader's dates."""
-        return reports.demand_weather_pairs(self.daily(), weather.weather_features(self.weather()))
+        """Each day's trips beside its weather."""
+        return reports.demand_weather_pairs(self.daily(), self.features())
 
     def live_events(self) -> DataFrame:
-        """All events that the consumer has served so far."""
-        return with_event_time(self._live.events.read())
+        """All events that the consumer has served so far, with coarse places."""
+        return with_event_time(self.live.events.read())
+
+    def archived_events(self) -> DataFrame:
+        """All valid events of the archive, at full precision."""
+        return ride_events(decode_messages(self.live.archive.read()))
 
     def register_views(self) -> None:
         """Expose ``taxi``, ``weather``, ``zones``, ``kpi_daily`` and ``weather_daily`` to SQL."""
+        hours = self.silver.weather.read()
         register_views(
-            taxi=self._silver.trips.read(all_columns=True),
-            weather=self.weather(),
-            zones=normalize_zones(self._raw.zones.read()),
+            taxi=self.silver.trips.read(all_columns=True),
+            weather=hours,
+            zones=normalize_zones(self.raw.zones.read()),
             kpi_daily=self.daily(),
-            weather_daily=weather.weather_daily(self.weather()),
+            weather_daily=weather.weather_daily(hours),
         )
 
 
-REPORTS: dict[str, Callable[[LakeReader], DataFrame]] = {
+Report = Callable[[LakeReader], DataFrame]
+
+DASHBOARD: dict[str, Report] = {
     "trips": lambda lake: reports.trip_summary(lake.daily()),
-    "weather": lambda lake: weather.weather_summary(lake.weather()),
+    "weather": lambda lake: weather.weather_summary(lake.silver.weather.read()),
     "season": lambda lake: reports.season_summary(lake.daily()),
     "months": lambda lake: reports.monthly_comparison(lake.daily()),
     "overlay": lambda lake: reports.daily_overlay(lake.daily()).orderBy("year", "day_of_year"),
-    "top-zones": lambda lake: reports.top_zones(lake.zone_mart()),
+    "top-zones": lambda lake: reports.top_zones(lake.gold.kpi_zone.read()),
     "demand-weather": lambda lake: lake.pairs().orderBy("day"),
     "temperature-trend": lambda lake: reports.demand_trend(lake.pairs(), "avg_temp"),
     "precipitation-trend": lambda lake: reports.demand_trend(lake.pairs(), "total_precip"),
     "live-events": lambda lake: events.event_preview(lake.live_events()),
+    "live-table": lambda lake: lake.live_events(),
     "live-kpis": lambda lake: events.live_kpis(lake.live_events()),
     "live-amounts": lambda lake: events.amount_histogram(lake.live_events()).orderBy("bucket"),
     "live-boroughs": lambda lake: events.borough_report(lake.live_events()),
     "live-borough-amounts": lambda lake: events.borough_amounts(lake.live_events()),
     "live-payments": lambda lake: events.payment_mix(lake.live_events()),
 }
+
+INSIGHTS: dict[str, Report] = {
+    "top-zones-per-day": lambda lake: zone_insights.top_zones_per_day(lake.zone_days()),
+    "rolling-revenue": lambda lake: zone_insights.rolling_revenue(lake.zone_days()),
+    "year-over-year": lambda lake: zone_insights.year_over_year(
+        lake.zone_days(), normalize_zones(lake.raw.zones.read())
+    ),
+    "hour-profile": lambda lake: zone_insights.hour_profile(lake.trips()),
+    "flows": lambda lake: zone_insights.zone_flows(lake.trips()),
+    "flow-rank": lambda lake: flow_rank(zone_insights.route_counts(lake.trips())),
+    "frequent-routes": lambda lake: zone_insights.frequent_routes(lake.trips()),
+    "fare-quantiles": lambda lake: zone_insights.fare_quantiles(lake.trips()),
+    "fare-limits": lambda lake: fare_limits(lake.trips()),
+    "vendors": lambda lake: vendors.vendor_months(lake.trips()),
+    "rain": lambda lake: weather_demand.rain_sensitivity(lake.zone_days(), lake.features()),
+    "wet-hours": lambda lake: weather_demand.wet_and_dry_hours(
+        lake.trips(), lake.silver.weather.read(), lake.period()
+    ),
+    "weather-effects": lambda lake: fit_weather_effects(lake.zone_days(), lake.features()),
+    "active-taxis": lambda lake: fleet.active_taxis(lake.live_events()),
+    "hotspots": lambda lake: find_hotspots(lake.archived_events()),
+}
+
+AUDITS: dict[str, Report] = {
+    "funnel": lambda lake: audits.cleaning_funnel(lake.raw.trips.read()),
+    "profile": lambda lake: audits.measure_profile(lake.raw.trips.read()),
+    "late-trips": lambda lake: audits.late_trips(lake.raw.trips.read(), lake.period()),
+    "quality-gate": lambda lake: audits.quality_gate(
+        lake.raw.trips.read(), weather.clean_weather(lake.raw.weather.read_or_empty())
+    ),
+    "weather-coverage": lambda lake: audits.weather_coverage(
+        weather.flatten_hours(lake.raw.weather.read_or_empty()), lake.period()
+    ),
+    "event-delays": lambda lake: event_audits.delay_report(
+        lake.live_events().withColumnRenamed("ingested_at", "received_at")
+    ),
+    "location-privacy": lambda lake: event_audits.location_privacy(lake.live_events()),
+}
+
+REPORTS = DASHBOARD | INSIGHTS | AUDITS

@@ -10,6 +10,7 @@ Layout::
 """
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from fareline.functions.clock import utc_clock
 from fareline.schemas import WEATHER_DOWNLOAD, ddl
 from fareline.sources import files
 from fareline.sources.raw import month_of_folder
+from fareline.sources.trip_files import read_trip_file_sets
 
 _MONTHLY_TRIP_FILE = re.compile(r"(?<!\d)(\d{4}-\d\d)\.parquet$")
 _MONTHLY_WEATHER_FILE = r"(?<!\d)(\d{4}-\d\d)\.json$"
@@ -41,6 +43,14 @@ class Landing:
         folders = files.matching(self.spark, f"{self.folder}/trips/file_month=*")
         return found | {month_of_folder(path): path for path in folders}
 
+    def trips(self, months: Collection[str]) -> DataFrame:
+        """The trips of the named months, each with its ``file_month``. All must be published."""
+        published = self.trip_months()
+        if absent := sorted(set(months) - published.keys()):
+            raise FileNotFoundError(f"no trip file for {', '.join(absent)} in {self.folder}")
+        paths = {month: published[month] for month in months}
+        return read_trip_file_sets(self.spark, paths, "file_month")
+
     def weather_downloads(self) -> DataFrame:
         """All landed weather downloads. A single document counts as loaded when it was written."""
         parts = [empty_frame(self.spark, WEATHER_DOWNLOAD)]

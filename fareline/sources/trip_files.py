@@ -59,7 +59,8 @@ def read_trip_file_sets(spark: SparkSession, paths: Mapping[str, str], label: st
     """
     sets = run_together(spark, (partial(read_trip_files, spark, path) for path in paths.values()))
     return union_by_name(
-        trips.select(F.lit(name).alias(label), "*") for name, trips in zip(paths, sets, strict=True)
+        trips.drop(label).select(F.lit(name).alias(label), "*")
+        for name, trips in zip(paths, sets, strict=True)
     )
 
 
