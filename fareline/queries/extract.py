@@ -18,7 +18,7 @@ from fareline.sources.scratch import scratch_folder
 from fareline.sources.topics import FolderTopic
 from fareline.sources.trip_files import conform_trips
 
-_DECLARED: dict[str, schemas.Columns] = {
+TABLES: dict[str, schemas.Columns] = {
     "trips": schemas.TRIP,
     "zones": {
         "locationid": "bigint",
@@ -48,11 +48,11 @@ class Extract:
 
     def table(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        return self.spark.read.schema(schemas.ddl(_DECLARED[name])).parquet(self.path(name))
+        return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(self.path(name))
 
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as a stream, with its declared schema."""
-        return self.spark.readStream.schema(schemas.ddl(_DECLARED[name])).parquet(self._glob(name))
+        return self.spark.readStream.schema(schemas.ddl(TABLES[name])).parquet(self._glob(name))
 
     def topic(self) -> FolderTopic:
         """The ride messages as a topic to consume."""
