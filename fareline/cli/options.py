@@ -91,4 +91,4 @@ def topic_of(spark: SparkSession, args: Namespace) -> Topic:
     """The topic that ``topic_options`` name."""
     if args.kafka:
         return KafkaTopic(spark, args.kafka, args.topic)
-    return FolderTopic(spark, f"{lake_of(args).landing}/topic", args.topic)
+    return FolderTopic(spark, f"{lake_of(args).landing}/topic", args.topic).create()

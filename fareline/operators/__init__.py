@@ -1 +1,5 @@
-"""Transformations from DataFrame to DataFrame. They compose with ``DataFrame.transform``."""
+"""Transformations from DataFrame to DataFrame. They compose with ``DataFrame.transform``.
+
+They are lazy, except for the few that use a small intermediate result more than once. Those store
+it in the shared scratch folder, so that the large input behind it is scanned only once.
+"""

@@ -12,19 +12,22 @@ from fareline.schemas import COORDINATES
 
 _DELAY_PERCENTILES = {"median_delay_s": 50, "p99_delay_s": 99, "max_delay_s": 100}
 
-# Slices of 2**31 microseconds, about 36 minutes, of receipt time.
-_SLICE_BITS = 31
+# Slices of 2**28 microseconds, or four and a half minutes, of receipt time.
+_SLICE_BITS = 28
 
 
-def flag_out_of_order(events: DataFrame) -> DataFrame:
-    """Set ``out_of_order`` on events received after a later event of the same taxi.
+def out_of_order_counts(events: DataFrame) -> DataFrame:
+    """Count by ``day`` of receipt the events received after a later event of the same taxi.
 
-    Events without a taxi or a time are left out. A running maximum over a whole taxi would put the
-    shared default id into one task. It runs over short slices of receipt time instead, and each
-    slice is told the latest time of the slices before it.
+    A running maximum over a whole taxi would put the shared default id into one task. Copies are
+    merged first, the maximum runs over short slices of receipt time, and each slice is told the
+    latest time of the slices before it.
     """
+    arrival = ["taxi_id", "received_at", "event_time"]
     sliced = (
-        drop_missing(events, ["taxi_id", "event_time"])
+        drop_missing(events, arrival)
+        .groupBy(arrival)
+        .count()
         .withColumn("receipt", epoch_micros(F.col("received_at")))
         .withColumn("slice", F.shiftright("receipt", _SLICE_BITS))
     )
@@ -42,30 +45,29 @@ def flag_out_of_order(events: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     latest_seen = F.greatest(F.max("event_time").over(earlier_in_slice), "carried")
-    overtaken = F.coalesce(latest_seen > F.col("event_time"), F.lit(False))
-    return sliced.join(carried, ["taxi_id", "slice"]).select(
-        *events.columns, overtaken.alias("out_of_order")
+    return (
+        sliced.join(carried, ["taxi_id", "slice"])
+        .withColumn("overtaken", latest_seen > F.col("event_time"))
+        .filter("overtaken")
+        .groupBy(F.col("received_at").cast("date").alias("day"))
+        .agg(F.sum("count").alias("nb_out_of_order"))
     )
 
 
 def delay_report(events: DataFrame) -> DataFrame:
     """Give for each day of receipt the exact delay percentiles and the events out of order."""
-    timed = events.filter(F.isnotnull("event_time")).withColumn(
-        "day", F.col("received_at").cast("date")
-    )
-    delays = timed.select(
-        "day",
+    delays = events.filter(F.isnotnull("event_time")).select(
+        F.col("received_at").cast("date").alias("day"),
         micros_between(F.col("event_time"), F.col("received_at")).alias("value"),
         F.lit(1).alias("count"),
     )
     ranks = {name: percentile_rank(percent) for name, percent in _DELAY_PERCENTILES.items()}
-    percentiles = values_at_ranks(delays, ["day"], ranks)
-    overtaken = flag_out_of_order(timed).filter("out_of_order").groupBy("day").count()
-    return percentiles.join(overtaken, "day", "left").select(
+    days = values_at_ranks(delays, ["day"], ranks).join(out_of_order_counts(events), "day", "left")
+    return days.select(
         "day",
         F.col("size").alias("nb_events"),
         *((F.col(name) / MICROS_PER_SECOND).alias(name) for name in ranks),
-        or_zero("count").alias("nb_out_of_order"),
+        or_zero("nb_out_of_order").alias("nb_out_of_order"),
     )
 
 

@@ -132,19 +132,15 @@ def borough_amounts(events: DataFrame) -> DataFrame:
 def payment_mix(events: DataFrame) -> DataFrame:
     """Give each payment type's events and share, the most used first.
 
-    Shares leave out events without a type; ``total_events`` includes them. Both totals are taken
-    over the counts, one row per type, so the events are scanned once.
+    Shares leave out events without a type; ``total_events`` includes them.
     """
-    counts = events.groupBy("payment_type").agg(F.count("*").alias("nb_events"))
-    typed, all_types = F.isnotnull("payment_type"), Window.partitionBy()
-    typed_events = F.sum(F.when(typed, F.col("nb_events"))).over(all_types)
-    mix = counts.withColumns(
-        {
-            "share": F.col("nb_events") / typed_events,
-            "total_events": F.sum("nb_events").over(all_types),
-        }
+    counted = F.struct(F.count("payment_type").alias("typed"), F.count("*").alias("all"))
+    totals = events.agg(counted).scalar()
+    types = events.filter(F.isnotnull("payment_type")).groupBy("payment_type")
+    mix = types.agg(F.count("*").alias("nb_events")).withColumns(
+        {"share": F.col("nb_events") / totals["typed"], "total_events": totals["all"]}
     )
-    return mix.filter(typed).orderBy(F.desc("nb_events"), "payment_type")
+    return mix.orderBy(F.desc("nb_events"), "payment_type")
 
 
 def panel_counts(events: DataFrame, bins: Bins = AMOUNT_BINS) -> DataFrame:

@@ -31,14 +31,16 @@ def latest_rides(events: DataFrame) -> DataFrame:
     return generalize_coordinates(latest.select("taxi_id", "latest.*", "nb_events"))
 
 
-def distinct_rides(events: DataFrame) -> DataFrame:
-    """Give each ride once, whatever ids it was sent under, and only then coarsen its places."""
-    # A stream compares keys by their bytes, so every NaN and every zero must have the same ones.
-    canonical = [
-        F.nanvl(F.col(name) + 0.0, F.lit(float("nan"))).alias(name) if kind == "double" else name
-        for name, kind in RIDE.items()
-    ]
-    return generalize_coordinates(events.select(canonical).dropDuplicates())
+def new_rides(events: DataFrame) -> DataFrame:
+    """Give each ride once, whatever ids it was sent under, and only then coarsen its places.
+
+    On a stream in update mode, a batch gives the rides that no earlier batch had, with the time
+    of the batch as ``batch_ms``. ``dropDuplicates`` would send every copy of a ride to one task;
+    this aggregation merges copies within each task first.
+    """
+    stamped = events.withColumn("seen", F.unix_millis(F.current_timestamp()))
+    rides = stamped.groupBy(*RIDE).agg(F.min("seen").alias("batch_ms"), F.max("seen").alias("last"))
+    return generalize_coordinates(rides.filter(F.col("batch_ms") == F.col("last")).drop("last"))
 
 
 def _shift_pieces(events: DataFrame, gap: timedelta) -> DataFrame:

@@ -8,6 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.frames import broadcast_if_small
+from fareline.sources.scratch import materialize
+
 Rank = Callable[[Column], Column]
 
 # For values in microseconds, a cell of 2**20 is about one second wide.
@@ -52,7 +55,7 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str,
         F.struct(F.lit(name).alias("name"), rank_of(F.col("size")).alias("rank"))
         for name, rank_of in ranks.items()
     ]
-    targets = (
+    targets = materialize(
         placed.select("*", F.inline(F.array(*wanted)))
         .filter(holds_rank)
         .select(*keys, "size", "cell", "name", (rank - below).alias("rank"))
@@ -60,7 +63,7 @@ def values_at_ranks(counts: DataFrame, keys: Sequence[str], ranks: Mapping[str,
 
     in_cell = Window.partitionBy(*keys, "name").orderBy("value")
     found = (
-        cells.join(targets, [*keys, "cell"])
+        cells.join(broadcast_if_small(targets), [*keys, "cell"])
         .groupBy(*keys, "size", "name", "rank", "value")
         .agg(F.sum(count).alias("count"))
         .withColumn("below", F.sum(count).over(in_cell) - count)

@@ -70,9 +70,13 @@ class Extract:
         """The zones under the column names of the marts."""
         return normalize_zones(self.zone_lookup())
 
+    def clean_trips(self) -> DataFrame:
+        """The clean trips of all dates."""
+        return clean_trips(self.raw_trips())
+
     def trips(self, within: Period | Season = REPORTING_PERIOD) -> DataFrame:
         """The clean trips picked up within a period or season."""
-        return clean_trips(self.raw_trips()).filter(within.contains("pickup_date"))
+        return self.clean_trips().filter(within.contains("pickup_date"))
 
     def daily(self, within: Period | Season = REPORTING_PERIOD) -> DataFrame:
         """The daily mart."""

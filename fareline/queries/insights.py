@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline.operators import vendors, views, weather_demand, zone_insights
-from fareline.operators.cleaning import clean_trips
 from fareline.operators.weather import flatten_hours, newest_per_date
 from fareline.periods import FIRST_QUARTERS
 from fareline.queries.extract import Extract
@@ -49,7 +48,7 @@ def approx_fare_quantiles(spark: SparkSession, extract_dir: str) -> DataFrame:
 def borough_month_totals(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Register the views ``taxi`` and ``zones``, and total them by borough and month in SQL."""
     extract = Extract(spark, extract_dir)
-    views.register_views(taxi=clean_trips(extract.raw_trips()), zones=extract.zones())
+    views.register_views(taxi=extract.clean_trips(), zones=extract.zones())
     return views.borough_month_totals(spark)
 
 

@@ -68,7 +68,7 @@ def silver_to_gold(spark: SparkSession, extract_dir: str) -> DataFrame:
     extract, lake = Extract(spark, extract_dir), scratch_lake(spark)
     silver = SilverLayer(spark, lake.silver)
     inputs = [
-        partial(silver.trips.overwrite, extract.trips()),
+        partial(silver.trips.overwrite, extract.clean_trips()),
         partial(silver.weather.overwrite, extract.weather()),
         partial(RawLayer(spark, lake.raw).zones.overwrite, extract.zone_lookup()),
     ]

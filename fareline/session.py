@@ -33,25 +33,28 @@ def build_session(
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the session's owner chose one.
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session's owner has set.
 
-    Blocks may overlap in several threads; the last one to end takes the value away again.
+    Blocks may overlap in several threads; the last one to end takes a setting away again.
     """
-    slot = (spark, key)
     with _defaults_lock:
-        ours = slot in _default_users or spark.conf.get(key, None) is None
-        if ours:
-            spark.conf.set(key, value)
-            _default_users[slot] += 1
+        ours = [
+            key
+            for key in settings
+            if (spark, key) in _default_users or spark.conf.get(key, None) is None
+        ]
+        for key in ours:
+            spark.conf.set(key, settings[key])
+            _default_users[spark, key] += 1
     try:
         yield
     finally:
-        if ours:
-            with _defaults_lock:
-                _default_users[slot] -= 1
-                if not _default_users[slot]:
-                    del _default_users[slot]
+        with _defaults_lock:
+            for key in ours:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
                     spark.conf.unset(key)
 
 

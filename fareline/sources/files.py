@@ -24,9 +24,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it is there already."""
+    """Write an empty marker file."""
     file_system, location = _locate(spark, path)
-    file_system.createNewFile(location)
+    file_system.create(location).close()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

@@ -112,7 +112,7 @@ class LiveLayer:
         self.alerts = table("alerts", ALERT)
         self.borough_windows = table("borough_windows", BOROUGH_WINDOW, {"day": "date"})
         self.weather_hours = table("weather_hours", WEATHER_HOUR)
-        self.rides = table("rides", RIDE)
+        self.rides = replace(table("rides", RIDE, {"batch_ms": "bigint"}), gather=False)
         self.latest_rides = table("latest_rides", LATEST_RIDE, {"bucket": "int"})
         self.shifts = table("shifts", SHIFT, {"day": "date"})
 

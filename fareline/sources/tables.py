@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.frames import cached, empty_frame, union_by_name
+from fareline.frames import empty_frame, union_by_name
 from fareline.schemas import Columns, ddl
-from fareline.session import default_setting
+from fareline.session import default_settings
 from fareline.sources import files
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -102,14 +102,13 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that have rows here, once all of those rows are written."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        files.touch(self.spark, f"{self.path}/{COMPLETE_MARKER}")
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Make the named partitions hold exactly these rows; one without rows disappears."""
-        if partitions:
-            self.overwrite_partitions(rows)
-            for emptied in sorted(set(partitions) - set(self.partitions_of(rows))):
-                self._empty_partition(emptied)
-        files.touch(self.spark, f"{self.path}/{COMPLETE_MARKER}")
+        self.overwrite_partitions(rows)
+        for emptied in sorted(set(partitions) - set(self.partitions_of(rows))):
+            self._empty_partition(emptied)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave stored files untouched."""
@@ -129,11 +128,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Add the rows that the table lacks. Safe to run again after an interruption."""
-        if not files.exists(self.spark, self.path):
-            self.append(rows)
-            return
-        with cached(rows):
-            self.append(self.missing_rows(rows, keys))
+        self.append(self.missing_rows(rows, keys) if files.exists(self.spark, self.path) else rows)
 
     def _load(self, pattern: str, all_columns: bool = False) -> DataFrame:
         rows = self._scan(pattern, merge_schemas=all_columns and self.extensible)
@@ -150,7 +145,7 @@ class Table:
             reader = reader.schema(ddl(self.columns))
         # Spark would start one task for each folder that it lists.
         tasks = str(self.spark.sparkContext.defaultParallelism)
-        with default_setting(self.spark, _LISTING_TASKS, tasks):
+        with default_settings(self.spark, {_LISTING_TASKS: tasks}):
             return reader.load(pattern)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
@@ -166,7 +161,7 @@ class Table:
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         )
         # Every file has a fixed cost, so many small partitions are still worth several tasks.
-        with default_setting(rows.sparkSession, _SMALLEST_TASK, "1k"):
+        with default_settings(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
             writer.save(self.path)
 
     def _empty_partition(self, partition: str) -> None:

@@ -7,8 +7,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareline.frames import empty_frame
 from fareline.functions.clock import utc_clock
 from fareline.schemas import MESSAGE, ddl
+from fareline.sources import files
 from fareline.sources.tables import Table
 
 RIDE_TOPIC = "taxi-stream-events"
@@ -81,6 +83,12 @@ class FolderTopic:
     partitions: int = 3
     files_per_batch: int | None = None
 
+    def create(self) -> "FolderTopic":
+        """Make the folder if it is missing, so that a consumer can start before any publisher."""
+        if not files.exists(self.spark, self.path):
+            self.append(empty_frame(self.spark, MESSAGE))
+        return self
+
     def stream(self) -> DataFrame:
         """Follow the files as they appear."""
         reader = self.spark.readStream.schema(ddl(MESSAGE))

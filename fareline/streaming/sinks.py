@@ -1,14 +1,14 @@
 """Three ways to keep a stored table current from a stream: append, overwrite and upsert."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fareline.frames import cached
-from fareline.session import default_setting
+from fareline.session import default_settings
 from fareline.sources import files
 from fareline.sources.tables import Table
 
@@ -16,15 +16,19 @@ Step = Callable[[DataFrame], DataFrame]
 
 REMOVED = "removed"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only its changes, and a write needs no read before it.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Have queries started in this block keep their state in RocksDB instead of on the heap."""
-    with default_setting(spark, _STATE_STORE, _ROCKSDB):
-        yield
+    return default_settings(spark, _STATE_ON_DISK)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:

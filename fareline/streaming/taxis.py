@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareline.frames import cached
 from fareline.operators import fleet
 from fareline.sources.live import LiveLayer
-from fareline.streaming.sinks import Upsert, append_to, start, state_on_disk, upsert_into
+from fareline.streaming.sinks import Upsert, start, state_on_disk, upsert_into
 
 # Part of the stored layout: a table written with one number cannot be continued with another.
 TAXI_BUCKETS = 16
@@ -27,11 +27,14 @@ def track_rides(events: DataFrame, live_dir: str, every: str | None = None) -> S
     """Append each ride once, although meters send some again under new event ids.
 
     A copy may come at any time, so every ride is remembered. That state lies on disk, spread by
-    the whole ride and not by taxi, and a batch costs one lookup per event.
+    the whole ride and not by taxi. Each batch has a partition of its own, which a second attempt
+    at the batch replaces.
     """
     live = LiveLayer(events.sparkSession, live_dir)
+    writer = fleet.new_rides(events).writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda rides, _: live.rides.overwrite_partitions(rides))
     with state_on_disk(events.sparkSession):
-        return append_to(fleet.distinct_rides(events), live.rides, live.checkpoint("rides"), every)
+        return start(writer, live.checkpoint("rides"), every)
 
 
 def track_shifts(events: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:
