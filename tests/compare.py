@@ -1,7 +1,9 @@
 """Comparing a Spark result with DuckDB's, or with another Spark result."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,13 @@ def tuples(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of a frame, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Order by exact values first, so that rounding noise in a float cannot reorder rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

@@ -1,19 +1,23 @@
 """Every query that can be stated exactly gives what its SQL gives in DuckDB."""
 
+import re
+
 import pytest
 
 from fareline.operators.quality import EmptyTableError
 from fareline.queries.catalog import QUERIES
 from fareline.queries.sql import statements
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 STATEMENTS = statements()
 REFUSE_EMPTY_INPUT = {"bronze_to_silver", "silver_trips", "silver_weather"}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, extract_dir, name):
-    assert_matches_sql(QUERIES[name](spark, extract_dir), STATEMENTS[name], extract_dir)
+def test_query_matches_its_sql_without_cross_joins_or_python(spark, extract_dir, name):
+    result = QUERIES[name](spark, extract_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[name], extract_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
