@@ -72,12 +72,13 @@ _EVERY = argument("--every", metavar="INTERVAL", help='keep running, as in --eve
 _FROM_BEGINNING = argument(
     "--from-beginning", action="store_true", help="at the first start, read the backlog too"
 )
+_TABLE = argument("table", choices=TRACKED_TABLES)
 _SINCE = argument("--since", required=True, type=date.fromisoformat, help="first date of receipt")
 
 COMMANDS = (
     Command(publish, [argument("events"), lake_options, topic_options]),
     Command(consume, [lake_options, topic_options, _EVERY, _FROM_BEGINNING]),
     Command(replay, [lake_options, _SINCE]),
-    Command(track, [argument("table", choices=TRACKED_TABLES), lake_options, topic_options, _EVERY]),
+    Command(track, [_TABLE, lake_options, topic_options, _EVERY]),
     Command(track_trips, [argument("folder"), lake_options, period_options, _EVERY]),
 )

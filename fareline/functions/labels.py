@@ -1,4 +1,4 @@
-"""The French labels that marts and reports show, with their thresholds."""
+"""Kinds of weather, and the French labels under which marts and reports show them."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,14 +6,22 @@ from pyspark.sql import functions as F
 # Labels of the months that the comparison charts name, from January on.
 MONTH_LABELS = ("Jan", "Fev", "Mar", "Avr")
 
+HEAVY_RAIN_MM = 5
+
+
+def rain_kinds(millimetres: Column) -> dict[str, Column]:
+    """Test a day's precipitation for each kind of day. A day without weather is of no kind."""
+    return {
+        "dry": millimetres <= 0,
+        "light": (millimetres > 0) & (millimetres <= HEAVY_RAIN_MM),
+        "heavy": millimetres > HEAVY_RAIN_MM,
+    }
+
 
 def precipitation_band(millimetres: Column) -> Column:
     """Label a day's precipitation as heavy, light or dry. A day without weather reads as dry."""
-    return (
-        F.when(millimetres > 5, "Pluie forte")
-        .when(millimetres > 0, "Pluie légère")
-        .otherwise("Sec")
-    )
+    kind = rain_kinds(millimetres)
+    return F.when(kind["heavy"], "Pluie forte").when(kind["light"], "Pluie légère").otherwise("Sec")
 
 
 def temperature_band(celsius: Column) -> Column:

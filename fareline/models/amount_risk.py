@@ -5,6 +5,8 @@ broader one: that of a route and hour towards its route's, and that of a route t
 zones suggest.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,13 @@ def count_high_amounts(trips: DataFrame, *by: Column, threshold: float = HIGH_AM
     )
 
 
-def _odds(rate: Column | float) -> Column | float:
-    return rate / (1 - rate)
-
-
-def _rate(odds: Column) -> Column:
-    return odds / (1 + odds)
+def _with_rate(
+    cells: DataFrame, history: DataFrame, keys: Sequence[str], prior: Column, prior_trips: int
+) -> DataFrame:
+    """Add ``rate``: the share of high amounts under the same keys, drawn towards a prior."""
+    seen = history.groupBy(*keys).agg(F.sum("nb_trips").alias("n"), F.sum("nb_high").alias("high"))
+    rate = (or_zero("high") + prior * prior_trips) / (or_zero("n") + prior_trips)
+    return cells.join(seen, list(keys), "left").withColumn("rate", rate).drop("n", "high")
 
 
 def with_high_amount_risk(cells: DataFrame, history: DataFrame) -> DataFrame:
@@ -47,21 +50,26 @@ def with_high_amount_risk(cells: DataFrame, history: DataFrame) -> DataFrame:
     overall = (high + 0.5) / (trips + 1)
     same_zone = F.col("from_zone") == F.col("to_zone")
     history = history.withColumn("same_zone", same_zone)
-
-    def with_rate(rows: DataFrame, name: str, keys: list[str], prior: Column, worth: int) -> DataFrame:
-        seen = history.groupBy(keys).agg(F.sum("nb_trips").alias("seen"), F.sum("nb_high").alias("high"))
-        rate = (or_zero("high") + prior * worth) / (or_zero("seen") + worth)
-        return rows.join(seen, keys, "left").withColumn(name, rate).drop("seen", "high")
-
-    def effect(factor: str) -> Column:
-        return _odds(F.col(f"{factor}_rate")) / _odds(overall)
-
-    rows = cells.withColumn("same_zone", same_zone)
-    for factor in (*CELL, "same_zone"):
-        rows = with_rate(rows, f"{factor}_rate", [factor], F.lit(overall), _FACTOR_PRIOR_TRIPS)
-    suggested = _rate(effect("from_zone") * effect("to_zone") * effect("same_zone") * _odds(overall))
-    rows = with_rate(rows, "route_rate", list(ROUTE), suggested, _ROUTE_PRIOR_TRIPS)
-    route_rate = F.col("route_rate")
-    at_hour = route_rate * effect("hour") / (route_rate * effect("hour") + 1 - route_rate)
-    rows = with_rate(rows, "probability", list(CELL), at_hour, _CELL_PRIOR_TRIPS)
-    return rows.select(*cells.columns, "probability")
+    probability, rate = F.col("probability"), F.col("rate")
+
+    def shift_odds(rows: DataFrame, factor: str) -> DataFrame:
+        """Move the odds by as much as the factor moves them on its own."""
+        rated = _with_rate(rows, history, [factor], F.lit(overall), _FACTOR_PRIOR_TRIPS)
+        yes, no = probability * rate / overall, (1 - probability) * (1 - rate) / (1 - overall)
+        return rated.withColumn("probability", yes / (yes + no))
+
+    def refine(rows: DataFrame, keys: Sequence[str], prior_trips: int) -> DataFrame:
+        """Correct the estimate so far by the record of exactly these keys."""
+        rated = _with_rate(rows, history, keys, probability, prior_trips)
+        return rated.withColumn("probability", rate)
+
+    return (
+        cells.withColumns({"same_zone": same_zone, "probability": F.lit(overall)})
+        .transform(shift_odds, "from_zone")
+        .transform(shift_odds, "to_zone")
+        .transform(shift_odds, "same_zone")
+        .transform(refine, ROUTE, _ROUTE_PRIOR_TRIPS)
+        .transform(shift_odds, "hour")
+        .transform(refine, CELL, _CELL_PRIOR_TRIPS)
+        .select(*cells.columns, "probability")
+    )

@@ -12,9 +12,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fareline.functions.labels import rain_kinds
 from fareline.functions.numbers import or_zero
 from fareline.models.linear import LinearModel, fit_linear
-from fareline.operators.weather_demand import HEAVY_RAIN_MM
 from fareline.periods import Period
 
 # A zone needs about so many trips on a kind of day before half of its departure is believed.
@@ -24,16 +24,14 @@ _DAYS_PER_YEAR = 365.25
 _RIDGE = 1.0
 
 
+def _weekdays() -> dict[str, Column]:
+    return {f"weekday_{number}": F.weekday("day") == number for number in range(7)}
+
+
 def _kinds_of_day(training: Period) -> dict[str, Column]:
     """The kinds of day on which a zone's share may differ. A day is of several kinds."""
-    rain = F.col("total_precip")
-    return {
-        **{f"weekday_{number}": F.weekday("day") == number for number in range(7)},
-        "dry": rain <= 0,
-        "light_rain": (rain > 0) & (rain <= HEAVY_RAIN_MM),
-        "heavy_rain": rain > HEAVY_RAIN_MM,
-        "recent": F.col("day") > training.last - _RECENT,
-    }
+    is_recent = F.col("day") > training.last - _RECENT
+    return {**_weekdays(), **rain_kinds(F.col("total_precip")), "recent": is_recent}
 
 
 def _city_features(training: Period) -> dict[str, Column]:
@@ -41,7 +39,7 @@ def _city_features(training: Period) -> dict[str, Column]:
     years = F.datediff("day", F.lit(training.last)) / _DAYS_PER_YEAR
     rain = F.greatest("total_precip", F.lit(0.0))
     features = {
-        **{f"weekday_{number}": F.weekday("day") == number for number in range(7)},
+        **_weekdays(),
         "years": years,
         "season_sine": F.sin(years * math.tau),
         "season_cosine": F.cos(years * math.tau),

@@ -4,6 +4,7 @@ A meter charges a flag fall plus rates for distance and time, and some routes ha
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from fareline.sources.scratch import materialize
 
 _FEATURES = ("trip_distance", "minutes", "untimed_distance")
 _LONGEST_RIDE_MINUTES = 180
+_TARIFF_MEMORY_DAYS = 21
 _REWEIGHTINGS = 2
 _USUAL_ERROR_USD = 2.0
 _MIN_FLAT_TRIPS = 3
@@ -43,22 +45,25 @@ class FareModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_fare``, which is never negative and uses no money column."""
-        metered = F.greatest(self.meter.predict(), F.lit(0.0))
-        routed = _with_features(trips).join(broadcast_if_small(self.flat_fares), list(ROUTE), "left")
-        return routed.select(*trips.columns, F.coalesce("flat_fare", metered).alias("predicted_fare"))
+        flat_fares = broadcast_if_small(self.flat_fares)
+        routed = _with_features(trips).join(flat_fares, list(ROUTE), "left")
+        predicted = F.coalesce("flat_fare", F.greatest(self.meter.predict(), F.lit(0.0)))
+        return routed.select(*trips.columns, predicted.alias("predicted_fare"))
 
 
-def _fit_meter(trips: DataFrame) -> LinearModel:
+def _fit_meter(trips: DataFrame, as_of: date) -> LinearModel:
     """Fit the formula robustly, by giving less and less weight to the fares that it misses.
 
-    Long trips start with little weight, or one absurd distance would tilt the whole line.
+    Old trips start with little weight because tariffs change, and long ones because a single
+    absurd distance would tilt the whole line.
     """
+    age = F.abs(F.datediff(F.lit(as_of), F.col(PICKUP_TIME).cast("date")))
     fare, length = F.col("fare_amount"), 1 + F.col("trip_distance")
-    by_length = 1 / (length * length)
-    meter = fit_linear(trips, _FEATURES, fare, by_length)
+    weight = F.exp(-age / _TARIFF_MEMORY_DAYS) / (length * length)
+    meter = fit_linear(trips, _FEATURES, fare, weight)
     for _ in range(_REWEIGHTINGS):
         miss = (fare - meter.predict()) / _USUAL_ERROR_USD
-        meter = fit_linear(trips, _FEATURES, fare, by_length / (1 + miss * miss))
+        meter = fit_linear(trips, _FEATURES, fare, weight / (1 + miss * miss))
     return meter
 
 
@@ -80,8 +85,8 @@ def _flat_fares(trips: DataFrame, meter: LinearModel) -> DataFrame:
     return routes.filter(is_flat).select(*ROUTE, F.col("usual.fare_amount").alias("flat_fare"))
 
 
-def fit_fares(trips: DataFrame) -> FareModel:
-    """Learn from clean trips. They are scanned four times, so they should be a stored table."""
+def fit_fares(trips: DataFrame, as_of: date) -> FareModel:
+    """Learn the fares in force on a date. The trips are scanned four times, so store them first."""
     examples = _with_features(trips)
-    meter = _fit_meter(examples)
+    meter = _fit_meter(examples, as_of)
     return FareModel(meter, materialize(_flat_fares(examples, meter)))

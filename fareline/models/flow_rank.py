@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fareline.frames import union_by_name
 from fareline.functions.numbers import or_zero
 from fareline.sources.scratch import materialize
 
@@ -61,9 +62,10 @@ def flow_rank(
     """
     routes = materialize(routes)
     trips = F.col("nb_trips")
-    ends = routes.select("from_zone", trips, F.lit(0)).union(routes.select("to_zone", F.lit(0), trips))
-    zones = ends.toDF("zone_id", "out", "in").groupBy("zone_id")
-    traffic = zones.agg(F.sum("out").alias("trips_out"), F.sum("in").alias("trips_in"))
+    leaving = routes.select(F.col("from_zone").alias("zone_id"), trips.alias("trips_out"))
+    arriving = routes.select(F.col("to_zone").alias("zone_id"), trips.alias("trips_in"))
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("trips_out", "trips_in")]
+    traffic = union_by_name([leaving, arriving]).groupBy("zone_id").agg(*sums)
 
     chance = trips / F.sum(trips).over(Window.partitionBy("from_zone"))
     moves = routes.select("from_zone", "to_zone", chance.alias("chance"))

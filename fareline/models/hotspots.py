@@ -11,7 +11,12 @@ from fareline.frames import literal_frame
 
 Place = tuple[float, float]
 
-_HOTSPOT = {"hotspot_no": "int", "centre_lat": "double", "centre_lon": "double", "nb_events": "bigint"}
+_HOTSPOT = {
+    "hotspot_no": "int",
+    "centre_lat": "double",
+    "centre_lon": "double",
+    "nb_events": "bigint",
+}
 _CELLS_PER_BAND = 32
 _MAX_GRID_STEPS = 300
 
@@ -57,7 +62,7 @@ def _rough_centres(pickups: DataFrame, area: Area) -> list[Place]:
 
 
 def _with_nearest(pickups: DataFrame, centres: list[Place]) -> DataFrame:
-    """Add the ``number`` from 1 of the nearest centre, the lower on ties, and its squared ``gap``."""
+    """Add the nearest centre's ``number`` from 1, the lower on ties, and its squared ``gap``."""
     gaps = F.array(*((F.col("lat") - lat) ** 2 + (F.col("lon") - lon) ** 2 for lat, lon in centres))
     return (
         pickups.withColumn("gaps", gaps)
@@ -86,7 +91,9 @@ def _farthest_places(pickups: DataFrame, centres: list[Place], count: int) -> li
     return [(row.lat, row.lon) for row in others.orderBy(F.desc("gap"), "lat", "lon").take(count)]
 
 
-def find_hotspots(events: DataFrame, area: Area = SERVICE_AREA, tolerance: float = 0.0005) -> DataFrame:
+def find_hotspots(
+    events: DataFrame, area: Area = SERVICE_AREA, tolerance: float = 0.0005
+) -> DataFrame:
     """Find one centre for each piece of the area, or for each distinct place if there are fewer.
 
     Centres are numbered by latitude, then longitude. Each has at least one pickup and lies within
@@ -96,7 +103,8 @@ def find_hotspots(events: DataFrame, area: Area = SERVICE_AREA, tolerance: float
     The many early steps run on a grid of counts. Steps over the pickups themselves then confirm
     the centres and count exactly, which usually takes a single pass.
     """
-    pickups = events.select(F.col("pickup_lat").alias("lat"), F.col("pickup_lon").alias("lon")).filter(
+    places = events.select(F.col("pickup_lat").alias("lat"), F.col("pickup_lon").alias("lon"))
+    pickups = places.filter(
         F.col("lat").between(area.south, area.north) & F.col("lon").between(area.west, area.east)
     )
     centres, sizes = _rough_centres(pickups, area), []

@@ -61,7 +61,8 @@ def fit_weather_effects(zone_days: DataFrame, features: DataFrame) -> DataFrame:
     slopes = [_dot(row, products) for row in inverse]
     explained = sum(slope * product for slope, product in zip(slopes, products, strict=True))
     residual = F.col("squares") - n * F.col("mean_trips") ** 2 - explained
-    rmse = F.when(residual > F.col("squares") * _ROUNDING_NOISE, F.sqrt(residual / n)).otherwise(0.0)
+    is_exact = residual <= F.col("squares") * _ROUNDING_NOISE
+    rmse = F.when(is_exact, 0.0).otherwise(F.sqrt(residual / n))
     return sums.select(
         "zone_id",
         nb_days,

@@ -6,7 +6,7 @@ operator here shrinks a taxi's events within each task before they meet in one p
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.functions.clock import epoch_micros, hour_start
@@ -118,6 +118,11 @@ def with_hourly_weather(hours: DataFrame, weather: DataFrame) -> DataFrame:
     return hours.join(weather_by_clock_hour(weather).drop("wet"), "local_hour", "left")
 
 
+def _estimate(sketch: str) -> Column:
+    """Estimate a sketch's count. Until it has been merged once, that depends on the row order."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def active_taxis(events: DataFrame) -> DataFrame:
     """Estimate the different taxis in each borough, on each UTC day and over its trailing week.
 
@@ -128,10 +133,10 @@ def active_taxis(events: DataFrame) -> DataFrame:
         F.col("event_time").cast("date").alias("day"), F.col("pickup_borough").alias("borough")
     ).agg(F.count("*").alias("nb_events"), F.hll_sketch_agg("taxi_id", _SKETCH_BITS).alias("taxis"))
     week = Window.partitionBy("borough").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
-    return days.select(
+    return days.withColumn("week_taxis", F.hll_union_agg("taxis").over(week)).select(
         "day",
         "borough",
         "nb_events",
-        F.hll_sketch_estimate("taxis").alias("taxis_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("taxis").over(week)).alias("taxis_7d"),
+        _estimate("taxis").alias("taxis_day"),
+        _estimate("week_taxis").alias("taxis_7d"),
     )

@@ -19,9 +19,14 @@ NOT_AVAILABLE = "not_available"
 FAILED = "failed"
 
 
+def utc_today() -> date:
+    """The date of a run that is started now."""
+    return datetime.now(UTC).date()
+
+
 def single_request(spark: SparkSession, month: str | None, run_date: date | None) -> DataFrame:
     """Make the request of one run, which is dated today (UTC) unless told otherwise."""
-    return literal_frame(spark, [(1, run_date or datetime.now(UTC).date(), month)], LOAD_REQUEST)
+    return literal_frame(spark, [(1, run_date or utc_today(), month)], LOAD_REQUEST)
 
 
 def with_month(requests: DataFrame, lag: int = PUBLICATION_LAG) -> DataFrame:

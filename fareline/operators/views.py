@@ -42,5 +42,5 @@ def register_views(**tables: DataFrame) -> None:
 
 
 def borough_month_totals(spark: SparkSession, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """Report revenue by borough and month, with subtotals, from the views ``taxi`` and ``zones``."""
+    """Total the views ``taxi`` and ``zones`` by borough and month, with subtotals."""
     return spark.sql(_BOROUGH_MONTH_TOTALS, args={"first": period.first, "last": period.last})

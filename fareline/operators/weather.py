@@ -38,12 +38,13 @@ def flatten_hours(downloads: DataFrame) -> DataFrame:
     entries = documents.select(
         "doc_id", "loaded_at", F.posexplode(F.arrays_zip(*arrays)).alias("position", "entry")
     )
+    entry = F.col("entry")
     hours = entries.select(
         "doc_id",
         "loaded_at",
         "position",
-        F.col("entry.time").alias("datetime"),
-        *(F.col("entry")[name].try_cast(kind).alias(name) for name, kind in WEATHER_MEASURES.items()),
+        entry["time"].alias("datetime"),
+        *(entry[name].try_cast(kind).alias(name) for name, kind in WEATHER_MEASURES.items()),
     )
     dated = with_costly_column(hours, "date", day_of_minute_text(F.col("datetime")))
     return dated.dropna(subset=["date", *WEATHER_MEASURES])

@@ -2,18 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareline.frames import broadcast_if_small
 from fareline.functions.clock import hour_start
+from fareline.functions.labels import rain_kinds
 from fareline.functions.numbers import hundredths, or_zero
 from fareline.operators.weather import reading_time, weather_by_clock_hour
 from fareline.periods import REPORTING_PERIOD, Period
 from fareline.schemas import DROPOFF_ZONE, PICKUP_TIME, PICKUP_ZONE
 from fareline.sources.scratch import materialize
 
-HEAVY_RAIN_MM = 5
 MAX_READING_AGE_HOURS = 3
 
 
@@ -27,20 +27,16 @@ def rain_sensitivity(zone_days: DataFrame, features: DataFrame) -> DataFrame:
 
     A day counts if it has weather and a pickup anywhere, also for a zone without trips that day.
     """
-    rain = F.col("total_precip")
-    kinds = {
-        "dry_mean": rain <= 0,
-        "light_mean": (rain > 0) & (rain <= HEAVY_RAIN_MM),
-        "heavy_mean": rain > HEAVY_RAIN_MM,
-    }
+    kinds = rain_kinds(F.col("total_precip"))
     observed = zone_days_with_weather(zone_days, features)
-    days = observed.select("day", rain).distinct()
+    days = observed.select("day", "total_precip").distinct()
     nb_days = days.agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items())).first()
-    means = [
-        F.try_divide(or_zero(F.sum(F.when(kind, F.col("nb_trips")))), F.lit(nb_days[name])).alias(name)
-        for name, kind in kinds.items()
-    ]
-    zones = observed.groupBy("zone_id").agg(*means)
+
+    def mean(name: str) -> Column:
+        trips = or_zero(F.sum(F.when(kinds[name], F.col("nb_trips"))))
+        return F.try_divide(trips, F.lit(nb_days[name])).alias(f"{name}_mean")
+
+    zones = observed.groupBy("zone_id").agg(*map(mean, kinds))
     return zones.withColumn("heavy_lift", F.try_divide("heavy_mean", "dry_mean"))
 
 

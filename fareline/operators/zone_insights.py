@@ -161,7 +161,8 @@ def fare_quantiles(trips: DataFrame, rank_error: float = 0.0005) -> DataFrame:
 
     An estimate is a real fare whose rank is off by at most ``rank_error`` of the zone's trips.
     """
-    estimates = F.percentile_approx("fare_amount", [*FARE_QUANTILES.values()], round(1 / rank_error))
+    accuracy = round(1 / rank_error)
+    estimates = F.percentile_approx("fare_amount", list(FARE_QUANTILES.values()), accuracy)
     return trips.groupBy(F.col(PICKUP_ZONE).alias("zone_id")).agg(
         F.count("*").alias("nb_trips"),
         *(estimates[index].alias(name) for index, name in enumerate(FARE_QUANTILES)),

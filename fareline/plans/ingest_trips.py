@@ -54,10 +54,11 @@ def backfill_trips(
             log.warning("no trip file for %s in %s", month, landing_dir)
             return month, FAILED, 0, 0
         try:
-            return month, INGESTED, *raw.store_month(month, read_trip_files(spark, published[month]))
+            counts = raw.store_month(month, read_trip_files(spark, published[month]))
         except (ValueError, PySparkException, Py4JJavaError):
             log.exception("could not load the trips of %s", month)
             return month, FAILED, 0, 0
+        return month, INGESTED, *counts
 
     report = run_together(spark, (partial(load, month) for month in dict.fromkeys(months)))
     return literal_frame(spark, report, _BACKFILL_REPORT)

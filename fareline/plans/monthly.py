@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from fareline.operators.load_requests import NOT_AVAILABLE, PUBLICATION_LAG
+from fareline.operators.load_requests import NOT_AVAILABLE, PUBLICATION_LAG, utc_today
 from fareline.periods import REPORTING_PERIOD, Period
 from fareline.plans.gold import build_gold
 from fareline.plans.ingest_trips import ingest_trip_month
@@ -37,6 +37,12 @@ class MonthlyRun:
         return self.stages == STAGES
 
 
+def _log_row_counts(stage: str, report: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        counts = report.groupBy("table_name").sum("row_count").collect()
+        log.info("%s rebuilt: %s", stage, dict(sorted(counts)))
+
+
 def run_month(
     spark: SparkSession,
     lake: Lake,
@@ -61,8 +67,9 @@ def run_month(
         stop_after: The last stage to run, for instance to inspect silver before publishing.
     """
     stages = STAGES[: STAGES.index(stop_after) + 1]
-    trips = ingest_trip_month(spark, lake.landing, lake.raw, month, run_date, lag)
-    weather = ingest_weather_month(spark, lake.landing, lake.raw, trips.month)
+    request = (spark, lake.landing, lake.raw, month, run_date or utc_today(), lag)
+    loads = [partial(ingest_trip_month, *request), partial(ingest_weather_month, *request)]
+    trips, weather = run_together(spark, loads)
     log.info("%s: trips %s, weather %s", trips.month, trips.status, weather.status)
     if trips.status == NOT_AVAILABLE:
         stages = ()
@@ -74,6 +81,5 @@ def run_month(
         "warehouse": partial(publish_warehouse, spark, lake.gold, target),
     }
     for stage in stages:
-        jobs[stage]()
-        log.info("%s: %s rebuilt", trips.month, stage)
+        _log_row_counts(stage, jobs[stage]())
     return MonthlyRun(trips.month, trips.status, weather.status, stages)

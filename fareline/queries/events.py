@@ -38,7 +38,9 @@ def live_payment_mix(spark: SparkSession, extract_dir: str) -> DataFrame:
 def live_amount_flags(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Each event's numbers, and whether its amount is high."""
     flagged = events.flag_high_amounts(_ride_events(spark, extract_dir))
-    return flagged.select("event_id", "total_amount", "trip_distance", "passenger_count", "anomalie")
+    return flagged.select(
+        "event_id", "total_amount", "trip_distance", "passenger_count", "anomalie"
+    )
 
 
 def event_delay_report(spark: SparkSession, extract_dir: str) -> DataFrame:

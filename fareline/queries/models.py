@@ -59,7 +59,7 @@ def fare_estimate(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The predicted and the actual fare of each trip of the held-out month."""
     columns = (*TRIP_TIMES, *TRIP_ZONES, "trip_distance", "fare_amount")
     trips = with_pickup_date(materialize(Extract(spark, extract_dir).trips().select(*columns)))
-    model = fit_fares(trips.filter(TRAINING.contains("pickup_date")))
+    model = fit_fares(trips.filter(TRAINING.contains("pickup_date")), as_of=TRAINING.last)
     return model.predict(trips.filter(HELD_OUT.contains("pickup_date")).select(*columns))
 
 

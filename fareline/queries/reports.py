@@ -10,7 +10,8 @@ from fareline.sources.lake import GoldLayer, SilverLayer
 
 def trip_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Store the daily mart and answer every summary request from it."""
-    extract, mart = Extract(spark, extract_dir), GoldLayer(spark, scratch_lake(spark).gold).kpi_daily
+    extract = Extract(spark, extract_dir)
+    mart = GoldLayer(spark, scratch_lake(spark).gold).kpi_daily
     mart.overwrite(extract.daily())
     return reports.trip_summaries(mart.read(), extract.table("summary_requests"))
 

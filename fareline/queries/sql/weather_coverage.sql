@@ -4,7 +4,7 @@ SELECT day,
        count(doc_id) AS nb_hours,
        24 - count(DISTINCT hour(taken_at)) AS missing_hours
 FROM (
-    SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-03-31', INTERVAL 1 DAY))::DATE AS day
+    SELECT unnest(range(DATE '2024-01-01', DATE '2025-04-01', INTERVAL 1 DAY))::DATE AS day
 ) AS calendar
 LEFT JOIN weather USING (day)
 GROUP BY day

@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+    SELECT [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                        ELSE field END, '')
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
            ] AS fields
     FROM zone_lines WHERE line_no > (SELECT min(line_no) FROM zone_lines)

@@ -13,7 +13,9 @@ from fareline.streaming.sinks import Upsert, start, state_on_disk, upsert_into
 TAXI_BUCKETS = 16
 
 
-def track_latest_rides(events: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:
+def track_latest_rides(
+    events: DataFrame, live_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Upsert each taxi's latest ride and coarse position into a table keyed by taxi."""
     live = LiveLayer(events.sparkSession, live_dir)
     bucket = F.pmod(F.hash("taxi_id"), F.lit(TAXI_BUCKETS))

@@ -35,7 +35,9 @@ _FROM_TEXT = {
 
 def arrow_table(rows: Iterable[Mapping | Sequence], columns: schemas.Columns) -> pa.Table:
     """Make a table of dictionaries or tuples. Dates and times may be given as ISO text."""
-    named = [row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, Mapping) else dict(zip(columns, row, strict=True)) for row in rows
+    ]
 
     def typed(value: object, kind: str) -> object:
         return _FROM_TEXT[kind](value) if kind in _FROM_TEXT and isinstance(value, str) else value
@@ -52,7 +54,9 @@ def frame(rows: Iterable[Mapping | Sequence], columns: schemas.Columns) -> DataF
     return SparkSession.active().createDataFrame(arrow_table(rows, columns), schemas.ddl(columns))
 
 
-def write_parquet(path: str | Path, rows: Iterable[Mapping | Sequence], columns: schemas.Columns) -> None:
+def write_parquet(
+    path: str | Path, rows: Iterable[Mapping | Sequence], columns: schemas.Columns
+) -> None:
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, columns), path)
 
@@ -94,7 +98,8 @@ def trips(*rows: Mapping) -> DataFrame:
 def weather_body(times: Sequence, **arrays: object) -> str:
     """A weather document whose measures are constant unless an array is given or ``ABSENT``."""
     sound = {"temperature_2m": 4.0, "precipitation": 0.5, "windspeed_10m": 10.0, "weathercode": 3}
-    hourly = {"time": times} | {name: [value] * len(times) for name, value in sound.items()} | arrays
+    constant = {name: [value] * len(times) for name, value in sound.items()}
+    hourly = {"time": times} | constant | arrays
     return json.dumps({"hourly": {name: a for name, a in hourly.items() if a is not ABSENT}})
 
 
@@ -119,7 +124,9 @@ _RIDE = {
 }
 
 
-def event(event_id: int, event_time: str | datetime | None = "2025-03-05 10:00", **changes: object) -> dict:
+def event(
+    event_id: int, event_time: str | datetime | None = "2025-03-05 10:00", **changes: object
+) -> dict:
     sound = {
         "event_id": event_id,
         "event_time": event_time,
@@ -144,7 +151,9 @@ def payload(**changes: object) -> str:
     return json.dumps({name: value for name, value in fields.items() if value is not ABSENT})
 
 
-def message(offset: int, text: str | None, received_at: str = "2025-03-05 10:00", **changes: object) -> dict:
+def message(
+    offset: int, text: str | None, received_at: str = "2025-03-05 10:00", **changes: object
+) -> dict:
     place = {"topic": "rides", "partition_no": 0, "msg_offset": offset}
     return place | {"received_at": received_at, "payload": text} | changes
 

@@ -48,7 +48,9 @@ def _same(actual: object, expected: object) -> bool:
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
     """Require the same rows in any order, with floats equal but for rounding noise."""
     found = sorted(tuples(actual), key=_sort_key)
-    wanted = sorted(tuples(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
+    wanted = sorted(
+        tuples(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key
+    )
     for row, other in zip(found, wanted, strict=False):
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} != {other}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

@@ -13,7 +13,9 @@ def stationary_scores(routes: list[tuple[int, int]], follow: float = 0.85) -> di
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
     jumps = np.full(len(zones), (1 - follow) / len(zones))
-    return dict(zip(zones, np.linalg.solve(np.eye(len(zones)) - follow * moves.T, jumps), strict=True))
+    return dict(
+        zip(zones, np.linalg.solve(np.eye(len(zones)) - follow * moves.T, jumps), strict=True)
+    )
 
 
 def trimmed_fares(fares: np.ndarray) -> list[float]:

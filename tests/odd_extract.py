@@ -59,6 +59,7 @@ _ODD_TRIP_VALUES = {
 }
 _NUMBER_TEXTS = [None, "", "n/a", "NaN", "inf", "1e999", "12,50", "$14", "12d", "0x1p3", "1 2", "."]
 _NUMBER_TEXTS += [" 31.5 ", "1e2", "+.5", "7.", "-8.25", "4.99", "5", "55", "55.01", "79.99", "80"]
+_REPEATED_LOCAL_HOUR = ["2024-11-03 05:30", "2024-11-03 06:30"]
 _LABELS = [None, "", "north", "North ", "Île", "Île"]
 
 
@@ -86,7 +87,9 @@ def _trips(random: Random, count: int) -> list[dict]:
 
 def _reissues(random: Random, first_rows: list[dict]) -> list[dict]:
     kept = [row for row in first_rows if row["file_month"] == "2024-02" and random.random() < 0.7]
-    added = [row | {"file_month": random.choice(["2024-02", "2025-05"])} for row in _trips(random, 30)]
+    added = [
+        row | {"file_month": random.choice(["2024-02", "2025-05"])} for row in _trips(random, 30)
+    ]
     emptied = trip(None, file_month="2024-11")
     return [
         row | {"congestion_fee": random.choice([None, 0.75])}
@@ -118,9 +121,10 @@ def _weather(random: Random) -> list[dict]:
         for doc_id in range(1, 16)
     ]
     noon = ["2024-01-01T12:00"]
-    broken = [None, "", "[]", "null", "<html>", '{"error": true}', '{"hourly": 3}', weather_body([])]
-    broken += [weather_body(noon)[:-1], weather_body(noon) + "}", weather_body(noon).replace('"', "'")]
-    broken += [f"[{weather_body(noon)}]", weather_body(noon, weathercode=ABSENT)]
+    whole = weather_body(noon)
+    broken = [None, "", "[]", "null", "<html>", '{"error": true}', '{"hourly": 3}']
+    broken += [whole[:-1], whole + "}", whole.replace('"', "'"), f"[{whole}]"]
+    broken += [weather_body([]), weather_body(noon, weathercode=ABSENT)]
     return [
         *sound,
         *(download(100 + n, text, "2025-06-01") for n, text in enumerate(broken)),
@@ -132,7 +136,7 @@ def _weather(random: Random) -> list[dict]:
 def _events(random: Random) -> list[dict]:
     odd_values = {
         "taxi_id": [None],
-        "event_time": [None, "2020-01-01", "1969-12-31 23:50", "2024-11-03 05:30", "2024-11-03 06:30"],
+        "event_time": [None, "2020-01-01", "1969-12-31 23:50", *_REPEATED_LOCAL_HOUR],
         "pickup_lat": [None, NAN, INF, 0.0, 40.705, 40.70, 40.85],
         "pickup_lon": [None, -0.0, -0.001, -73.985],
         "dropoff_lat": [None, NAN, 40.715],
@@ -190,8 +194,9 @@ def _tables() -> dict[str, list]:
     first_trips = _trips(random, 500)
     months = ["2024-01", "2024-02", "2024-06", None, "", "2024-13", "2024/03", " 2024-01", "../x"]
     bounds = [None, "", "soon", "2024-02-30", "2024-1-1", "2020-01-01", "2030-01-01", *DAYS[1:6]]
-    lines = ["LocationID,Borough,Zone,service_zone", '1,"A, B","The ""Hub""",Core', "", "2,, x ,N/A"]
-    lines += ['3,""," y ",', "4,a,b", "5,a,b,c,", "x,a,b,c", ",a,b,c", "6,a,b,c", "06,a,b,c"]
+    lines = ["LocationID,Borough,Zone,service_zone", '1,"A, B","The ""Hub""",Core']
+    lines += ["", "2,, x ,N/A", '3,""," y ",']
+    lines += ["4,a,b", "5,a,b,c,", "x,a,b,c", ",a,b,c", "6,a,b,c", "06,a,b,c"]
     lines += ['"7",a,\U0001f6eb,c', "8.0,a,b,c", "4,a,b,c", " ", "#9,a,b,c"]
     return {
         "trips": first_trips,

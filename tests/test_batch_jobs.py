@@ -86,7 +86,9 @@ def test_a_failed_stage_starts_no_later_one_and_a_restart_finishes(spark, seeded
 def test_a_rebuild_for_another_period_leaves_no_stale_day(spark, seeded):
     run_month(spark, seeded, "2024-02")
     counts = build_silver(spark, seeded.raw, seeded.silver)
-    expected = [("taxi_clean", JANUARY, 2), ("taxi_clean", FEBRUARY, 1), ("weather_clean", JANUARY, 1)]
+    expected = [
+        ("taxi_clean", JANUARY, 2), ("taxi_clean", FEBRUARY, 1), ("weather_clean", JANUARY, 1)
+    ]
     assert_same_rows(counts, expected)
 
     totals = build_gold(spark, seeded.raw, seeded.silver, seeded.gold, Period(FEBRUARY, FEBRUARY))

@@ -96,7 +96,9 @@ def test_flattening_drops_incomplete_hours_and_shifts_no_position(spark):
     times = ["2024-01-01T00:00", "junk", "2024-01-01T02:00", "2024-01-01T03:00", "2024-01-01T04:00"]
     ragged = weather_body(times, temperature_2m=[1, 2, None, 4], weathercode=[3.0] * 9)
     loads = downloads(download(1, ragged), download(2, weather_body(times, precipitation=ABSENT)))
-    hours = weather.flatten_hours(loads).select("doc_id", "position", "temperature_2m", "weathercode")
+    hours = weather.flatten_hours(loads).select(
+        "doc_id", "position", "temperature_2m", "weathercode"
+    )
     assert_same_rows(hours, [(1, 0, 1.0, 3), (1, 3, 4.0, 3)])
 
 
@@ -105,7 +107,9 @@ def test_each_date_comes_from_its_newest_load_that_has_hours(spark):
     loads = downloads(
         download(9, weather_body([first, "2024-01-01T01:00", second]), "2024-02-01"),
         download(2, weather_body([first], temperature_2m=[20]), "2024-03-01"),
-        download(3, weather_body([first, first, second], temperature_2m=[30, 31, None]), "2024-03-01"),
+        download(
+            3, weather_body([first, first, second], temperature_2m=[30, 31, None]), "2024-03-01"
+        ),
     )
     hours = weather.clean_weather(loads).select("datetime", "temperature_2m")
     assert_same_rows(hours, [(first, 30.0), (first, 31.0), (second, 4.0)])

@@ -12,7 +12,16 @@ from fareline.plans.serving import REPORTS
 from fareline.schemas import RIDE_EVENT, TRIP
 from fareline.sources.live import LiveLayer
 from fareline.sources.topics import FolderTopic
-from tests.builders import event, message, messages, payload, trip, weather_body, write_parquet, write_text
+from tests.builders import (
+    event,
+    message,
+    messages,
+    payload,
+    trip,
+    weather_body,
+    write_parquet,
+    write_text,
+)
 
 
 def run(*argv):
@@ -33,9 +42,8 @@ def built(spark, tmp_path_factory):
     """A lake on which the monthly job and the consumer have run."""
     root = tmp_path_factory.mktemp("lake")
     land_january(root)
-    assert run("monthly", "--lake", root, "--run-date", "2024-03-05") == [
-        {"month": "2024-01", "trip_status": "ingested", "weather_status": "ingested", "rebuilt": True}
-    ]
+    (outcome,) = run("monthly", "--lake", root, "--run-date", "2024-03-05")
+    assert list(outcome.values()) == ["2024-01", "ingested", "ingested", True]
     text = payload(total_amount=60, pickup_borough="North", payment_type="card")
     FolderTopic(spark, f"{root}/landing/topic").append(messages(message(1, text)))
     run("consume", "--lake", root, "--from-beginning")
@@ -59,7 +67,9 @@ def test_a_report_takes_date_bounds(built):
 
 
 def test_sql_sees_the_views(built):
-    statement = "SELECT zone_name, count(*) AS n FROM taxi JOIN zones ON zone_id = pulocationid GROUP BY 1"
+    statement = """
+        SELECT zone_name, count(*) AS n FROM taxi JOIN zones ON zone_id = pulocationid GROUP BY ALL
+    """
     assert run("sql", statement, "--lake", built) == [{"zone_name": "Hub", "n": 2}]
 
 
@@ -76,7 +86,9 @@ def test_the_single_steps_and_a_republished_month(spark, tmp_path):
     assert (tmp_path / "elsewhere/kpi_daily").exists()
 
     step("build-revenue")
-    write_parquet(tmp_path / "landing/trips/trips_2024-01.parquet", [trip(), trip("2024-01-12")], TRIP)
+    write_parquet(
+        tmp_path / "landing/trips/trips_2024-01.parquet", [trip(), trip("2024-01-12")], TRIP
+    )
     assert {row["action"] for row in step("refresh-revenue", "2024-01")} == {"insert", "delete"}
     assert step("replace-trips", "2024-01")[0]["rows_added"] == 1
     step("merge-silver", "2024-01")

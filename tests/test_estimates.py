@@ -56,14 +56,17 @@ def test_fare_quantiles_stay_within_their_rank_error(spark, extract):
 
 
 def test_active_taxis_are_close_to_exact_counts(spark, extract):
-    rides = pandas(extract.table("ride_events")).dropna(subset=["taxi_id", "event_time", "pickup_borough"])
+    needed = ["taxi_id", "event_time", "pickup_borough"]
+    rides = pandas(extract.table("ride_events").dropna(subset=needed))
     rides["day"] = rides.event_time.dt.date
     found = tuples(events.approx_active_taxis(spark, extract.folder))
 
-    assert {row[:2]: row[2] for row in found} == dict(rides.groupby(["day", "pickup_borough"]).size())
+    sizes = rides.groupby(["day", "pickup_borough"]).size()
+    assert {row[:2]: row[2] for row in found} == dict(sizes)
     for day, borough, _, *estimates in found:
         for earlier, estimate in zip((0, 6), estimates, strict=True):
-            counted = (rides.pickup_borough == borough) & rides.day.between(day - timedelta(earlier), day)
+            recent = rides.day.between(day - timedelta(earlier), day)
+            counted = recent & (rides.pickup_borough == borough)
             assert estimate == pytest.approx(rides[counted].taxi_id.nunique(), rel=0.03)
 
 
@@ -71,7 +74,8 @@ def test_flow_rank_is_the_stationary_distribution(spark, extract):
     routes = tuples(extract.trips().select(PICKUP_ZONE, DROPOFF_ZONE))
     found = tuples(models.zone_flow_rank(spark, extract.folder))
 
-    assert {zone: score for zone, score, *_ in found} == pytest.approx(stationary_scores(routes), rel=1e-9)
+    scores = {zone: score for zone, score, *_ in found}
+    assert scores == pytest.approx(stationary_scores(routes), rel=1e-9)
     leaving, arriving = map(Counter, zip(*routes, strict=True))
     assert all(traffic == [leaving[zone], arriving[zone]] for zone, _, *traffic in found)
 
@@ -128,7 +132,8 @@ def test_amount_risks_beat_the_overall_share(spark, generated_extract, history):
     assert (found.nb_trips.sum(), found.nb_high.sum()) == (len(high_now), high_now.sum())
     misses = found.nb_high * (1 - found.probability) ** 2
     false_alarms = (found.nb_trips - found.nb_high) * found.probability**2
-    assert (misses + false_alarms).sum(skipna=False) < 0.8 * ((high_now - high_before.mean()) ** 2).sum()
+    error = (misses + false_alarms).sum(skipna=False)
+    assert error < 0.8 * ((high_now - high_before.mean()) ** 2).sum()
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from math import ceil
 from random import Random
 
+import pytest
+
 from fareline.operators import events as reports
 from fareline.operators import fleet
 from fareline.operators import messages as codec
@@ -94,20 +96,31 @@ def test_a_pause_of_exactly_the_gap_continues_a_shift(spark):
 
 def test_out_of_order_counts_equal_a_comparison_of_all_pairs(spark):
     random, noon = Random(3), datetime(2025, 3, 5, 12)
-    arrivals = []
+    rows = []
     for _ in range(400):
         received = noon + timedelta(seconds=20 * random.randrange(150))
         happened = received - timedelta(seconds=random.choice([0, 0, 20, 40, 900]))
-        arrivals.append((random.choice([1, 1, 2, None]), received, happened))
-    overtaken = sum(
-        any(taxi == other and before < received and later > happened for other, before, later in arrivals)
-        for taxi, received, happened in arrivals
-        if taxi
-    )
-    rows = [event(0, happened, taxi_id=taxi, received_at=received) for taxi, received, happened in arrivals]
+        rows.append(event(0, happened, taxi_id=random.choice([1, 2, None]), received_at=received))
+
+    def overtakes(other, row):
+        earlier = other["received_at"] < row["received_at"]
+        same_taxi = row["taxi_id"] is not None and other["taxi_id"] == row["taxi_id"]
+        return same_taxi and earlier and other["event_time"] > row["event_time"]
+
+    overtaken = sum(any(overtakes(other, row) for other in rows) for row in rows)
     assert tuples(out_of_order_counts(events(*rows))) == [(noon.date(), overtaken)]
 
 
+def test_estimates_of_a_large_fleet_are_close_and_ignore_order_and_resends(spark):
+    day = "TIMESTAMP_NTZ '2025-03-05 10:00:00' AS event_time"
+    rides = spark.range(20_000).selectExpr("id AS taxi_id", day, "'North' AS pickup_borough")
+    layouts = (rides.coalesce(1), rides.union(rides).repartition(5))
+
+    (estimate,) = {fleet.active_taxis(layout).first()[-2:] for layout in layouts}
+
+    assert estimate == pytest.approx((20_000, 20_000), rel=0.03)
+
+
 def test_values_at_ranks_equal_those_of_a_sorted_list(spark):
     random = Random(5)
     rows = [
@@ -122,5 +135,7 @@ def test_values_at_ranks_equal_those_of_a_sorted_list(spark):
         expected.append((group, size, values[size // 2], values[ceil(size * 99 / 100) - 1]))
 
     counts = frame(rows, {"key": "int", "value": "bigint", "count": "bigint"})
-    found = values_at_ranks(counts, ["key"], {"middle": upper_middle_rank, "p99": percentile_rank(99)})
+    found = values_at_ranks(
+        counts, ["key"], {"middle": upper_middle_rank, "p99": percentile_rank(99)}
+    )
     assert_same_rows(found, expected)

@@ -34,7 +34,8 @@ def test_rounded_mean_and_sum_equal_decimal_arithmetic(spark, groups):
     found = sorted(tuples(figures.agg(numbers.rounded_mean("x"), numbers.exact_sum("x"))))
 
     def mean(group):
-        return float((Decimal(sum(group)) / len(group) / 100).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        exact = Decimal(sum(group)) / len(group) / 100
+        return float(exact.quantize(Decimal("0.01"), ROUND_HALF_UP))
 
     assert found == [(number, mean(group), sum(group) / 100) for number, group in enumerate(groups)]
 
@@ -47,7 +48,8 @@ def test_exact_sum_neither_rounds_fine_values_nor_overflows(spark, values):
 
 def test_parse_number_takes_finite_decimal_text_only(spark):
     sound = {"12": 12.0, " 31.5 ": 31.5, "1e2": 100.0, "-.5": -0.5, "+7.": 7.0, "2E-1": 0.2}
-    junk = [None, "", " ", "n/a", "NaN", "Infinity", "1e999", "12,50", "$1", "3f", "0x10", "١٢", "1\n"]
+    junk = [None, "", " ", "n/a", "NaN", "Infinity", "1e999"]
+    junk += ["12,50", "$1", "3f", "0x10", "١٢", "1\n"]
     assert_maps(numbers.parse_number, sound | dict.fromkeys(junk), "string")
 
 
@@ -70,7 +72,8 @@ def test_dates_must_be_real_and_written_exactly(spark):
 
 def test_the_hour_that_the_session_zone_skips_is_left_alone(spark):
     times = ["2025-03-09 02:30:15.5", "1969-12-31 23:59:59"]
-    assert evaluate(clock.second_stamp, times, "timestamp_ntz") == ["20250309023015", "19691231235959"]
+    stamps = ["20250309023015", "19691231235959"]
+    assert evaluate(clock.second_stamp, times, "timestamp_ntz") == stamps
     hours = [datetime(2025, 3, 9, 2), datetime(1969, 12, 31, 23)]
     assert evaluate(clock.hour_start, times, "timestamp_ntz") == hours
     assert evaluate(clock.epoch_micros, times, "timestamp_ntz") == [1741487415500000, -1000000]

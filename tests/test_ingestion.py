@@ -114,7 +114,9 @@ def test_a_weather_backfill_keeps_earlier_loads_and_stores_none_twice(lake, raw)
     body = " " + weather_body(["2024-01-01T00:00", None, "junk"])
     backfill_weather(lake.raw, downloads(download(1, body), download(2, body)))
 
-    report = backfill_weather(lake.raw, downloads(download(2, body), download(3, body), download(4, "{")))
+    report = backfill_weather(
+        lake.raw, downloads(download(2, body), download(3, body), download(4, "{"))
+    )
 
     found = report.select("doc_id", "status", "hours")
     assert_same_rows(found, [(2, "ingested", 3), (3, "ingested", 3), (4, "failed", None)])
@@ -146,13 +148,17 @@ def test_a_landed_document_without_a_month_in_its_name_is_a_range(spark, lake):
 def test_a_zone_refresh_reports_rejects_and_a_broken_download_changes_nothing(spark, lake, raw):
     def refresh(*lines):
         write_text(f"{lake.landing}/zones.csv", "\r\n".join(lines))
-        return tuples(refresh_zones(lake.raw, read_lookup_lines(spark, f"{lake.landing}/zones.csv")))
+        return tuples(
+            refresh_zones(lake.raw, read_lookup_lines(spark, f"{lake.landing}/zones.csv"))
+        )
 
     snapshot = [(1, None, ' The "Hub", east', "N/A")]
     lines = ['1,""," The ""Hub"", east",N/A', "", "2,a,b", "x,a,b,c", "3,a,b,c", "3,a,b,c"]
     assert refresh(HEADER, *lines) == snapshot
     rejects = raw.rejected_zone_lines.read().select("line_no", "reason")
-    assert_same_rows(rejects, [(4, "field_count"), (5, "bad_id"), (6, "repeated_id"), (7, "repeated_id")])
+    assert_same_rows(
+        rejects, [(4, "field_count"), (5, "bad_id"), (6, "repeated_id"), (7, "repeated_id")]
+    )
 
     assert refresh("<html>", "Try again later", "</html>") == snapshot
     assert refresh(HEADER, "2,a,b,c") == [(2, "a", "b", "c")]

@@ -27,7 +27,8 @@ def zones(spark):
 
 @pytest.fixture
 def daily(spark):
-    return frame([("2024-01-07", 1, 1.0, 10.0, 10.0, 1.0), ("2024-02-29", 3, 1.01, 20.0, 60.0, 1.0)], KPI_DAILY)
+    days = [("2024-01-07", 1, 1.0, 10.0, 10.0, 1.0), ("2024-02-29", 3, 1.01, 20.0, 60.0, 1.0)]
+    return frame(days, KPI_DAILY)
 
 
 def test_the_reporting_period_includes_both_of_its_days(spark):
@@ -117,7 +118,15 @@ def test_the_lower_zone_wins_a_tie_and_an_unnamed_zone_is_labelled_by_id(spark):
 
 
 def test_trends_of_a_line_of_constant_weather_and_of_constant_demand(spark):
-    points = {"line": [(1, 3), (2, 5), (3, 7)], "no x": [(0.1, 1)] * 2 + [(0.1, 5)], "no y": [(1, 4), (2, 4)]}
+    points = {
+        "line": [(1, 3), (2, 5), (3, 7)],
+        "no x": [(0.1, 1), (0.1, 1), (0.1, 5)],
+        "no y": [(1, 4), (2, 4)],
+    }
     pairs = frame([(year, *point) for year, group in points.items() for point in group], PAIR)
-    expected = [("line", 2.0, 1.0, 1.0, 3), ("no x", None, None, None, 3), ("no y", 0.0, 4.0, 1.0, 2)]
+    expected = [
+        ("line", 2.0, 1.0, 1.0, 3),
+        ("no x", None, None, None, 3),
+        ("no y", 0.0, 4.0, 1.0, 2),
+    ]
     assert_same_rows(reports.demand_trend(pairs, "avg_temp"), expected)

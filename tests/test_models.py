@@ -28,7 +28,9 @@ DAYS = [date(2024, 1, 1) + timedelta(offset) for offset in range(400)]
 @pytest.mark.parametrize("max_local_routes", [100, 0])
 def test_flow_rank_is_the_same_locally_and_on_the_cluster(spark, max_local_routes):
     rides = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 9), (3, 1)]
-    routes = frame([(*route, n) for route, n in Counter(rides).items()], {**ROUTE, "nb_trips": "bigint"})
+    routes = frame(
+        [(*route, n) for route, n in Counter(rides).items()], {**ROUTE, "nb_trips": "bigint"}
+    )
     ranked = flow_rank(routes, follow=0.5, tolerance=1e-5, max_local_routes=max_local_routes)
     expected = pytest.approx(stationary_scores(rides, follow=0.5), abs=1e-5)
     assert dict(tuples(ranked.select("zone_id", "score"))) == expected
@@ -36,10 +38,14 @@ def test_flow_rank_is_the_same_locally_and_on_the_cluster(spark, max_local_route
 
 def test_fare_limits_stop_after_five_passes_and_keep_equal_fares(spark):
     zones = {1: [0.1] * 30 + [0.1 + 0.01 * 4**power for power in range(8)], 2: [0.07] * 3}
-    rows = [trip(pulocationid=zone, fare_amount=fare) for zone, fares in zones.items() for fare in fares]
+    rows = [
+        trip(pulocationid=zone, fare_amount=fare) for zone, fares in zones.items() for fare in fares
+    ]
     found = sorted(tuples(fare_limits(trips(*rows))))
     assert [row[3] for row in found] == [5, 0]
-    assert [list(row[1:]) for row in found] == [pytest.approx(trimmed_fares(of)) for of in zones.values()]
+    assert [list(row[1:]) for row in found] == [
+        pytest.approx(trimmed_fares(of)) for of in zones.values()
+    ]
 
 
 @pytest.mark.parametrize(
@@ -58,14 +64,19 @@ def test_hotspots_of_degenerate_pickups(spark, places):
 
 def test_weather_effects_are_recovered_exactly(spark):
     weather = [(day, n % 5, n % 3) for n, day in enumerate(DAYS[:14])]
-    demand = [(day, 1, 50 + 2 * warmth - 3 * rain + 7 * (day.weekday() > 4)) for day, warmth, rain in weather]
+    demand = [
+        (day, 1, 50 + 2 * warmth - 3 * rain + 7 * (day.weekday() > 4))
+        for day, warmth, rain in weather
+    ]
     effects = fit_weather_effects(frame(demand, ZONE_DAY), frame(weather, FEATURES))
     assert_same_rows(effects, [(1, 14, 50.0, 2.0, -3.0, 7.0, 0.0)])
 
 
 @pytest.mark.parametrize("rain_per_degree", [0, 0.3], ids=["constant rain", "rain follows warmth"])
 def test_weather_effects_are_null_without_a_unique_fit(spark, rain_per_degree):
-    weather = frame([(day, n, 0.1 + n * rain_per_degree) for n, day in enumerate(DAYS[:14])], FEATURES)
+    weather = frame(
+        [(day, n, 0.1 + n * rain_per_degree) for n, day in enumerate(DAYS[:14])], FEATURES
+    )
     demand = frame([(day, 1, day.day) for day in DAYS[:14]], ZONE_DAY)
     assert tuples(fit_weather_effects(demand, weather)) == [(1, 14, *[None] * 5)]
 
@@ -90,7 +101,7 @@ def test_the_forecast_learns_weekdays_and_rain_and_never_sees_the_held_out_days(
     assert_same_rows(tested.drop("actual_trips"), blind.drop("actual_trips"))
 
 
-def test_fares_are_learned_despite_absurd_trips_and_a_flat_route(spark):
+def test_fares_are_learned_despite_absurd_trips_an_old_tariff_and_a_flat_route(spark):
     random, start = Random(4), datetime(2024, 1, 10, 8)
 
     def ride(distance, minutes, **changes):
@@ -101,10 +112,14 @@ def test_fares_are_learned_despite_absurd_trips_and_a_flat_route(spark):
     metered = [ride(random.uniform(0.5, 15), random.uniform(2, 50)) for _ in range(300)]
     absurd = [ride(199, 5, fare_amount=9), ride(1, 5, fare_amount=499)]
     flat = [ride(10 + n, 30, dolocationid=9, fare_amount=70) for n in range(4)]
-    model = fit_fares(trips(*metered, *absurd, *flat))
+    last_year = {
+        "tpep_pickup_datetime": "2023-01-10 08:00", "tpep_dropoff_datetime": "2023-01-10 08:10"
+    }
+    old_tariff = [ride(1 + n / 20, 10, fare_amount=5 + n / 20, **last_year) for n in range(300)]
+    model = fit_fares(trips(*metered, *absurd, *flat, *old_tariff), as_of=start.date())
 
     unseen = trips(ride(4, 10), ride(18, 60, dolocationid=9), ride(4, -30), ride(4, 1440))
-    usual, airport, backwards, day_long = (row.predicted_fare for row in model.predict(unseen).collect())
+    usual, airport, backwards, day_long = (row[-1] for row in tuples(model.predict(unseen)))
     assert (usual, airport) == (pytest.approx(16, abs=0.05), 70)
     assert backwards == day_long > 0
 
@@ -115,7 +130,8 @@ def test_amount_risk_follows_a_route_s_record_and_for_a_new_route_its_zones(spar
     history = frame(record, {**cell, "nb_trips": "bigint", "nb_high": "bigint"})
 
     asked = frame([(1, 2, 8), (1, 9, 8), (5, 6, 3), (5, 9, 3)], cell)
-    in_town, to_airport, unknown, new_to_airport = (row[-1] for row in sorted(tuples(with_high_amount_risk(asked, history))))
+    risks = sorted(tuples(with_high_amount_risk(asked, history)))
+    in_town, to_airport, unknown, new_to_airport = (row[-1] for row in risks)
 
     assert in_town < 0.01 and to_airport > 0.9 and new_to_airport > 0.7
     assert unknown == pytest.approx(199 / 2000, abs=0.001)
@@ -131,8 +147,8 @@ def test_odd_rides_stand_out_and_an_ordinary_long_ride_does_not(spark):
         return event(event_id, total_amount=amount, speed=random.randint(20, 40), **place) | changes
 
     ordinary = [ride(n, random.uniform(0.5, 14)) for n in range(1500)]
-    odd = [ride(-1, 1, total_amount="45"), ride(-2, 5, speed=255), ride(-3, 5, pickup_lat=0, pickup_lon=0)]
-    rides = events(*ordinary, *odd)
+    dear, fast = ride(-1, 1, total_amount="45"), ride(-2, 5, speed=255)
+    rides = events(*ordinary, dear, fast, ride(-3, 5, pickup_lat=0, pickup_lon=0))
 
     unusual = fit_ride_norms(rides).score(rides).filter("is_unusual").select("event_id", "reason")
 

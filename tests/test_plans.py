@@ -85,4 +85,6 @@ def test_the_preview_takes_its_events_without_sorting_them_all(spark, extract):
 def test_a_lookup_beyond_the_size_limit_is_not_broadcast(spark):
     large = spark.range(frames.MAX_BROADCAST_ROWS + 1)
     with default_settings(spark, NO_AUTOMATIC_BROADCAST):
-        assert "Broadcast" not in plan_of(spark.range(9).join(frames.broadcast_if_small(large), "id"))
+        assert "Broadcast" not in plan_of(
+            spark.range(9).join(frames.broadcast_if_small(large), "id")
+        )

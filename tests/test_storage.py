@@ -141,7 +141,9 @@ def test_a_kafka_topic_subscribes_and_maps_records_to_messages(spark, monkeypatc
     stream = KafkaTopic(spark, "broker.invalid:9092", "rides").stream()
 
     assert tuples(stream) == [("rides", 2, 40, datetime(2025, 3, 9, 2, 30), "é")]
-    wanted = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "rides"}
+    wanted = {
+        "format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "rides"
+    }
     assert wanted.items() <= load.call_args.kwargs.items()
 
 

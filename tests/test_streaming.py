@@ -86,7 +86,8 @@ def deliver_events(spark, lake):
     def deliver(track, *rows):
         number = len(list(Path(lake.landing).glob("*")))
         write_parquet(f"{lake.landing}/{number}.parquet", rows, RIDE_EVENT)
-        track(spark.readStream.schema(ddl(RIDE_EVENT)).parquet(lake.landing), lake.live).awaitTermination()
+        feed = spark.readStream.schema(ddl(RIDE_EVENT)).parquet(lake.landing)
+        track(feed, lake.live).awaitTermination()
 
     return deliver
 
@@ -127,7 +128,9 @@ def test_a_late_event_joins_two_shifts_across_midnight_and_leaves_other_days(del
     assert data_files(f"{live.shifts.path}/day=2025-03-01") == untouched
 
 
-def test_an_upsert_that_crashed_while_replacing_files_loses_no_row(deliver_events, live, monkeypatch):
+def test_an_upsert_that_crashed_while_replacing_files_loses_no_row(
+    deliver_events, live, monkeypatch
+):
     def lose_the_old_files(table, _partitions, rows):
         table.overwrite(rows.limit(0))
         raise OSError("connection lost")
@@ -154,10 +157,13 @@ def test_the_backlog_is_skipped_at_the_first_start_only(topic, live):
     for _ in range(2):
         consume(topic, live.folder, skip_backlog=True).awaitTermination()
 
-    assert [offsets(table) for table in (live.archive, live.events, live.rejects)] == [[0, 2, 3], [2, 3], [0]]
+    assert offsets(live.archive) == [0, 2, 3]
+    assert (offsets(live.events), offsets(live.rejects)) == ([2, 3], [0])
 
 
-def test_a_failed_write_loses_and_repeats_nothing_even_after_a_replay(spark, topic, live, monkeypatch):
+def test_a_failed_write_loses_and_repeats_nothing_even_after_a_replay(
+    spark, topic, live, monkeypatch
+):
     append = Table.append
 
     def fail_on_live_table(table, rows):
