@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.schemas import Columns
+from fareline.session import default_settings
 
 MAX_BROADCAST_ROWS = 500_000
 
+# Otherwise a small cached aggregate keeps as many partitions as the largest shuffle needs.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats. A column that a part lacks is null there."""
@@ -57,7 +61,9 @@ def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Lost blocks are recomputed from its lineage."""
+    with default_settings(df.sparkSession, _COALESCE_CACHED):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()

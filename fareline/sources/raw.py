@@ -1,17 +1,19 @@
 """The raw (bronze) layer: trips by monthly file, weather downloads and the zone snapshot."""
 
+from collections import defaultdict
 from collections.abc import Collection
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.frames import empty_frame
+from fareline.frames import empty_frame, union_by_name
 from fareline.schemas import DROPOFF_TIME, PICKUP_TIME, TRIP, WEATHER_DOWNLOAD, ZONE_LOOKUP, Columns
+from fareline.session import run_together
 from fareline.sources import files
 from fareline.sources.tables import COMPLETE_MARKER, Table
-from fareline.sources.trip_files import read_trip_file_sets
 
 RAW_TRIP: Columns = {"file_month": "string", **TRIP}
 REJECTED_LINE: Columns = {"line_no": "bigint", "line_text": "string", "reason": "string"}
@@ -67,13 +69,26 @@ class MonthlyTrips:
         return {month_of_folder(marker.rpartition("/")[0]) for marker in markers}
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """Read all stored months, or the stored ones among those named."""
+        """Read all stored months, or the stored ones among those named.
+
+        Further columns may differ in type from month to month, so there is one scan for each
+        schema that occurs. Finding the schemas takes one file footer per month.
+        """
         stored = self.months()
-        wanted = sorted(stored if months is None else stored.intersection(months))
-        if not wanted:
-            return empty_frame(self.spark, RAW_TRIP)
-        paths = {month: self._folder(month) for month in wanted}
-        return read_trip_file_sets(self.spark, paths, "file_month")
+        wanted = stored if months is None else stored.intersection(months)
+        folders = sorted(map(self._folder, wanted))
+        probes = run_together(self.spark, (partial(self.spark.read.parquet, of) for of in folders))
+        by_schema = defaultdict(list)
+        for folder, probe in zip(folders, probes, strict=True):
+            by_schema[probe.schema.toDDL()].append(folder)
+        scans = [
+            self.spark.read.schema(f"{schema}, file_month string")
+            .option("basePath", self.path)
+            .parquet(*alike)
+            for schema, alike in by_schema.items()
+        ]
+        # Spark reads the partition of an empty text back as null.
+        return union_by_name([empty_frame(self.spark, RAW_TRIP), *scans]).fillna({"file_month": ""})
 
     def store(self, trips: DataFrame) -> dict[str, MonthCounts]:
         """Replace or add each ``file_month`` of these trips, without the rows lacking either time.

@@ -12,7 +12,7 @@ from fareline.operators.fleet import rides_by_local_hour, with_hourly_weather
 from fareline.operators.messages import decode_messages, serving_events
 from fareline.sources.lake import SilverLayer
 from fareline.sources.live import LiveLayer
-from fareline.streaming.sinks import append_to, overwrite_with, upsert_into
+from fareline.streaming.sinks import append_to, overwrite_with, small_state, upsert_into
 
 
 def track_kpis(messages: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:
@@ -43,7 +43,8 @@ def track_borough_windows(
     live = LiveLayer(events.sparkSession, live_dir)
     windows = reports.borough_windows(events).withColumn("day", F.col("window_start").cast("date"))
     keys, checkpoint = ["window_start", "borough"], live.checkpoint("borough_windows")
-    return upsert_into(windows, live.borough_windows, keys, checkpoint, every)
+    with small_state(events.sparkSession):
+        return upsert_into(windows, live.borough_windows, keys, checkpoint, every)
 
 
 def track_weather_hours(

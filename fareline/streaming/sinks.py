@@ -1,7 +1,7 @@
 """Three ways to keep a stored table current from a stream: append, overwrite and upsert."""
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ Step = Callable[[DataFrame], DataFrame]
 
 REMOVED = "removed"
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 8
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +33,24 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, _STATE_ON_DISK)
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Have queries started in this block keep their state in a few partitions.
+
+    Each batch writes a file for every state partition, and their number is fixed at the first
+    start. A cluster's shuffle width would be far too many for a state of some thousand rows.
+    """
+    chosen = spark.conf.get(_SHUFFLE_WIDTH, None)
+    spark.conf.set(_SHUFFLE_WIDTH, _SMALL_STATE_PARTITIONS)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_SHUFFLE_WIDTH)
+        else:
+            spark.conf.set(_SHUFFLE_WIDTH, chosen)
+
+
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that runs at an interval, or else once over what has arrived."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -51,7 +71,9 @@ def overwrite_with(
     def store(batch: DataFrame, _batch_id: int) -> None:
         table.overwrite((finish(batch) if finish else batch).select(*table.columns))
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint, every)
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
+    with small_state(totals.sparkSession):
+        return start(writer, checkpoint, every)
 
 
 class Upsert:
