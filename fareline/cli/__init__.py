@@ -1,19 +1,19 @@
 """The command line: one subcommand for each job, stream and report.
 
-Results go to standard output as JSON lines, or with ``--output`` to a new Parquet folder.
+Results go to standard output as JSON lines, or with --output to a new Parquet folder.
 """
 
 import logging
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.cli import answers, batch, streams
 from fareline.cli.options import Command
-from fareline.operators.quality import EmptyTableError
 from fareline.session import build_session
 
 log = logging.getLogger("fareline")
@@ -45,13 +45,13 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return the exit status."""
+    """Run one subcommand and return the exit status. Bad input gives a message and 1."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (EmptyTableError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
     if isinstance(result, StreamingQuery):

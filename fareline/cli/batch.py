@@ -81,7 +81,10 @@ def silver(spark: SparkSession, args: Namespace) -> DataFrame:
 def merge_silver(spark: SparkSession, args: Namespace) -> None:
     """Merge stored raw months into the cleaned trips without a rebuild."""
     lake = lake_of(args)
-    merge_into_silver(lake.silver, RawLayer(spark, lake.raw).trips.read(args.months))
+    raw = RawLayer(spark, lake.raw).trips
+    if absent := sorted(set(args.months) - raw.months()):
+        raise FileNotFoundError(f"{raw.path} does not hold {', '.join(absent)}")
+    merge_into_silver(lake.silver, raw.read(args.months))
 
 
 def gold(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -20,6 +20,7 @@ from fareline.operators.messages import decode_messages, ride_events
 from fareline.sources.live import LiveLayer
 from fareline.sources.trip_files import stream_trip_files
 from fareline.streaming import consumer, daily_mart, panels, publisher, taxis
+from fareline.streaming.replay import replay_archive
 
 _EVENT_TRACKERS = {
     "panels": panels.track_panels,
@@ -45,7 +46,7 @@ def consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     """Repair the live table from the archive."""
-    return consumer.replay_archive(spark, lake_of(args).live, args.since)
+    return replay_archive(spark, lake_of(args).live, args.since)
 
 
 def track(spark: SparkSession, args: Namespace) -> StreamingQuery:

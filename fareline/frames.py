@@ -60,10 +60,11 @@ def broadcast_if_small(lookup: DataFrame, rows: int | None = None) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Lost blocks are recomputed from its lineage."""
+    """Compute a frame now and keep it for a block. What an executor loses is computed again."""
     with default_settings(df.sparkSession, _COALESCE_CACHED):
         df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

@@ -68,40 +68,37 @@ def _with_joined_start(pieces: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Total the pieces of each shift that has a piece marked ``is_new``."""
-    shifts = pieces.groupBy("taxi_id", F.col("joined_start").alias("shift_start")).agg(
+    return pieces.groupBy("taxi_id", F.col("joined_start").alias("shift_start")).agg(
         F.max("shift_end").alias("shift_end"),
         F.sum("nb_events").alias("nb_events"),
         exact_sum("total_fare").alias("total_fare"),
-        F.bool_or("is_new").alias("is_new"),
     )
-    return shifts.filter("is_new").drop("is_new")
 
 
 def taxi_shifts(events: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
     """Group each taxi's events into shifts, which end at a pause of more than ``gap``."""
-    pieces = _shift_pieces(events, gap).withColumn("is_new", F.lit(True))
-    return _join_pieces(_with_joined_start(pieces, gap))
+    return _join_pieces(_with_joined_start(_shift_pieces(events, gap), gap))
 
 
-def shift_changes(shifts: DataFrame, new: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
+def days_in_reach(shifts: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
+    """List each ``day`` on which another shift could touch one of these."""
+    first, last = F.col("shift_start") - F.lit(gap), F.col("shift_end") + F.lit(gap)
+    days = F.sequence(first.cast("date"), last.cast("date"))
+    return shifts.select(F.explode(days).alias("day")).distinct()
+
+
+def shift_changes(known: DataFrame, new: DataFrame, gap: timedelta = SHIFT_GAP) -> DataFrame:
     """Tell how the shifts made of new events alone, however late, change the known shifts.
 
-    Returns the new and extended shifts, and with ``removed`` set the known ones that now belong
-    to a shift with an earlier start. Only known shifts within the new ones' reach are considered.
+    Returns the new and extended shifts, and with ``removed`` set the known ones that they replace.
     """
-    reach = new.groupBy("taxi_id").agg(
-        (F.min("shift_start") - F.lit(gap)).alias("earliest"),
-        (F.max("shift_end") + F.lit(gap)).alias("latest"),
-    )
-    in_reach = (F.col("shift_end") >= F.col("earliest")) & (F.col("shift_start") <= F.col("latest"))
-    known = shifts.join(reach, "taxi_id").filter(in_reach).select(new.columns)
-    pieces = _with_joined_start(
-        new.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False))), gap
+    pieces = new.withColumn("is_new", F.lit(True)).unionByName(
+        known.select(*new.columns, F.lit(False).alias("is_new"))
     )
-    absorbed = pieces.filter(~F.col("is_new") & (F.col("shift_start") != F.col("joined_start")))
-    changed = _join_pieces(pieces).withColumn("removed", F.lit(False))
-    return changed.unionByName(absorbed.select(*new.columns, F.lit(True).alias("removed")))
+    has_news = F.bool_or("is_new").over(Window.partitionBy("taxi_id", "joined_start"))
+    affected = _with_joined_start(pieces, gap).withColumn("has_news", has_news).filter("has_news")
+    replaced = affected.filter(~F.col("is_new")).select(*new.columns, F.lit(True).alias("removed"))
+    return _join_pieces(affected).withColumn("removed", F.lit(False)).unionByName(replaced)
 
 
 def rides_by_local_hour(events: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:

@@ -33,8 +33,6 @@ def store_marts(
     The export may be left out where only the warehouse is fed, which does not read it.
     """
     with cached(marts.trip_totals(trips)) as totals:
-        # Fill the cache first, or each of the concurrent writes would start on the scan.
-        totals.count()
         daily = marts.kpi_daily(totals)
         contents = [
             (gold.kpi_daily, daily.orderBy("day")),

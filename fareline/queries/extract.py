@@ -12,6 +12,7 @@ from fareline.operators.weather import clean_weather, weather_features
 from fareline.operators.zones import normalize_zones
 from fareline.periods import REPORTING_PERIOD, Period, Season
 from fareline.session import run_together
+from fareline.sources.arrivals import follow_files
 from fareline.sources.lake import Lake
 from fareline.sources.raw import RawLayer
 from fareline.sources.scratch import scratch_folder
@@ -52,7 +53,7 @@ class Extract:
 
     def stream(self, name: str) -> DataFrame:
         """Read a table's files as a stream, with its declared schema."""
-        return self.spark.readStream.schema(schemas.ddl(TABLES[name])).parquet(self._glob(name))
+        return follow_files(self.spark, self._glob(name), TABLES[name])
 
     def topic(self) -> FolderTopic:
         """The ride messages as a topic to consume."""

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.frames import empty_frame, union_by_name
+from fareline.frames import empty_frame
 from fareline.functions.clock import utc_clock
 from fareline.schemas import WEATHER_DOWNLOAD, ddl
 from fareline.sources import files
@@ -27,6 +27,18 @@ _MONTHLY_TRIP_FILE = re.compile(r"(?<!\d)(\d{4}-\d\d)\.parquet$")
 _MONTHLY_WEATHER_FILE = r"(?<!\d)(\d{4}-\d\d)\.json$"
 
 
+def _as_downloads(documents: DataFrame) -> DataFrame:
+    """Take a download's id, month and load time from the name and date of its file."""
+    name, written = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
+    month = F.regexp_extract(name, _MONTHLY_WEATHER_FILE, 1)
+    return documents.select(
+        F.xxhash64(name, written).alias("doc_id"),
+        F.nullif(month, F.lit("")).alias("file_month"),
+        utc_clock(written).alias("loaded_at"),
+        F.col("value").alias("body"),
+    )
+
+
 @dataclass(frozen=True)
 class Landing:
     """The downloads in one landing folder."""
@@ -53,12 +65,13 @@ class Landing:
 
     def weather_downloads(self) -> DataFrame:
         """All landed weather downloads. A single document counts as loaded when it was written."""
-        parts = [empty_frame(self.spark, WEATHER_DOWNLOAD)]
-        if files.exists(self.spark, batches := f"{self.folder}/weather/*.parquet"):
-            parts.append(self.spark.read.schema(ddl(WEATHER_DOWNLOAD)).parquet(batches))
-        if files.exists(self.spark, documents := f"{self.folder}/weather/*.json"):
-            parts.append(self._weather_documents(documents))
-        return union_by_name(parts)
+        folder = f"{self.folder}/weather"
+        if not files.exists(self.spark, folder):
+            return empty_frame(self.spark, WEATHER_DOWNLOAD)
+        declared = self.spark.read.schema(ddl(WEATHER_DOWNLOAD))
+        batches = declared.parquet(folder, pathGlobFilter="*.parquet")
+        documents = self.spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
+        return batches.unionByName(_as_downloads(documents))
 
     def deliver_trips(self, trips: DataFrame) -> None:
         """Unpack a table of trips into one folder of files for each ``file_month``."""
@@ -68,16 +81,6 @@ class Landing:
         """Land a table of weather downloads."""
         downloads.write.mode("append").parquet(f"{self.folder}/weather")
 
-    def _weather_documents(self, pattern: str) -> DataFrame:
-        name, written = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-        month = F.regexp_extract(name, _MONTHLY_WEATHER_FILE, 1)
-        return self.spark.read.text(pattern, wholetext=True).select(
-            F.xxhash64(name, written).alias("doc_id"),
-            F.nullif(month, F.lit("")).alias("file_month"),
-            utc_clock(written).alias("loaded_at"),
-            F.col("value").alias("body"),
-        )
-
 
 def read_lookup_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a downloaded lookup, one small text file, as ``line_no`` from 1 and ``line_text``."""

@@ -114,7 +114,7 @@ class LiveLayer:
         self.weather_hours = table("weather_hours", WEATHER_HOUR)
         self.rides = replace(table("rides", RIDE, {"batch_ms": "bigint"}), gather=False)
         self.latest_rides = table("latest_rides", LATEST_RIDE, {"bucket": "int"})
-        self.shifts = table("shifts", SHIFT, {"day": "date"})
+        self.shifts = table("shifts", SHIFT, {"first_day": "date", "last_day": "date"})
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which the named stream keeps its progress and state."""

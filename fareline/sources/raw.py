@@ -101,7 +101,7 @@ class MonthlyTrips:
         table.overwrite_partitions(trips.filter(has_both_times()))
         for month, count in counts.items():
             if count.rows_written:
-                files.touch(self.spark, f"{self._folder(month)}/{COMPLETE_MARKER}")
+                self._table(month).mark_complete()
             else:
                 self._store_nothing(month)
         return counts
@@ -114,7 +114,10 @@ class MonthlyTrips:
         return counts.get(month, MonthCounts(0, 0))
 
     def _store_nothing(self, month: str) -> None:
-        Table(self.spark, self._folder(month), TRIP).overwrite(empty_frame(self.spark, TRIP))
+        self._table(month).overwrite(empty_frame(self.spark, TRIP))
+
+    def _table(self, month: str) -> Table:
+        return Table(self.spark, self._folder(month), TRIP)
 
     def _folder(self, month: str) -> str:
         return f"{self.path}/{folder_of_month(month)}"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.frames import empty_frame, union_by_name
+from fareline.frames import empty_frame, literal_frame, union_by_name
 from fareline.schemas import Columns, ddl
 from fareline.session import default_settings
 from fareline.sources import files
@@ -72,11 +72,11 @@ class Table:
         """Read the declared columns, or also the further ones of an extensible table."""
         if not self.exists():
             raise MissingTableError(f"no complete table at {self.path}")
-        return self._load(self.path, all_columns)
+        return self._load([self.path], all_columns)
 
     def read_or_empty(self) -> DataFrame:
         """Read the table, taking one that does not exist yet as empty."""
-        return self._load(self.path) if self.exists() else empty_frame(self.spark, self.columns)
+        return self._load([self.path]) if self.exists() else empty_frame(self.spark, self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the folders, such as ``day=2024-01-31``, that these rows belong in.
@@ -88,11 +88,19 @@ class Table:
         folders = rows.select(*self.partition_by).distinct().select(values)
         return sorted(template % tuple(folder) for folder in folders.collect())
 
+    def partition_values(self) -> DataFrame:
+        """Give one row for each stored partition, from the folders' names alone."""
+        levels = "/".join(f"{name}=*" for name in self.partition_by)
+        folders = files.matching(self.spark, f"{self.path}/{levels}")
+        rows = [self._values_in(folder) for folder in folders]
+        columns = {name: self.columns[name] for name in self.partition_by}
+        return literal_frame(self.spark, rows, columns)
+
     def read_partitions(self, partitions: Collection[str], all_columns: bool = False) -> DataFrame:
         """Read whatever the named partitions hold, without listing the rest of the table."""
         pattern = f"{self.path}/{{{','.join(partitions)}}}"
         if partitions and files.exists(self.spark, f"{pattern}/part-*"):
-            return self._load(pattern, all_columns)
+            return self._load(files.matching(self.spark, pattern), all_columns)
         return empty_frame(self.spark, self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -102,6 +110,9 @@ class Table:
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that have rows here, once all of those rows are written."""
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+
+    def mark_complete(self) -> None:
+        """Declare a table readable that was written partition by partition."""
         files.touch(self.spark, f"{self.path}/{COMPLETE_MARKER}")
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -109,33 +120,34 @@ class Table:
         self.overwrite_partitions(rows)
         for emptied in sorted(set(partitions) - set(self.partitions_of(rows))):
             self._empty_partition(emptied)
+        self.mark_complete()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave stored files untouched."""
         self._write(rows, "append")
 
     def missing_rows(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """Keep the rows that their partitions lack, by key or else in full; null equals null."""
-        stored = self.read_partitions(self.partitions_of(rows), all_columns=keys is None)
-        if keys is None:
-            rows = union_by_name([rows, stored.limit(0)])
-            stored = union_by_name([stored, rows.limit(0)])
-        same = [
-            F.col(f"new.`{name}`").eqNullSafe(F.col(f"old.`{name}`"))
-            for name in keys or rows.columns
-        ]
-        return rows.alias("new").join(stored.alias("old"), same, "left_anti")
+        """Keep those of some distinct rows that their partitions lack.
+
+        Rows are matched by non-null keys, or else in full. Null then equals null, and a column
+        that only one side has counts as null on the other.
+        """
+        stored = self.read_partitions(self.partitions_of(rows), all_columns=not keys)
+        if keys:
+            return rows.join(stored, list(keys), "left_anti")
+        rows = union_by_name([rows, stored.limit(0)])
+        return rows.exceptAll(union_by_name([rows.limit(0), stored]))
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Add the rows that the table lacks. Safe to run again after an interruption."""
         self.append(self.missing_rows(rows, keys) if files.exists(self.spark, self.path) else rows)
 
-    def _load(self, pattern: str, all_columns: bool = False) -> DataFrame:
-        rows = self._scan(pattern, merge_schemas=all_columns and self.extensible)
+    def _load(self, folders: list[str], all_columns: bool = False) -> DataFrame:
+        rows = self._scan(folders, merge_schemas=all_columns and self.extensible)
         further = [f"`{name}`" for name in rows.columns if name not in self.columns]
         return rows.select(*self.columns, *further)
 
-    def _scan(self, pattern: str, merge_schemas: bool = False) -> DataFrame:
+    def _scan(self, folders: list[str], merge_schemas: bool = False) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**_READ_OPTIONS[self.file_format])
         if self.partition_by:
             reader = reader.option("basePath", self.path)
@@ -146,7 +158,7 @@ class Table:
         # Spark would start one task for each folder that it lists.
         tasks = str(self.spark.sparkContext.defaultParallelism)
         with default_settings(self.spark, {_LISTING_TASKS: tasks}):
-            return reader.load(pattern)
+            return reader.load(folders)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         if self.partition_by and self.gather:
@@ -164,11 +176,14 @@ class Table:
         with default_settings(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
             writer.save(self.path)
 
+    def _values_in(self, folder: str) -> list[str]:
+        return [level.partition("=")[2] for level in folder.split("/")[-len(self.partition_by) :]]
+
     def _empty_partition(self, partition: str) -> None:
-        values = dict(level.split("=") for level in partition.split("/"))
-        spec = ", ".join(f"{name} = '{value}'" for name, value in values.items())
+        values = zip(self.partition_by, self._values_in(partition), strict=True)
+        spec = ", ".join(f"{name} = '{value}'" for name, value in values)
         self.spark.sql(
             f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-            table=self._scan(self.path),
-            nothing=empty_frame(self.spark, self.columns).drop(*values),
+            table=self._scan([self.path]),
+            nothing=empty_frame(self.spark, self.columns).drop(*self.partition_by),
         )

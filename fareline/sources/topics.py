@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from fareline.frames import empty_frame
 from fareline.functions.clock import utc_clock
-from fareline.schemas import MESSAGE, ddl
+from fareline.schemas import MESSAGE
 from fareline.sources import files
+from fareline.sources.arrivals import follow_files
 from fareline.sources.tables import Table
 
 RIDE_TOPIC = "taxi-stream-events"
+BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Topic(Protocol):
@@ -48,7 +50,7 @@ class KafkaTopic:
     """A Kafka topic. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
     Attributes:
-        options: Further connector options, such as security settings or ``maxOffsetsPerTrigger``.
+        options: Further connector options, such as security settings.
     """
 
     spark: SparkSession
@@ -58,11 +60,13 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """Follow the topic, with a task for every core however few partitions it has."""
+        cores = self.spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "minPartitions": str(cores),
+            "maxOffsetsPerTrigger": str(cores * BATCH_MESSAGES_PER_CORE),
             **self.options,
         }
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
@@ -81,7 +85,6 @@ class FolderTopic:
     path: str
     name: str = RIDE_TOPIC
     partitions: int = 3
-    files_per_batch: int | None = None
 
     def create(self) -> "FolderTopic":
         """Make the folder if it is missing, so that a consumer can start before any publisher."""
@@ -91,10 +94,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """Follow the files as they appear."""
-        reader = self.spark.readStream.schema(ddl(MESSAGE))
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+        return follow_files(self.spark, self.path, MESSAGE)
 
     def read(self) -> DataFrame:
         """All messages published so far."""

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from fareline.frames import union_by_name
 from fareline.functions.clock import utc_clock
-from fareline.schemas import TRIP, TRIP_TIMES, TRIP_ZONES, ddl
+from fareline.schemas import TRIP, TRIP_TIMES, TRIP_ZONES
 from fareline.session import run_together
+from fareline.sources.arrivals import follow_files
 
 REQUIRED_COLUMNS = (
     "vendorid",
@@ -64,11 +65,7 @@ def read_trip_file_sets(spark: SparkSession, paths: Mapping[str, str], label: st
     )
 
 
-def stream_trip_files(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_trip_files(spark: SparkSession, path: str) -> DataFrame:
     """Follow the trip files that arrive under a path. They must have the declared types."""
-    reader = spark.readStream.schema(ddl(TRIP))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, pathGlobFilter=_PARQUET_FILES, recursiveFileLookup=True)
+    follow_all = {"pathGlobFilter": _PARQUET_FILES, "recursiveFileLookup": "true"}
+    return follow_files(spark, path, TRIP, **follow_all)

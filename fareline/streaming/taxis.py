@@ -33,26 +33,39 @@ def track_rides(events: DataFrame, live_dir: str, every: str | None = None) -> S
     at the batch replaces.
     """
     live = LiveLayer(events.sparkSession, live_dir)
-    writer = fleet.new_rides(events).writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rides, _: live.rides.overwrite_partitions(rides))
+
+    def store(rides: DataFrame, _batch_id: int) -> None:
+        live.rides.overwrite_partitions(rides)
+        live.rides.mark_complete()
+
+    writer = fleet.new_rides(events).writeStream.outputMode("update").foreachBatch(store)
     with state_on_disk(events.sparkSession):
         return start(writer, live.checkpoint("rides"), every)
 
 
+def _spanning(shifts: DataFrame, days: DataFrame) -> DataFrame:
+    """Keep the stored shifts that span any of the days, by a filter that prunes partitions."""
+    numbers = [number for (number,) in days.select(F.unix_date("day")).collect()]
+    spanned = F.sequence(F.unix_date("first_day"), F.unix_date("last_day"))
+    return shifts.filter(F.arrays_overlap(spanned, F.lit(numbers)))
+
+
 def track_shifts(events: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep each taxi's shifts current. A late event may extend a shift or join two.
 
     Without a watermark, Spark's session windows would emit every shift again after each batch.
-    Here the stored table is the state, and a batch rewrites only the dates whose shifts change.
+    Here the stored table is the state. It is partitioned by a shift's first and last day, so a
+    batch reads only the shifts near its own dates, however long ago they began.
     """
     live = LiveLayer(events.sparkSession, live_dir)
     checkpoint = live.checkpoint("shifts")
     upsert = Upsert(live.shifts, fleet.SHIFT_KEY, checkpoint)
+    partition = {"first_day": F.to_date("shift_start"), "last_day": F.to_date("shift_end")}
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(fleet.taxi_shifts(batch)) as arrived:
-            changes = fleet.shift_changes(live.shifts.read_or_empty(), arrived)
-            upsert.apply(changes.withColumn("day", F.col("shift_start").cast("date")), batch_id)
+            near = _spanning(live.shifts.read_or_empty(), fleet.days_in_reach(arrived))
+            upsert.apply(fleet.shift_changes(near, arrived).withColumns(partition), batch_id)
 
     fares = events.select("taxi_id", "event_time", "fare")
     return start(fares.writeStream.foreachBatch(store), checkpoint, every)

@@ -109,6 +109,19 @@ def test_a_query_over_an_extract_can_be_written_to_parquet(spark, odd_extract, t
     assert spark.read.parquet(str(tmp_path / "out")).count() == 15
 
 
-def test_a_missing_table_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
-    assert main(["report", "trips", "--lake", str(tmp_path)]) == 1
-    assert "no complete table" in caplog.text
+@pytest.mark.parametrize(
+    ("mistake", "complaint"),
+    [
+        ("report trips", "no complete table"),
+        ("silver", "taxi_clean would be empty"),
+        ("merge-silver 2030-01", "does not hold 2030-01"),
+        ("replace-trips 2030-01", "no trip file for 2030-01"),
+        ("gold --first-day 2030-01-01", "cannot start on 2030-01-01"),
+        ("refresh-zones nowhere.csv", "does not exist"),
+    ],
+)
+def test_bad_input_gives_a_message_and_a_failing_status(
+    spark, tmp_path, caplog, mistake, complaint
+):
+    assert main([*mistake.split(), "--lake", str(tmp_path)]) == 1
+    assert complaint in caplog.text

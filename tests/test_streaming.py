@@ -13,14 +13,16 @@ from pyspark.errors import StreamingQueryException
 from fareline.queries.extract import TABLES, Extract
 from fareline.queries.sql import statements
 from fareline.schemas import RIDE_EVENT, ddl
+from fareline.sources.arrivals import follow_files
 from fareline.sources.lake import GoldLayer, SilverLayer
 from fareline.sources.live import LiveLayer
 from fareline.sources.tables import Table
 from fareline.sources.topics import FolderTopic
 from fareline.streaming import panels, taxis
-from fareline.streaming.consumer import consume, consumer_totals, replay_archive
+from fareline.streaming.consumer import consume, consumer_totals
 from fareline.streaming.daily_mart import track_daily_mart
 from fareline.streaming.publisher import publish_events, relay_events
+from fareline.streaming.replay import replay_archive
 from tests.builders import data_files, event, events, message, messages, payload, write_parquet
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 
@@ -119,13 +121,37 @@ def test_a_tracker_is_exact_across_late_rows_restarts_and_a_crash(spark, odd_ext
 def test_a_late_event_joins_two_shifts_across_midnight_and_leaves_other_days(deliver_events, live):
     times = ["2025-03-01 12:00", "2025-03-04 23:40", "2025-03-05 00:40"]
     deliver_events(taxis.track_shifts, *(event(n, time) for n, time in enumerate(times)))
-    untouched = data_files(f"{live.shifts.path}/day=2025-03-01")
+    untouched = data_files(f"{live.shifts.path}/first_day=2025-03-01")
 
     deliver_events(taxis.track_shifts, event(9, "2025-03-05 00:10"))
 
-    shifts = live.shifts.read().select("day", "nb_events")
+    shifts = live.shifts.read().select("first_day", "nb_events")
     assert_same_rows(shifts, [(date(2025, 3, 1), 1), (date(2025, 3, 4), 3)])
-    assert data_files(f"{live.shifts.path}/day=2025-03-01") == untouched
+    assert untouched and data_files(f"{live.shifts.path}/first_day=2025-03-01") == untouched
+
+
+def test_a_batch_does_not_read_the_shifts_of_distant_days(deliver_events, live):
+    deliver_events(taxis.track_shifts, event(1, "2025-03-03 12:00"), event(2, "2025-03-05 12:00"))
+    (distant,) = data_files(f"{live.shifts.path}/first_day=2025-03-03")
+    Path(distant).write_text("made unreadable for the test")
+
+    deliver_events(taxis.track_shifts, event(3, "2020-01-01"), event(4, "2025-03-05 12:10"))
+
+    extended = live.shifts.read().filter("first_day = '2025-03-05'")
+    assert tuples(extended.select("nb_events")) == [(2,)]
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, live, lake, monkeypatch):
+    monkeypatch.setattr("fareline.sources.arrivals.BATCH_BYTES_PER_CORE", 1)
+    for number in range(3):
+        rows = [event(number), event(10 + number, taxi_id=number)]
+        write_parquet(f"{lake.landing}/{number}.parquet", rows, RIDE_EVENT)
+
+    query = taxis.track_rides(follow_files(spark, lake.landing, RIDE_EVENT), live.folder)
+    query.awaitTermination()
+
+    assert query.lastProgress["batchId"] == 2
+    assert_same_rows(live.rides.read().select("taxi_id"), [(0,), (1,), (2,), (7,)])
 
 
 def test_an_upsert_that_crashed_while_replacing_files_loses_no_row(
