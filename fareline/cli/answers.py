@@ -1,17 +1,19 @@
 """Subcommands that answer questions and change nothing."""
 
 from argparse import Namespace
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.cli.options import Command, argument, lake_of, lake_options
-from fareline.plans.serving import REPORTS, LakeReader
+from fareline.cli.options import AddOptions, Command, argument, lake_of, lake_options
+from fareline.plans.lake_reader import LakeReader
+from fareline.plans.serving import REPORTS
 from fareline.queries.catalog import QUERIES
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Answer one of the dashboard's questions from the stored tables."""
+    """Give a dashboard figure, an insight, a model's result or an audit from the stored tables."""
     return REPORTS[args.name](LakeReader(spark, lake_of(args), args.date_from, args.date_to))
 
 
@@ -26,13 +28,17 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.extract)
 
 
+def _one_of(names: Collection[str]) -> AddOptions:
+    return argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
+
+
 _DATES = [
     argument(f"--date-{end}", type=date.fromisoformat, help="bounds the days that are reported")
     for end in ("from", "to")
 ]
 
 COMMANDS = (
-    Command(report, [argument("name", choices=REPORTS), lake_options, *_DATES]),
+    Command(report, [_one_of(REPORTS), lake_options, *_DATES]),
     Command(sql, [argument("statement"), lake_options]),
-    Command(query, [argument("name", choices=QUERIES, metavar="NAME"), argument("extract")]),
+    Command(query, [_one_of(QUERIES), argument("extract")]),
 )

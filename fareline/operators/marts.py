@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from fareline.functions.labels import precipitation_band, temperature_band
 from fareline.functions.numbers import hundredths, nan_to_null, to_two_places
 from fareline.operators.zones import with_zone_names
-from fareline.schemas import PICKUP_ZONE
-from fareline.sources.lake import (
+from fareline.schemas import (
     API_EXPORT,
     KPI_DAILY,
     KPI_ZONE,
     PERFORMANCE,
+    PICKUP_ZONE,
     WEATHER_IMPACT,
     ZONE_DAY_REVENUE,
 )

@@ -1,17 +1,17 @@
-"""The questions that an API or a dashboard asks of a lake, answered from its stored tables.
-
-Every answer is a lazy DataFrame, so its filters reach the scan. Asking a table that was never
-built raises ``MissingTableError``.
-"""
+"""The questions that an API, a dashboard or an analyst asks of a lake, by name."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from fareline.models.amount_risk import count_high_amounts, with_high_amount_risk
+from fareline.models.demand_forecast import fit_demand
+from fareline.models.fare_estimate import fit_fares
 from fareline.models.fare_limits import fare_limits
 from fareline.models.flow_rank import flow_rank
 from fareline.models.hotspots import find_hotspots
+from fareline.models.unusual_rides import fit_ride_norms
 from fareline.models.weather_regression import fit_weather_effects
 from fareline.operators import (
     audits,
@@ -20,85 +20,56 @@ from fareline.operators import (
     fleet,
     reports,
     vendors,
+    views,
     weather,
     weather_demand,
     zone_insights,
 )
-from fareline.operators.messages import decode_messages, ride_events, with_event_time
-from fareline.operators.views import register_views
-from fareline.operators.zones import normalize_zones
-from fareline.periods import REPORTING_PERIOD, Period
-from fareline.sources.lake import GoldLayer, Lake, SilverLayer
-from fareline.sources.live import LiveLayer
-from fareline.sources.raw import RawLayer
-
-
-class LakeReader:
-    """The stored tables of one lake, in the shape that the reports take.
-
-    The two dates bound the clean trips and the marts by day. Either may be left open.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        lake: Lake,
-        date_from: date | None = None,
-        date_to: date | None = None,
-    ) -> None:
-        self.raw = RawLayer(spark, lake.raw)
-        self.silver = SilverLayer(spark, lake.silver)
-        self.gold = GoldLayer(spark, lake.gold)
-        self.live = LiveLayer(spark, lake.live)
-        self.bounds = (date_from, date_to)
-
-    def period(self) -> Period:
-        """The reader's dates for reports that need both, by default the reporting period's."""
-        date_from, date_to = self.bounds
-        return Period(date_from or REPORTING_PERIOD.first, date_to or REPORTING_PERIOD.last)
-
-    def trips(self) -> DataFrame:
-        """The clean trips."""
-        return reports.filter_days(self.silver.trips.read(), *self.bounds, column="pickup_date")
-
-    def daily(self) -> DataFrame:
-        """The daily mart."""
-        return reports.filter_days(self.gold.kpi_daily.read(), *self.bounds)
-
-    def zone_days(self) -> DataFrame:
-        """The performance mart."""
-        return reports.filter_days(self.gold.performance.read(), *self.bounds)
-
-    def features(self) -> DataFrame:
-        """Each date's unrounded mean temperature and total precipitation."""
-        return weather.weather_features(self.silver.weather.read())
-
-    def pairs(self) -> DataFrame:
-        """Each day's trips beside its weather."""
-        return reports.demand_weather_pairs(self.daily(), self.features())
-
-    def live_events(self) -> DataFrame:
-        """All events that the consumer has served so far, with coarse places."""
-        return with_event_time(self.live.events.read())
-
-    def archived_events(self) -> DataFrame:
-        """All valid events of the archive, at full precision."""
-        return ride_events(decode_messages(self.live.archive.read()))
-
-    def register_views(self) -> None:
-        """Expose ``taxi``, ``weather``, ``zones``, ``kpi_daily`` and ``weather_daily`` to SQL."""
-        hours = self.silver.weather.read()
-        register_views(
-            taxi=self.silver.trips.read(all_columns=True),
-            weather=hours,
-            zones=normalize_zones(self.raw.zones.read()),
-            kpi_daily=self.daily(),
-            weather_daily=weather.weather_daily(hours),
-        )
-
+from fareline.periods import Period
+from fareline.plans.lake_reader import LakeReader
+from fareline.sources.scratch import materialize
 
 Report = Callable[[LakeReader], DataFrame]
 
+FORECAST_DAYS = 31
+
+
+def _borough_months(lake: LakeReader) -> DataFrame:
+    lake.register_views()
+    return views.borough_month_totals(lake.spark, lake.period())
+
+
+def _enriched_trips(lake: LakeReader) -> DataFrame:
+    located = weather_demand.with_boroughs(lake.trips(), lake.zones())
+    return weather_demand.with_latest_weather(located, weather.newest_per_date(lake.loaded_hours()))
+
+
+def _demand_forecast(lake: LakeReader) -> DataFrame:
+    """Learn from the reader's period and forecast the days that follow it."""
+    training, features = lake.period(), lake.features()
+    ahead = Period(training.last + timedelta(1), training.last + timedelta(FORECAST_DAYS))
+    return fit_demand(lake.zone_days(), features, training).forecast(ahead, features)
+
+
+def _fare_estimates(lake: LakeReader) -> DataFrame:
+    trips = lake.trips()
+    return fit_fares(trips, as_of=lake.period().last).predict(trips)
+
+
+def _amount_risk(lake: LakeReader) -> DataFrame:
+    history = materialize(count_high_amounts(lake.trips()))
+    return with_high_amount_risk(history, history)
+
+
+def _ride_scores(lake: LakeReader) -> DataFrame:
+    rides = materialize(lake.archived_events())
+    return fit_ride_norms(rides).score(rides)
+
+
+def _hotspots(lake: LakeReader) -> DataFrame:
+    return find_hotspots(materialize(lake.archived_events().select("pickup_lat", "pickup_lon")))
+
+
 DASHBOARD: dict[str, Report] = {
     "trips": lambda lake: reports.trip_summary(lake.daily()),
     "weather": lambda lake: weather.weather_summary(lake.silver.weather.read()),
@@ -121,23 +92,30 @@ DASHBOARD: dict[str, Report] = {
 INSIGHTS: dict[str, Report] = {
     "top-zones-per-day": lambda lake: zone_insights.top_zones_per_day(lake.zone_days()),
     "rolling-revenue": lambda lake: zone_insights.rolling_revenue(lake.zone_days()),
-    "year-over-year": lambda lake: zone_insights.year_over_year(
-        lake.zone_days(), normalize_zones(lake.raw.zones.read())
-    ),
+    "year-over-year": lambda lake: zone_insights.year_over_year(lake.zone_days(), lake.zones()),
+    "borough-months": _borough_months,
     "hour-profile": lambda lake: zone_insights.hour_profile(lake.trips()),
     "flows": lambda lake: zone_insights.zone_flows(lake.trips()),
-    "flow-rank": lambda lake: flow_rank(zone_insights.route_counts(lake.trips())),
     "frequent-routes": lambda lake: zone_insights.frequent_routes(lake.trips()),
     "fare-quantiles": lambda lake: zone_insights.fare_quantiles(lake.trips()),
-    "fare-limits": lambda lake: fare_limits(lake.trips()),
     "vendors": lambda lake: vendors.vendor_months(lake.trips()),
     "rain": lambda lake: weather_demand.rain_sensitivity(lake.zone_days(), lake.features()),
     "wet-hours": lambda lake: weather_demand.wet_and_dry_hours(
         lake.trips(), lake.silver.weather.read(), lake.period()
     ),
-    "weather-effects": lambda lake: fit_weather_effects(lake.zone_days(), lake.features()),
+    "enriched-trips": _enriched_trips,
     "active-taxis": lambda lake: fleet.active_taxis(lake.live_events()),
-    "hotspots": lambda lake: find_hotspots(lake.archived_events()),
+}
+
+MODELS: dict[str, Report] = {
+    "flow-rank": lambda lake: flow_rank(zone_insights.route_counts(lake.trips())),
+    "fare-limits": lambda lake: fare_limits(lake.trips()),
+    "weather-effects": lambda lake: fit_weather_effects(lake.zone_days(), lake.features()),
+    "demand-forecast": _demand_forecast,
+    "fare-estimates": _fare_estimates,
+    "amount-risk": _amount_risk,
+    "ride-scores": _ride_scores,
+    "hotspots": _hotspots,
 }
 
 AUDITS: dict[str, Report] = {
@@ -145,15 +123,13 @@ AUDITS: dict[str, Report] = {
     "profile": lambda lake: audits.measure_profile(lake.raw.trips.read()),
     "late-trips": lambda lake: audits.late_trips(lake.raw.trips.read(), lake.period()),
     "quality-gate": lambda lake: audits.quality_gate(
-        lake.raw.trips.read(), weather.clean_weather(lake.raw.weather.read_or_empty())
-    ),
-    "weather-coverage": lambda lake: audits.weather_coverage(
-        weather.flatten_hours(lake.raw.weather.read_or_empty()), lake.period()
+        lake.raw.trips.read(), weather.newest_per_date(lake.loaded_hours())
     ),
+    "weather-coverage": lambda lake: audits.weather_coverage(lake.loaded_hours(), lake.period()),
     "event-delays": lambda lake: event_audits.delay_report(
         lake.live_events().withColumnRenamed("ingested_at", "received_at")
     ),
     "location-privacy": lambda lake: event_audits.location_privacy(lake.live_events()),
 }
 
-REPORTS = DASHBOARD | INSIGHTS | AUDITS
+REPORTS = DASHBOARD | INSIGHTS | MODELS | AUDITS

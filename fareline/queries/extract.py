@@ -19,8 +19,9 @@ from fareline.sources.scratch import scratch_folder
 from fareline.sources.topics import FolderTopic
 from fareline.sources.trip_files import conform_trips
 
+# Trips may have further columns, and so may ``trip_reissues``, a later delivery of whole months.
 TABLES: dict[str, schemas.Columns] = {
-    "trips": schemas.TRIP,
+    "trips": schemas.RAW_TRIP,
     "zones": {
         "locationid": "bigint",
         "borough": "string",

@@ -1,6 +1,7 @@
 """The loading jobs, run over an extract."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareline.plans import ingest_trips, ingest_weather, ingest_zones
 from fareline.queries.extract import Extract, scratch_lake
@@ -11,9 +12,10 @@ from fareline.sources.trip_files import read_trip_file_sets
 
 def trips_backfill(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Load the monthly files of both first quarters, and report the rows of each."""
-    lake = scratch_lake(spark)
-    Landing(spark, lake.landing).deliver_trips(Extract(spark, extract_dir).raw_trips())
-    return ingest_trips.backfill_trips(spark, lake.landing, lake.raw)
+    lake, months = scratch_lake(spark), ingest_trips.BACKFILL_MONTHS
+    listed = Extract(spark, extract_dir).raw_trips().filter(F.col("file_month").isin(*months))
+    Landing(spark, lake.landing).deliver_trips(listed)
+    return ingest_trips.backfill_trips(spark, lake.landing, lake.raw, months)
 
 
 def trips_monthly_ingest(spark: SparkSession, extract_dir: str) -> DataFrame:

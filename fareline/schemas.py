@@ -1,4 +1,4 @@
-"""Declared columns of the feeds that enter the lake.
+"""Declared columns of the feeds that enter the lake, and of its silver and gold tables.
 
 A schema is an ordered mapping from column name to Spark SQL type. Trip and weather times are the
 city's wall-clock time and all other times are UTC. Both are kept as ``timestamp_ntz``, so that no
@@ -34,6 +34,8 @@ TRIP: Columns = {
     "total_amount": "double",
 }
 
+RAW_TRIP: Columns = {"file_month": "string", **TRIP}
+
 ZONE_LOOKUP: Columns = {
     "LocationID": "bigint",
     "Borough": "string",
@@ -107,6 +109,68 @@ RIDE_EVENT: Columns = {
     **OPTIONAL_EVENT_FIELDS,
 }
 
+CLEAN_TRIP: Columns = {
+    **{name: kind for name, kind in TRIP.items() if name != "vendorid"},
+    "pickup_date": "date",
+    "vendor_pseudo": "string",
+}
+
+CLEAN_WEATHER: Columns = {"datetime": "string", **WEATHER_MEASURES, "date": "date"}
+
+_NAMED_ZONE: Columns = {"zone_id": "bigint", "zone_name": "string", "borough": "string"}
+
+KPI_DAILY: Columns = {
+    "day": "date",
+    "nb_trips": "bigint",
+    "avg_distance_km": "double",
+    "avg_fare_usd": "double",
+    "total_revenue_usd": "double",
+    "avg_passengers": "double",
+}
+
+KPI_ZONE: Columns = {
+    **_NAMED_ZONE,
+    "service_zone": "string",
+    "nb_trips": "bigint",
+    "avg_fare_usd": "double",
+    "avg_distance_km": "double",
+    "total_revenue_usd": "double",
+}
+
+PERFORMANCE: Columns = {
+    "day": "date",
+    **_NAMED_ZONE,
+    "nb_trips": "bigint",
+    "total_revenue_usd": "double",
+    "avg_fare_usd": "double",
+    "avg_distance_km": "double",
+    "avg_passengers": "double",
+    "avg_tip_usd": "double",
+}
+
+WEATHER_IMPACT: Columns = {
+    "day": "date",
+    "nb_trips": "bigint",
+    "avg_fare_usd": "double",
+    "total_revenue_usd": "double",
+    "avg_temp_c": "double",
+    "min_temp_c": "double",
+    "max_temp_c": "double",
+    "total_precip_mm": "double",
+    "avg_wind_kmh": "double",
+    "weather_condition": "string",
+    "temp_category": "string",
+}
+
+API_EXPORT: Columns = {"day": "date", **_NAMED_ZONE, "nb_trips": "bigint", "avg_fare_usd": "double"}
+
+ZONE_DAY_REVENUE: Columns = {
+    "day": "date",
+    "zone_id": "bigint",
+    "nb_trips": "bigint",
+    "total_revenue_usd": "double",
+}
+
 
 def ddl(columns: Columns) -> str:
     """Write a schema in the form that Spark's readers and parsers accept."""

@@ -4,71 +4,9 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
-from fareline.schemas import TRIP, WEATHER_MEASURES, Columns
+from fareline import schemas
 from fareline.sources.tables import Table
 
-CLEAN_TRIP: Columns = {
-    **{name: kind for name, kind in TRIP.items() if name != "vendorid"},
-    "pickup_date": "date",
-    "vendor_pseudo": "string",
-}
-
-CLEAN_WEATHER: Columns = {"datetime": "string", **WEATHER_MEASURES, "date": "date"}
-
-_NAMED_ZONE: Columns = {"zone_id": "bigint", "zone_name": "string", "borough": "string"}
-
-KPI_DAILY: Columns = {
-    "day": "date",
-    "nb_trips": "bigint",
-    "avg_distance_km": "double",
-    "avg_fare_usd": "double",
-    "total_revenue_usd": "double",
-    "avg_passengers": "double",
-}
-
-KPI_ZONE: Columns = {
-    **_NAMED_ZONE,
-    "service_zone": "string",
-    "nb_trips": "bigint",
-    "avg_fare_usd": "double",
-    "avg_distance_km": "double",
-    "total_revenue_usd": "double",
-}
-
-PERFORMANCE: Columns = {
-    "day": "date",
-    **_NAMED_ZONE,
-    "nb_trips": "bigint",
-    "total_revenue_usd": "double",
-    "avg_fare_usd": "double",
-    "avg_distance_km": "double",
-    "avg_passengers": "double",
-    "avg_tip_usd": "double",
-}
-
-WEATHER_IMPACT: Columns = {
-    "day": "date",
-    "nb_trips": "bigint",
-    "avg_fare_usd": "double",
-    "total_revenue_usd": "double",
-    "avg_temp_c": "double",
-    "min_temp_c": "double",
-    "max_temp_c": "double",
-    "total_precip_mm": "double",
-    "avg_wind_kmh": "double",
-    "weather_condition": "string",
-    "temp_category": "string",
-}
-
-API_EXPORT: Columns = {"day": "date", **_NAMED_ZONE, "nb_trips": "bigint", "avg_fare_usd": "double"}
-
-ZONE_DAY_REVENUE: Columns = {
-    "day": "date",
-    "zone_id": "bigint",
-    "nb_trips": "bigint",
-    "total_revenue_usd": "double",
-}
-
 
 @dataclass(frozen=True)
 class Lake:
@@ -92,20 +30,20 @@ class SilverLayer:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.trips = Table(
-            spark, f"{folder}/taxi_clean", CLEAN_TRIP, ("pickup_date",), extensible=True
+            spark, f"{folder}/taxi_clean", schemas.CLEAN_TRIP, ("pickup_date",), extensible=True
         )
-        self.weather = Table(spark, f"{folder}/weather_clean", CLEAN_WEATHER)
+        self.weather = Table(spark, f"{folder}/weather_clean", schemas.CLEAN_WEATHER)
 
 
 class GoldLayer:
     """The marts under one gold folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.kpi_daily = Table(spark, f"{folder}/kpi_daily", KPI_DAILY)
-        self.kpi_zone = Table(spark, f"{folder}/kpi_zone", KPI_ZONE)
-        self.performance = Table(spark, f"{folder}/dm_performance", PERFORMANCE, ("day",))
-        self.weather_impact = Table(spark, f"{folder}/dm_weather_impact", WEATHER_IMPACT)
-        self.api_exports = Table(spark, f"{folder}/api_exports", API_EXPORT, ("day",))
+        self.kpi_daily = Table(spark, f"{folder}/kpi_daily", schemas.KPI_DAILY)
+        self.kpi_zone = Table(spark, f"{folder}/kpi_zone", schemas.KPI_ZONE)
+        self.performance = Table(spark, f"{folder}/dm_performance", schemas.PERFORMANCE, ("day",))
+        self.weather_impact = Table(spark, f"{folder}/dm_weather_impact", schemas.WEATHER_IMPACT)
+        self.api_exports = Table(spark, f"{folder}/api_exports", schemas.API_EXPORT, ("day",))
         self.zone_day_revenue = Table(
-            spark, f"{folder}/zone_day_revenue", ZONE_DAY_REVENUE, ("day",)
+            spark, f"{folder}/zone_day_revenue", schemas.ZONE_DAY_REVENUE, ("day",)
         )

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.frames import empty_frame, union_by_name
-from fareline.schemas import DROPOFF_TIME, PICKUP_TIME, TRIP, WEATHER_DOWNLOAD, ZONE_LOOKUP, Columns
+from fareline.schemas import RAW_TRIP, TRIP, TRIP_TIMES, WEATHER_DOWNLOAD, ZONE_LOOKUP, Columns
 from fareline.session import run_together
 from fareline.sources import files
 from fareline.sources.tables import COMPLETE_MARKER, Table
 
-RAW_TRIP: Columns = {"file_month": "string", **TRIP}
 REJECTED_LINE: Columns = {"line_no": "bigint", "line_text": "string", "reason": "string"}
 
 # How Spark names partition folders: the name for empty text and the characters that it escapes.
@@ -37,7 +36,8 @@ def folder_of_month(month: str) -> str:
 
 def has_both_times() -> Column:
     """Whether a trip has a pickup and a drop-off time. No other trip enters the raw layer."""
-    return F.isnotnull(PICKUP_TIME) & F.isnotnull(DROPOFF_TIME)
+    has_pickup, has_dropoff = map(F.isnotnull, TRIP_TIMES)
+    return has_pickup & has_dropoff
 
 
 def file_months(rows: DataFrame) -> list[str]:

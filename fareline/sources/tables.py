@@ -161,8 +161,11 @@ class Table:
             return reader.load(folders)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        settings = {}
         if self.partition_by and self.gather:
             rows = rows.hint("rebalance", *self.partition_by)
+            # Every file has a fixed cost, so many small partitions are still worth several tasks.
+            settings[_SMALLEST_TASK] = "1k"
         writer = (
             rows.write.format(self.file_format)
             .mode(mode)
@@ -172,8 +175,7 @@ class Table:
             # Under a shared attempt number, a commit also publishes what a crashed write left.
             .option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         )
-        # Every file has a fixed cost, so many small partitions are still worth several tasks.
-        with default_settings(rows.sparkSession, {_SMALLEST_TASK: "1k"}):
+        with default_settings(rows.sparkSession, settings):
             writer.save(self.path)
 
     def _values_in(self, folder: str) -> list[str]:

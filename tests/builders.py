@@ -10,7 +10,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fareline import schemas
-from fareline.sources.raw import RAW_TRIP
 
 NAN = float("nan")
 INF = float("inf")
@@ -92,7 +91,7 @@ def trip(pickup: str | None = "2024-01-10 08:00", **changes: object) -> dict:
 
 
 def trips(*rows: Mapping) -> DataFrame:
-    return frame(rows, RAW_TRIP)
+    return frame(rows, schemas.RAW_TRIP)
 
 
 def weather_body(times: Sequence, **arrays: object) -> str:

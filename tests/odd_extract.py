@@ -9,7 +9,6 @@ from random import Random
 
 from fareline import schemas
 from fareline.queries.extract import TABLES
-from fareline.sources.raw import RAW_TRIP
 from tests.builders import (
     ABSENT,
     INF,
@@ -39,7 +38,7 @@ DAYS = (
     "2025-04-01",
 )
 REISSUED_TRIP = {
-    **{name: kind for name, kind in RAW_TRIP.items() if name != "passenger_count"},
+    **{name: kind for name, kind in schemas.RAW_TRIP.items() if name != "passenger_count"},
     "passenger_count": "bigint",
     "congestion_fee": "double",
 }
@@ -226,7 +225,7 @@ def _tables() -> dict[str, list]:
 
 def write_odd_extract(folder: Path, empty: bool = False) -> str:
     """Write each table as a folder of two files, with the odd rows or with none."""
-    columns = {**TABLES, "trips": RAW_TRIP, "trip_reissues": REISSUED_TRIP}
+    columns = {**TABLES, "trip_reissues": REISSUED_TRIP}
     for name, rows in _tables().items():
         for part in range(2):
             path = folder / f"{name}.parquet" / f"part-{part}.parquet"

@@ -7,9 +7,9 @@ import pytest
 from fareline.plans.ingest_trips import backfill_trips, ingest_trip_month, replace_trip_months
 from fareline.plans.ingest_weather import backfill_weather, ingest_weather_month
 from fareline.plans.ingest_zones import refresh_zones
-from fareline.schemas import TRIP
+from fareline.schemas import RAW_TRIP, TRIP
 from fareline.sources.landing import Landing, read_lookup_lines
-from fareline.sources.raw import RAW_TRIP, RawLayer
+from fareline.sources.raw import RawLayer
 from tests.builders import (
     data_files,
     download,

@@ -7,8 +7,7 @@ import pytest
 from fareline.operators import marts, reports, star, weather
 from fareline.operators.cleaning import clean_trips
 from fareline.periods import REPORTING_PERIOD, Period, Season
-from fareline.schemas import SUMMARY_REQUEST
-from fareline.sources.lake import CLEAN_WEATHER, KPI_DAILY
+from fareline.schemas import CLEAN_WEATHER, KPI_DAILY, SUMMARY_REQUEST
 from tests.builders import NAN, frame, trip, trips
 from tests.compare import assert_same_rows, tuples
 
