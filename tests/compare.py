@@ -1,9 +1,7 @@
 """Comparing a Spark result with DuckDB's, or with another Spark result."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -25,10 +23,8 @@ def tuples(df: DataFrame) -> list[tuple]:
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan of a frame, with the details of each step."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints, without going through the shared standard output."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def _sort_key(row: Sequence) -> tuple:

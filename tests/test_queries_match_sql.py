@@ -1,6 +1,7 @@
 """Every query that can be stated exactly gives what its SQL gives in DuckDB."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,22 +11,46 @@ from fareline.queries.sql import statements
 from tests.compare import assert_matches_sql, plan_of
 
 STATEMENTS = statements()
-REFUSE_EMPTY_INPUT = {"bronze_to_silver", "silver_trips", "silver_weather"}
+REFUSE_EMPTY_INPUT = ("bronze_to_silver", "silver_trips", "silver_weather")
+CASES = [
+    (extract, name)
+    for extract in ("odd_extract", "empty_extract", "generated_extract")
+    for name in STATEMENTS
+    if extract != "empty_extract" or name not in REFUSE_EMPTY_INPUT
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_without_cross_joins_or_python(spark, extract_dir, name):
-    result = QUERIES[name](spark, extract_dir)
+def compare(spark, extract_dir, name):
+    result = QUERIES[name](spark.newSession(), extract_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
     assert_matches_sql(result, STATEMENTS[name], extract_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_handles_tables_without_rows(spark, empty_extract, name):
-    if name in REFUSE_EMPTY_INPUT:
-        with pytest.raises(EmptyTableError):
-            QUERIES[name](spark, empty_extract)
-    elif name in STATEMENTS:
-        assert_matches_sql(QUERIES[name](spark, empty_extract), STATEMENTS[name], empty_extract)
-    else:
-        assert QUERIES[name](spark, empty_extract).collect() == []
+@pytest.fixture(scope="module")
+def comparisons(request, spark, empty_extract):
+    """Run the selected cases side by side, since one small query leaves most cores idle."""
+    # The first stream of a session sets up Spark's way back into Python, which is not thread-safe.
+    QUERIES["stream_live_kpis"](spark, empty_extract)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (extract, name): pool.submit(compare, spark, request.getfixturevalue(extract), name)
+        for extract, name in (item.callspec.params["case"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_sql_without_cross_joins_or_python(comparisons, case):
+    comparisons[case].result()
+
+
+@pytest.mark.parametrize("name", REFUSE_EMPTY_INPUT)
+def test_cleaning_refuses_tables_without_rows(spark, empty_extract, name):
+    with pytest.raises(EmptyTableError):
+        QUERIES[name](spark, empty_extract)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_an_estimate_over_tables_without_rows_is_empty(spark, empty_extract, name):
+    assert QUERIES[name](spark, empty_extract).collect() == []
