@@ -58,13 +58,12 @@ def _shift_pieces(events: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _with_joined_start(pieces: DataFrame, gap: timedelta) -> DataFrame:
-    """Add ``joined_start``: where the shift begins that each piece, overlapping or not, is in."""
+    """Add ``joined_start``, the start of the shift that a piece is part of. Pieces may overlap."""
     in_order = Window.partitionBy("taxi_id").orderBy("shift_start")
     reached = F.max("shift_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = reached.isNull() | (F.col("shift_start") - reached > F.lit(gap))
-    return pieces.withColumn("opening", F.when(opens, F.col("shift_start"))).withColumn(
-        "joined_start", F.max("opening").over(in_order)
-    )
+    marked = pieces.withColumn("opening", F.when(opens, F.col("shift_start")))
+    return marked.withColumn("joined_start", F.max("opening").over(in_order))
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:

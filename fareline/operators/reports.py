@@ -79,6 +79,7 @@ def trip_summaries(daily: DataFrame, requests: DataFrame) -> DataFrame:
     a table with one row per date, however long its range, and the requests are not shuffled.
     """
     first, last = daily.agg(F.min("day"), F.max("day")).first()
+    # For an empty mart any calendar will do, since all of its sums are zero.
     covered = Period(first, last) if first else Period(date.max, date.max)
     running = broadcast_if_small(_running_totals(daily, covered), covered.days)
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH outcomes AS (
     SELECT file_month,
            CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL
                      OR pulocationid IS NULL OR dolocationid IS NULL THEN 'missing'
@@ -23,4 +23,4 @@ SELECT file_month,
        count(*) FILTER (outcome = 'passengers') AS bad_passengers,
        count(*) FILTER (outcome = 'copy') AS duplicates,
        count(*) FILTER (outcome = 'kept') AS kept
-FROM judged GROUP BY file_month
+FROM outcomes GROUP BY file_month

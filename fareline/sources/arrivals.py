@@ -12,6 +12,9 @@ def follow_files(spark: SparkSession, path: str, columns: Columns, **options: st
 
     A backlog is cut into batches that suit the cluster, so a failure repeats only one of them.
     """
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.options(**options).parquet(path)
+    limits = {
+        "maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # By default Spark overlooks a new file that is dated a week before the newest one.
+        "maxFileAge": "36500d",
+    }
+    return spark.readStream.schema(ddl(columns)).options(**limits, **options).parquet(path)

@@ -68,6 +68,11 @@ class MonthlyTrips:
         markers = files.matching(self.spark, f"{self.path}/file_month=*/{COMPLETE_MARKER}")
         return {month_of_folder(marker.rpartition("/")[0]) for marker in markers}
 
+    def unfinished_months(self) -> set[str]:
+        """The months whose load was interrupted. They are not read until they are loaded again."""
+        folders = files.matching(self.spark, f"{self.path}/file_month=*")
+        return set(map(month_of_folder, folders)) - self.months()
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """Read all stored months, or the stored ones among those named.
 

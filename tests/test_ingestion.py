@@ -85,7 +85,7 @@ def test_a_month_is_loaded_once_and_by_default_lies_two_months_back(spark, lake)
 
 def test_a_half_written_month_is_neither_read_nor_taken_as_stored(spark, lake, raw):
     write_parquet(f"{raw.trips.path}/file_month=2024-01/part-0.parquet", [trip()], TRIP)
-    assert raw.trips.read().count() == 0
+    assert (raw.trips.read().count(), raw.trips.unfinished_months()) == (0, {"2024-01"})
 
     land_trips(lake, "2024-01", [trip(), trip(vendorid=2)])
     assert ingest_trip_month(spark, lake.landing, lake.raw, "2024-01").status == "ingested"

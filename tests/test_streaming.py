@@ -1,5 +1,6 @@
 """Streams give the result of one pass, however they are cut into batches, stopped or crashed."""
 
+import os
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -154,6 +155,16 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, live, lake, monkeypat
     assert_same_rows(live.rides.read().select("taxi_id"), [(0,), (1,), (2,), (7,)])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_not_overlooked(spark, live, lake):
+    for number, written in enumerate([2_000_000_000, 1_000_000_000]):
+        path = f"{lake.landing}/{number}.parquet"
+        write_parquet(path, [event(number, total_amount="99")], RIDE_EVENT)
+        os.utime(path, (written, written))
+        feed = follow_files(spark, lake.landing, RIDE_EVENT)
+        panels.track_alerts(feed, live.folder).awaitTermination()
+    assert_same_rows(live.alerts.read().select("event_id"), [(0,), (1,)])
+
+
 def test_an_upsert_that_crashed_while_replacing_files_loses_no_row(
     deliver_events, live, monkeypatch
 ):
