@@ -24,8 +24,8 @@ _MIN_BAND_EVENTS = 30
 _BAND_GROWTH = 4 / 3
 
 # The least spread believed of each measure, so that equal values do not make any other one odd.
-_MIN_SPREAD = {"amount": 1.0, "speed": 2.0, "route_km": 0.5, **dict.fromkeys(COORDINATES, 0.005)}
-_BY_LENGTH = ("amount", "speed")
+_MIN_SPREAD = {"amount": 1, "log_speed": 0.1, "route_km": 0.5, **dict.fromkeys(COORDINATES, 0.005)}
+_BY_LENGTH = ("amount", "log_speed")
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,10 @@ class Usual:
 
 
 def _with_measures(events: DataFrame) -> DataFrame:
-    """Add the numeric ``amount``, the great-circle ``route_km`` and the ``band`` of that length."""
+    """Add the numeric ``amount``, the great-circle ``route_km`` and the ``band`` of that length.
+
+    Speeds vary by factors, so they are compared on a scale that is logarithmic but allows zero.
+    """
     from_lat, from_lon, to_lat, to_lon = map(F.radians, COORDINATES)
     haversine = (
         F.sin((to_lat - from_lat) / 2) ** 2
@@ -50,6 +53,7 @@ def _with_measures(events: DataFrame) -> DataFrame:
     return (
         with_numbers(events)
         .withColumnRenamed("total_amount", "amount")
+        .withColumn("log_speed", F.asinh("speed"))
         .withColumns({name: finite(name) for name in COORDINATES})
         .withColumn("arc", F.asin(F.sqrt(haversine)))
         .withColumn("route_km", finite("arc") * 2 * _EARTH_RADIUS_KM)
@@ -71,7 +75,8 @@ class RideNorms:
         from a table can also score a stream.
         """
         aspects = {
-            **{measure: self._score(measure) for measure in _BY_LENGTH},
+            "amount": self._score("amount"),
+            "speed": self._score("log_speed"),
             "route": F.greatest(*map(self._score, ("route_km", *COORDINATES))),
         }
         scored = _with_measures(events).select(

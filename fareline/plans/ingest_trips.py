@@ -54,7 +54,7 @@ def backfill_trips(
             log.warning("no trip file for %s in %s", month, landing_dir)
             return month, FAILED, 0, 0
         try:
-            counts = raw.store_month(month, read_trip_files(spark, published[month]))
+            counts = raw.store_month(month, read_trip_files(spark, *published[month]))
         except (ValueError, PySparkException, Py4JJavaError):
             log.exception("could not load the trips of %s", month)
             return month, FAILED, 0, 0
@@ -79,7 +79,8 @@ def ingest_requested_trips(
     requests = load_requests.with_month(requests, lag)
 
     def load(month: str) -> tuple[str, int]:
-        return month, raw.store_month(month, read_trip_files(spark, published[month])).rows_written
+        counts = raw.store_month(month, read_trip_files(spark, *published[month]))
+        return month, counts.rows_written
 
     due = load_requests.requested_among(requests, published.keys() - stored)
     written = run_together(spark, (partial(load, month) for month in due))

@@ -36,7 +36,7 @@ def trips_month_replace(spark: SparkSession, extract_dir: str) -> DataFrame:
 def trip_files_union(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Read the first and the republished trip files, whose columns differ, as one table."""
     extract = Extract(spark, extract_dir)
-    paths = {table: extract.path(table) for table in ("trips", "trip_reissues")}
+    paths = {table: [extract.path(table)] for table in ("trips", "trip_reissues")}
     return read_trip_file_sets(spark, paths, label="source")
 
 

@@ -2,7 +2,7 @@
 
 Layout::
 
-    trips/<anything>2024-01.parquet     a month as one file, or
+    trips/<anything>2024-01.parquet     a month as one or more files, or
     trips/file_month=2024-01/           a month as a folder of Parquet files
     weather/<anything>2024-01.json      a month's weather document
     weather/<any other name>.json       the document of a range of dates
@@ -10,6 +10,7 @@ Layout::
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -46,14 +47,15 @@ class Landing:
     spark: SparkSession
     folder: str
 
-    def trip_months(self) -> dict[str, str]:
-        """The path of each published month of trips."""
-        found = {}
+    def trip_months(self) -> dict[str, list[str]]:
+        """The files and folders of each published month of trips."""
+        found = defaultdict(list)
         for path in files.matching(self.spark, f"{self.folder}/trips/*.parquet"):
             if named := _MONTHLY_TRIP_FILE.search(path):
-                found[named[1]] = path
-        folders = files.matching(self.spark, f"{self.folder}/trips/file_month=*")
-        return found | {month_of_folder(path): path for path in folders}
+                found[named[1]].append(path)
+        for path in files.matching(self.spark, f"{self.folder}/trips/file_month=*"):
+            found[month_of_folder(path)].append(path)
+        return dict(found)
 
     def trips(self, months: Collection[str]) -> DataFrame:
         """The trips of the named months, each with its ``file_month``. All must be published."""

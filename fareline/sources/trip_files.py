@@ -1,7 +1,6 @@
 """Reading trip files whose columns drift in case, order, type and number from month to month."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from fareline.frames import union_by_name
 from fareline.functions.clock import utc_clock
 from fareline.schemas import TRIP, TRIP_TIMES, TRIP_ZONES
-from fareline.session import run_together
 from fareline.sources.arrivals import follow_files
 
 REQUIRED_COLUMNS = (
@@ -47,21 +45,24 @@ def conform_trips(trips: DataFrame) -> DataFrame:
     return trips.select(*first, *(declared(name, kind) for name, kind in TRIP.items()), *further)
 
 
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file, or a folder of files with one schema, ignoring all other files."""
-    return conform_trips(spark.read.parquet(path, pathGlobFilter=_PARQUET_FILES))
-
-
-def read_trip_file_sets(spark: SparkSession, paths: Mapping[str, str], label: str) -> DataFrame:
-    """Read several sets of files as one table, with each set's name in the column ``label``.
+def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read Parquet files, or folders of files with one schema each, ignoring all other files.
 
     One scan cannot read a column that is an integer in one file and a double in the next, so each
-    set is read with its own schema and conformed before the sets are stacked.
+    path is read with its own schema and conformed before they are stacked.
     """
-    sets = run_together(spark, (partial(read_trip_files, spark, path) for path in paths.values()))
     return union_by_name(
-        trips.drop(label).select(F.lit(name).alias(label), "*")
-        for name, trips in zip(paths, sets, strict=True)
+        conform_trips(spark.read.parquet(path, pathGlobFilter=_PARQUET_FILES)) for path in paths
+    )
+
+
+def read_trip_file_sets(
+    spark: SparkSession, sets: Mapping[str, Sequence[str]], label: str
+) -> DataFrame:
+    """Read several named sets of files as one table, with each set's name in column ``label``."""
+    return union_by_name(
+        read_trip_files(spark, *paths).drop(label).select(F.lit(name).alias(label), "*")
+        for name, paths in sets.items()
     )
 
 

@@ -33,19 +33,22 @@ def replay_archive(spark: SparkSession, live_dir: str, since: date) -> DataFrame
     replayed = decode_messages(live.archive.read().filter(F.make_date(*RECEIPT_DATE) >= since))
     with cached(replayed.drop("payload")) as decoded:
         valid = serving_events(decoded).select(*live.events.columns)
-        missing = materialize(live.events.missing_rows(valid, list(MESSAGE_KEY)))
-        counts = materialize(
+        before = materialize(
             _count_by_receipt(
                 archived=live.archive.partition_values(),
                 rows_before=live.events.read_or_empty(),
                 valid=valid,
-                inserted=missing,
                 rejected=rejected_messages(decoded),
             )
         )
-    live.events.append(missing)
-    days = counts.join(_count_by_receipt(rows_after=live.events.read()), "day", "left").fillna(0)
-    matched = F.col("valid") - F.col("inserted")
+        live.events.append_missing(valid, list(MESSAGE_KEY))
+    days = before.join(_count_by_receipt(rows_after=live.events.read()), "day", "left").fillna(0)
+    inserted = F.col("rows_after") - F.col("rows_before")
     return days.select(
-        "day", "rows_before", matched.alias("matched"), "inserted", "rejected", "rows_after"
+        "day",
+        "rows_before",
+        (F.col("valid") - inserted).alias("matched"),
+        inserted.alias("inserted"),
+        "rejected",
+        "rows_after",
     )

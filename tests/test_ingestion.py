@@ -1,6 +1,9 @@
 """Loading trips, weather and zones. The broken files are made up for the tests."""
 
+import csv
+import io
 from datetime import date
+from itertools import product
 
 import pytest
 
@@ -71,6 +74,12 @@ def test_months_whose_columns_drifted_are_read_as_one_table(spark, lake, raw):
     assert_same_rows(stored, [("2024-01", 1.0, 1.0), ("2024-02", 1.0, 0.5), ("2024-03", 1.0, None)])
 
 
+def test_all_files_of_a_month_are_loaded(spark, lake):
+    for fleet in ("day", "night"):
+        write_parquet(f"{lake.landing}/trips/{fleet}_2024-01.parquet", [trip()], TRIP)
+    assert ingest_trip_month(spark, lake.landing, lake.raw, "2024-01").rows_written == 2
+
+
 def test_a_month_is_loaded_once_and_by_default_lies_two_months_back(spark, lake):
     def load(**when):
         return tuple(ingest_trip_month(spark, lake.landing, lake.raw, **when))
@@ -162,3 +171,16 @@ def test_a_zone_refresh_reports_rejects_and_a_broken_download_changes_nothing(sp
 
     assert refresh("<html>", "Try again later", "</html>") == snapshot
     assert refresh(HEADER, "2,a,b,c") == [(2, "a", "b", "c")]
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+def test_every_short_name_of_awkward_characters_survives_a_zone_refresh(spark, lake, quoting):
+    names = ["".join(chars) for size in (1, 2, 3) for chars in product("\",\\ #'\ta", repeat=size)]
+    zones = [(number, name, name, name) for number, name in enumerate(names)]
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([HEADER.split(","), *zones])
+    write_text(f"{lake.landing}/zones.csv", text.getvalue())
+
+    lines = read_lookup_lines(spark, f"{lake.landing}/zones.csv")
+
+    assert sorted(tuples(refresh_zones(lake.raw, lines))) == zones
