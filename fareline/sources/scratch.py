@@ -1,26 +1,43 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.session import default_settings
 from fareline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are stored, nothing reads the shuffles behind them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder for this application inside the cluster's shared checkpoint folder.
+Store = Callable[[DataFrame], DataFrame]
 
-    Only a session that runs on a single machine may fall back to its temporary folder.
-    """
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The cluster's checkpoint folder. Only a session within one process may go without one."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared)
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return shared or tempfile.gettempdir()
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    spark = df.sparkSession
+    path = f"{folder}/{uuid4().hex}"
+    with default_settings(spark, _FREE_SHUFFLES):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder for this application inside the cluster's shared checkpoint folder."""
+    return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -28,7 +45,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts its lineage, and later joins see its true size instead of an estimate.
     """
-    spark = df.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like ``materialize`` whose tables are removed when the block ends."""
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield lambda df: _store(df, folder)
