@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fareline.frames import broadcast_if_small
 from fareline.functions.clock import MICROS_PER_SECOND, micros_between
+from fareline.functions.numbers import or_zero
 from fareline.models.linear import LinearModel, fit_linear
 from fareline.operators.zone_insights import ROUTE, with_route
 from fareline.schemas import DROPOFF_TIME, PICKUP_TIME
@@ -21,7 +22,9 @@ _LONGEST_RIDE_MINUTES = 180
 _TARIFF_MEMORY_DAYS = 21
 _REWEIGHTINGS = 2
 _USUAL_ERROR_USD = 2.0
-_MIN_FLAT_TRIPS = 3
+# The odds that one odd fare is a flat one, and the chance that a meter repeats a fare.
+_FLAT_ODDS = 0.02
+_COINCIDENCE = 0.02
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def _with_features(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FareModel:
-    """The meter's formula, and the ``flat_fare`` of each route on which it does not apply."""
+    """The meter's formula, and the routes that seem to have a ``flat_fare``, with ``certainty``."""
 
     meter: LinearModel
     flat_fares: DataFrame
@@ -47,7 +50,8 @@ class FareModel:
         """Add ``predicted_fare``, which is never negative and uses no money column."""
         flat_fares = broadcast_if_small(self.flat_fares)
         routed = _with_features(trips).join(flat_fares, list(ROUTE), "left")
-        predicted = F.coalesce("flat_fare", F.greatest(self.meter.predict(), F.lit(0.0)))
+        metered = F.greatest(self.meter.predict(), F.lit(0.0))
+        predicted = metered + or_zero(F.col("certainty") * (F.col("flat_fare") - metered))
         return routed.select(*trips.columns, predicted.alias("predicted_fare"))
 
 
@@ -68,7 +72,10 @@ def _fit_meter(trips: DataFrame, as_of: date) -> LinearModel:
 
 
 def _flat_fares(trips: DataFrame, meter: LinearModel) -> DataFrame:
-    """Find the routes on which most trips cost one and the same fare that the formula misses."""
+    """Find the routes on which most trips cost one and the same fare that the formula misses.
+
+    Each further trip at that fare makes it less likely to be a coincidence.
+    """
     miss = F.abs(F.col("fare_amount") - meter.predict())
     fares = trips.groupBy(*ROUTE, "fare_amount").agg(
         F.count("*").alias("trips"), F.avg(miss).alias("miss")
@@ -77,12 +84,12 @@ def _flat_fares(trips: DataFrame, meter: LinearModel) -> DataFrame:
         F.sum("trips").alias("all_trips"),
         F.max(F.struct("trips", "fare_amount", "miss")).alias("usual"),
     )
-    is_flat = (
-        (F.col("usual.trips") >= _MIN_FLAT_TRIPS)
-        & (F.col("usual.trips") * 2 > F.col("all_trips"))
-        & (F.col("usual.miss") > _USUAL_ERROR_USD)
+    alike = F.col("usual.trips")
+    seems_flat = (alike * 2 > F.col("all_trips")) & (F.col("usual.miss") > _USUAL_ERROR_USD)
+    certainty = _FLAT_ODDS / (_FLAT_ODDS + F.pow(_COINCIDENCE, alike - 1))
+    return routes.filter(seems_flat).select(
+        *ROUTE, F.col("usual.fare_amount").alias("flat_fare"), certainty.alias("certainty")
     )
-    return routes.filter(is_flat).select(*ROUTE, F.col("usual.fare_amount").alias("flat_fare"))
 
 
 def fit_fares(trips: DataFrame, as_of: date) -> FareModel:

@@ -1,78 +1,79 @@
-"""Where cabs end up in the long run if each drop-off leads to the next pickup (PageRank)."""
+"""Where cabs end up in the long run if each drop-off leads to the next pickup (PageRank).
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+A random jump is modelled as a trip through a depot, the zone with a null id, which sends cabs to
+all zones alike. That leaves the zones' relative scores as they are, and makes a step nothing but a
+join and a sum, so that several steps run as one plan.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareline.frames import union_by_name
 from fareline.functions.numbers import or_zero
-from fareline.sources.scratch import materialize
+from fareline.sources.scratch import materialize, workspace
 
 FOLLOW_PROBABILITY = 0.85
 
-# A full matrix of a thousand zones, or 24 MB. A city with 265 zones has at most 70,225 routes.
-MAX_LOCAL_ROUTES = 1_000_000
-
-
-def _iterate_locally(moves: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    """Iterate on the collected transition matrix, which saves several Spark jobs for each step."""
-    origins, destinations, chances = (column.to_numpy() for column in moves.toArrow().columns)
-    zone_ids = np.union1d(origins, destinations)
-    origins, destinations = zone_ids.searchsorted(origins), zone_ids.searchsorted(destinations)
-    size = len(zone_ids)
-    scores, change = np.full(size, 1 / size), 1.0
-    while change > tolerance:
-        arriving = follow * np.bincount(destinations, scores[origins] * chances, size)
-        updated = arriving + (1 - arriving.sum()) / size
-        scores, change = updated, np.abs(updated - scores).sum()
-    return moves.sparkSession.createDataFrame(pa.table({"zone_id": zone_ids, "score": scores}))
-
-
-def _iterate_on_cluster(moves: DataFrame, follow: float, tolerance: float) -> DataFrame:
-    """Iterate with one join and aggregation per step, storing each step to cut the lineage."""
-    zones = moves.select(F.explode(F.array("from_zone", "to_zone")).alias("zone_id")).distinct()
-    size = zones.count()
-    scores, change = zones.withColumn("score", F.lit(1 / size)), 1.0
-    while change > tolerance:
-        arrivals = (
-            moves.join(scores.withColumnRenamed("zone_id", "from_zone"), "from_zone")
-            .groupBy(F.col("to_zone").alias("zone_id"))
-            .agg(F.sum(F.col("score") * F.col("chance") * follow).alias("arriving"))
-        )
-        step = materialize(scores.join(arrivals, "zone_id", "left"))
-        updated = or_zero("arriving") + (1 - step.agg(F.sum("arriving")).first()[0]) / size
-        change = step.agg(F.sum(F.abs(updated - F.col("score")))).first()[0]
-        scores = step.select("zone_id", updated.alias("score"))
-    return scores
+_STEPS_PER_CHECK = 8
+# Some cabs wait a turn in the depot, or else they could swing to and from it without settling.
+_WAITING = 0.25
+
+
+def _moves(routes: DataFrame, traffic: DataFrame, nb_zones: int, follow: float) -> DataFrame:
+    """The ``chance`` of each move from a zone or the depot to a zone or the depot."""
+    zone, depot = F.col("zone_id"), F.lit(None).cast("bigint")
+    rides = routes.join(traffic, F.col("from_zone") == zone)
+    jump = F.when(F.col("trips_out") > 0, 1 - follow).otherwise(1.0)
+    parts = [
+        rides.select(zone, "to_zone", follow * F.col("nb_trips") / F.col("trips_out")),
+        traffic.select(zone, depot, jump),
+        traffic.select(depot, zone, F.lit((1 - _WAITING) / nb_zones)),
+        traffic.sparkSession.range(1).select(depot, depot, F.lit(_WAITING)),
+    ]
+    return union_by_name(part.toDF("from_zone", "to_zone", "chance") for part in parts)
+
+
+def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    leaving = scores.join(moves, F.col("zone_id").eqNullSafe(F.col("from_zone")))
+    arriving = leaving.groupBy(F.col("to_zone").alias("zone_id"))
+    return arriving.agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+
+
+def _distance(scores: DataFrame, others: DataFrame) -> float:
+    signed = scores.union(others.withColumn("score", -F.col("score")))
+    gaps = signed.groupBy("zone_id").agg(F.abs(F.sum("score")).alias("gap"))
+    return gaps.agg(or_zero(F.sum("gap"))).first()[0]
 
 
 def flow_rank(
-    routes: DataFrame,
-    follow: float = FOLLOW_PROBABILITY,
-    tolerance: float = 1e-12,
-    max_local_routes: int = MAX_LOCAL_ROUTES,
+    routes: DataFrame, follow: float = FOLLOW_PROBABILITY, tolerance: float = 1e-12
 ) -> DataFrame:
     """Give each zone's stationary probability as ``score``, with its trips out and in.
 
     A cab follows a random trip from its zone with probability ``follow``. Otherwise, and always
     from a zone without pickups, it jumps to a random zone. ``routes`` are trip counts by pair of
-    zones; their number depends on the zones and not on the trips. It is checked before they are
-    collected, and more than ``max_local_routes`` stay on the cluster.
+    zones. Steps go on until all scores together move by no more than ``tolerance``.
     """
-    routes = materialize(routes)
-    trips = F.col("nb_trips")
-    leaving = routes.select(F.col("from_zone").alias("zone_id"), trips.alias("trips_out"))
-    arriving = routes.select(F.col("to_zone").alias("zone_id"), trips.alias("trips_in"))
-    sums = [or_zero(F.sum(name)).alias(name) for name in ("trips_out", "trips_in")]
-    traffic = union_by_name([leaving, arriving]).groupBy("zone_id").agg(*sums)
-
-    chance = trips / F.sum(trips).over(Window.partitionBy("from_zone"))
-    moves = routes.select("from_zone", "to_zone", chance.alias("chance"))
-    nb_routes = routes.count()
-    if nb_routes:
-        iterate = _iterate_locally if nb_routes <= max_local_routes else _iterate_on_cluster
-        scored = traffic.join(iterate(moves, follow, tolerance), "zone_id")
-    else:
-        scored = traffic.withColumn("score", F.lit(None).cast("double"))
-    return scored.select("zone_id", "score", "trips_out", "trips_in")
+    if not 0 <= follow < 1:
+        raise ValueError("scores settle only if follow is at least 0 and below 1")
+    with workspace(routes.sparkSession) as store:
+        routes, trips = store(routes.dropna()), F.col("nb_trips")
+        leaving = routes.select(F.col("from_zone").alias("zone_id"), trips.alias("trips_out"))
+        arriving = routes.select(F.col("to_zone").alias("zone_id"), trips.alias("trips_in"))
+        sums = [or_zero(F.sum(name)).alias(name) for name in ("trips_out", "trips_in")]
+        traffic = store(union_by_name([leaving, arriving]).groupBy("zone_id").agg(*sums))
+        nb_zones = max(traffic.count(), 1)
+        moves = store(_moves(routes, traffic, nb_zones, follow).hint("rebalance"))
+
+        scores, settled = traffic.select("zone_id", F.lit(1 / nb_zones).alias("score")), False
+        while not settled:
+            before = scores
+            for _ in range(_STEPS_PER_CHECK):
+                scores = _step(scores, moves)
+            scores = store(scores)
+            settled = _distance(before, scores) <= tolerance
+
+        in_zones = scores.dropna().agg(F.sum("score")).first()[0]
+        share = (F.col("score") / F.lit(in_zones)).alias("score")
+        scored = traffic.join(scores, "zone_id")
+        return materialize(scored.select("zone_id", share, "trips_out", "trips_in"))

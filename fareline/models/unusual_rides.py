@@ -19,7 +19,8 @@ UNUSUAL_SCORE = 4.0
 
 _EARTH_RADIUS_KM = 6371.0
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
-_MIN_BAND_EVENTS = 30
+# The norm of all rides weighs in each band as much as so many of the band's own rides.
+_PRIOR_RIDES = 3
 # Bands of length widen by a third each, so that fewer than forty cover any route on Earth.
 _BAND_GROWTH = 4 / 3
 
@@ -39,6 +40,12 @@ class Usual:
         """How many spreads a row's measure lies from the middle."""
         return F.abs(F.col(measure) - self.median) / self.spread
 
+    def towards(self, other: "Usual", share: float) -> "Usual":
+        """Move a share of the way to another norm. Midway, their distance widens the spread."""
+        gap = other.median - self.median
+        spread = (1 - share) * self.spread + share * other.spread + share * (1 - share) * abs(gap)
+        return Usual(self.median + share * gap, spread)
+
 
 def _with_measures(events: DataFrame) -> DataFrame:
     """Add the numeric ``amount``, the great-circle ``route_km`` and the ``band`` of that length.
@@ -118,9 +125,19 @@ def _usual(quartiles: Row) -> dict[str, Usual]:
 
 
 def fit_ride_norms(events: DataFrame) -> RideNorms:
-    """Learn what is usual from quantile sketches. A band with few rides takes the overall norms."""
+    """Learn what is usual from quantile sketches.
+
+    The more rides a band has, the more its norms are its own instead of those of all rides.
+    """
     rides = _with_measures(events)
-    overall = rides.agg(_quartiles(tuple(_MIN_SPREAD))).first().quartiles
-    bands = rides.groupBy("band").agg(_quartiles(_BY_LENGTH), F.count("band").alias("size"))
-    well_known = bands.filter(F.col("size") >= _MIN_BAND_EVENTS).collect()
-    return RideNorms(_usual(overall), {row.band: _usual(row.quartiles) for row in well_known})
+    overall = _usual(rides.agg(_quartiles(tuple(_MIN_SPREAD))).first().quartiles)
+    sizes = (F.count(name).alias(name) for name in _BY_LENGTH)
+    bands = rides.dropna(subset="band").groupBy("band").agg(_quartiles(_BY_LENGTH), *sizes)
+
+    def blended(band: Row) -> dict[str, Usual]:
+        return {
+            name: overall[name].towards(own, band[name] / (band[name] + _PRIOR_RIDES))
+            for name, own in _usual(band.quartiles).items()
+        }
+
+    return RideNorms(overall, {band.band: blended(band) for band in bands.collect()})

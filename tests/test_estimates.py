@@ -113,7 +113,8 @@ def test_the_demand_forecast_beats_each_zone_s_mean(spark, generated_extract, hi
     assert len(found) == len(usual) * 31 == len(found.drop_duplicates(["zone_id", "day"]))
     assert found.actual_trips.sum() == march[PICKUP_ZONE].isin(usual.index).sum()
     error = ((found.predicted_trips - found.actual_trips) ** 2).sum(skipna=False)
-    assert error < ((found.zone_id.map(usual) - found.actual_trips) ** 2).sum()
+    baseline = ((found.zone_id.map(usual) - found.actual_trips) ** 2).sum()
+    assert error < min(baseline, 0.6 * (baseline + found.actual_trips.sum()))
 
 
 def test_fare_estimates_beat_the_mean_fare_by_far(spark, generated_extract, history):

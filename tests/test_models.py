@@ -25,14 +25,13 @@ ROUTE = {"from_zone": "bigint", "to_zone": "bigint"}
 DAYS = [date(2024, 1, 1) + timedelta(offset) for offset in range(400)]
 
 
-@pytest.mark.parametrize("max_local_routes", [100, 0])
-def test_flow_rank_is_the_same_locally_and_on_the_cluster(spark, max_local_routes):
+def test_flow_rank_settles_with_dead_ends_and_loops(spark):
     rides = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 9), (3, 1)]
     routes = frame(
         [(*route, n) for route, n in Counter(rides).items()], {**ROUTE, "nb_trips": "bigint"}
     )
-    ranked = flow_rank(routes, follow=0.5, tolerance=1e-5, max_local_routes=max_local_routes)
-    expected = pytest.approx(stationary_scores(rides, follow=0.5), abs=1e-5)
+    ranked = flow_rank(routes)
+    expected = pytest.approx(stationary_scores(rides), rel=1e-10)
     assert dict(tuples(ranked.select("zone_id", "score"))) == expected
 
 
@@ -120,10 +119,31 @@ def test_fares_are_learned_despite_absurd_trips_an_old_tariff_and_a_flat_route(s
 
     unseen = trips(ride(4, 10), ride(18, 60, dolocationid=9), ride(4, -30), ride(4, 1440))
     usual, airport, backwards, day_long = (row[-1] for row in tuples(model.predict(unseen)))
-    assert (usual, airport) == (pytest.approx(16, abs=0.05), 70)
+    assert (usual, airport) == pytest.approx((16, 70), abs=0.05)
     assert backwards == day_long > 0
 
 
+def test_a_flat_fare_is_believed_more_with_every_trip(spark):
+    metered = [trip(trip_distance=n, fare_amount=3 + 2 * n) for n in range(1, 40)]
+    flat = [
+        trip(trip_distance=10, dolocationid=10 + n, fare_amount=70) for n in range(5) for _ in range(n)
+    ]
+    model = fit_fares(trips(*metered, *flat), as_of=date(2024, 1, 10))
+    asked = trips(*(trip(trip_distance=10, dolocationid=10 + n) for n in range(5)))
+    never, once, twice, thrice, often = (
+        row.predicted_fare for row in model.predict(asked).orderBy("dolocationid").collect()
+    )
+    assert never < once < 30 < twice < 60 < thrice < often < 70
+
+
+def test_rare_long_rides_are_judged_mostly_against_each_other(spark):
+    def ride(number, degrees, amount):
+        return event(number, dropoff_lat=40.71 + degrees, total_amount=str(amount + number % 3))
+
+    rides = events(*(ride(n, 0.01, 12) for n in range(300)), *(ride(n, 0.3, 90) for n in range(6)))
+    assert fit_ride_norms(rides).score(rides).filter("amount_score > 4").isEmpty()
+
+
 def test_amount_risk_follows_a_route_s_record_and_for_a_new_route_its_zones(spark):
     cell = {**ROUTE, "hour": "int"}
     record = [(1, 9, 8, 200, 190), (1, 2, 8, 900, 0), (3, 2, 8, 900, 9)]
