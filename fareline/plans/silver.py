@@ -1,6 +1,5 @@
 """The cleaning job, from the raw layer to silver."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,6 @@ from fareline.sources.lake import SilverLayer
 from fareline.sources.raw import RawLayer
 from fareline.sources.trip_files import conform_trips
 
-log = logging.getLogger(__name__)
-
 
 def store_silver(
     silver: SilverLayer, trips: DataFrame | None = None, downloads: DataFrame | None = None
@@ -42,10 +39,12 @@ def build_silver(spark: SparkSession, raw_dir: str, silver_dir: str) -> DataFram
     """Rebuild both silver tables from the whole raw layer, and count the stored rows by date.
 
     A monthly file may hold pickups of any date, so no date can be rebuilt from one file alone.
+
+    Raises:
+        TornTableError: A load was interrupted. Silver is then left as it is.
     """
     raw, silver = RawLayer(spark, raw_dir), SilverLayer(spark, silver_dir)
-    if unfinished := raw.trips.unfinished_months():
-        log.warning("leaving out the unfinished loads of %s", ", ".join(sorted(unfinished)))
+    raw.trips.require_finished()
     store_silver(silver, raw.trips.read(), raw.weather.read_or_empty())
     trips = rows_per_day(silver.trips.name, silver.trips.read(), "pickup_date")
     return trips.union(rows_per_day(silver.weather.name, silver.weather.read(), "date"))

@@ -1,7 +1,8 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
+import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -22,13 +23,57 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order of name."""
     file_system, location = _locate(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+    entries = file_system.globStatus(location)
+    if not entries:
+        return []
+    # One call for all names, since each call into the JVM has a cost.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    names = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+    return sorted(names.split("\0"))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Write an empty marker file."""
+def literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns that a Parquet file's footer declares, read without a Spark job."""
+    parquet = spark._jvm.org.apache.parquet
+    footer = parquet.hadoop.ParquetFileReader.readFooter(
+        spark._jsc.hadoopConfiguration(),
+        _locate(spark, path)[1],
+        parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS,
+    )
+    return footer.getFileMetaData().getSchema().toString()
+
+
+def touch(spark: SparkSession, path: str, note: str = "") -> None:
+    """Write a marker file, which may hold a short note."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(note.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The note in a marker file. It is empty if there is no such file."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    if not file_system.exists(location) or not file_system.getFileStatus(location).getLen():
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:

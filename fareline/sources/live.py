@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from fareline.schemas import COORDINATES, MESSAGE, MESSAGE_KEY, RIDE, Columns
 from fareline.sources.tables import Table
+from fareline.sources.versions import KeyedTable, VersionedTable
 
 RECEIPT_DATE: Columns = {"year": "int", "month": "int", "day": "int"}
 
@@ -90,6 +91,12 @@ SHIFT: Columns = {
 }
 
 
+def archive_table(spark: SparkSession, path: str) -> Table:
+    """Every message as it was received, in JSON files by date of receipt."""
+    columns = {**MESSAGE, **RECEIPT_DATE}
+    return Table(spark, path, columns, tuple(RECEIPT_DATE), file_format="json", gather=False)
+
+
 class LiveLayer:
     """The tables under one live folder."""
 
@@ -104,16 +111,20 @@ class LiveLayer:
         def by_receipt(name: str, columns: Columns) -> Table:
             return replace(table(name, columns, RECEIPT_DATE), gather=False)
 
-        self.archive = replace(by_receipt("archive", MESSAGE), file_format="json")
+        self.archive = archive_table(spark, f"{folder}/archive")
         self.events = by_receipt("events", LIVE_EVENT)
         self.rejects = by_receipt("rejects", REJECT)
-        self.kpis = table("kpis", KPIS)
-        self.panels = table("panels", PANEL)
+        self.kpis = VersionedTable(spark, f"{folder}/kpis", KPIS)
+        self.panels = VersionedTable(spark, f"{folder}/panels", PANEL)
         self.alerts = table("alerts", ALERT)
-        self.borough_windows = table("borough_windows", BOROUGH_WINDOW, {"day": "date"})
-        self.weather_hours = table("weather_hours", WEATHER_HOUR)
+        self.borough_windows = KeyedTable(
+            spark, f"{folder}/borough_windows", BOROUGH_WINDOW, keys=("window_start", "borough")
+        )
+        self.weather_hours = VersionedTable(spark, f"{folder}/weather_hours", WEATHER_HOUR)
         self.rides = replace(table("rides", RIDE, {"batch_ms": "bigint"}), gather=False)
-        self.latest_rides = table("latest_rides", LATEST_RIDE, {"bucket": "int"})
+        self.latest_rides = KeyedTable(
+            spark, f"{folder}/latest_rides", LATEST_RIDE, keys=("taxi_id",)
+        )
         self.shifts = table("shifts", SHIFT, {"first_day": "date", "last_day": "date"})
 
     def checkpoint(self, stream: str) -> str:

@@ -13,7 +13,7 @@ from fareline.frames import empty_frame, union_by_name
 from fareline.schemas import RAW_TRIP, TRIP, TRIP_TIMES, WEATHER_DOWNLOAD, ZONE_LOOKUP, Columns
 from fareline.session import run_together
 from fareline.sources import files
-from fareline.sources.tables import COMPLETE_MARKER, Table
+from fareline.sources.tables import COMPLETE_MARKER, Table, TornTableError
 
 REJECTED_LINE: Columns = {"line_no": "bigint", "line_text": "string", "reason": "string"}
 
@@ -73,6 +73,11 @@ class MonthlyTrips:
         folders = files.matching(self.spark, f"{self.path}/file_month=*")
         return set(map(month_of_folder, folders)) - self.months()
 
+    def require_finished(self) -> None:
+        """Raise ``TornTableError`` if a month's load was interrupted, so that it would be missed."""
+        if unfinished := ", ".join(sorted(self.unfinished_months())):
+            raise TornTableError(f"the trips of {unfinished} are half loaded; load them again")
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """Read all stored months, or the stored ones among those named.
 

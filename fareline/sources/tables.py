@@ -1,19 +1,29 @@
-"""A folder of files read and written as one table, through Spark's own readers and writers."""
+"""A folder of files read and written as one table, through Spark's own readers and writers.
 
+Plain files have no transactions, so a write that is under way leaves a note in the folder. By it,
+a table that a crash has left half replaced is told from a sound one and from one never built.
+"""
+
+import json
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareline.frames import empty_frame, literal_frame, union_by_name
+from fareline.frames import MAX_BROADCAST_ROWS, empty_frame, literal_frame, union_by_name
 from fareline.schemas import Columns, ddl
 from fareline.session import default_settings
 from fareline.sources import files
+from fareline.sources.scratch import workspace
 
 COMPLETE_MARKER = "_SUCCESS"
 _STREAM_LOG = "_spark_metadata"
+_WRITE_NOTE = "_writing"
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
@@ -38,6 +48,10 @@ class MissingTableError(FileNotFoundError):
     """A table was never written, or its last full write did not finish."""
 
 
+class TornTableError(MissingTableError):
+    """A write was interrupted after it had begun to replace what a table held."""
+
+
 @dataclass(frozen=True)
 class Table:
     """Where a table lies and how it is laid out.
@@ -64,9 +78,20 @@ class Table:
         return self.path.rstrip("/").rpartition("/")[2]
 
     def exists(self) -> bool:
-        """Whether a batch write has finished here or a stream keeps its log here."""
-        markers = (COMPLETE_MARKER, _STREAM_LOG)
-        return any(files.exists(self.spark, f"{self.path}/{marker}") for marker in markers)
+        """Whether a write has finished here, or a stream keeps its log here, and none is torn."""
+        markers = f"{self.path}/{{{COMPLETE_MARKER},{_STREAM_LOG}}}"
+        return files.exists(self.spark, markers) and not self.torn_partitions()
+
+    def torn_partitions(self) -> list[str]:
+        """The partitions of an unfinished replacement, if it has changed any of their files."""
+        note = self._note()
+        changed = "files" in note and note["files"] != self._fingerprint(note["partitions"])
+        return note["partitions"] if changed else []
+
+    def require_intact(self) -> None:
+        """Raise ``TornTableError`` unless the table is complete or has never been."""
+        if files.exists(self.spark, self.path) and "new" not in self._note() and not self.exists():
+            raise TornTableError(f"{self.path} is half written; run the job that replaces it again")
 
     def read(self, all_columns: bool = False) -> DataFrame:
         """Read the declared columns, or also the further ones of an extensible table."""
@@ -75,36 +100,63 @@ class Table:
         return self._load([self.path], all_columns)
 
     def read_or_empty(self) -> DataFrame:
-        """Read the table, taking one that does not exist yet as empty."""
-        return self._load([self.path]) if self.exists() else empty_frame(self.spark, self.columns)
+        """Read the table, taking one that was never built as empty, but not a torn one."""
+        if self.exists():
+            return self.read()
+        self.require_intact()
+        return empty_frame(self.spark, self.columns)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """Name the folders, such as ``day=2024-01-31``, that these rows belong in.
+    def data_files(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The data files of some or all partitions, such as ``day=2024-01-31/part-0.parquet``."""
+        folders = ",".join([self._any_partition()] if partitions is None else partitions)
+        found = files.matching(self.spark, f"{self.path}/{{{folders}}}/part-*")
+        return ["/".join(path.split("/")[-len(self.partition_by) - 1 :]) for path in found]
+
+    def stored_partitions(self) -> list[str]:
+        """Name the folders that hold data, without reading any."""
+        return sorted({file.rpartition("/")[0] for file in self.data_files()})
 
-        Meant for partitions by date or bucket, whose number does not grow with the rows.
+    def rows_by_partition(self, rows: DataFrame) -> dict[str, int]:
+        """Count rows by the folder, such as ``day=2024-01-31``, that they belong in.
+
+        Meant for partitions by date, whose number does not grow with the rows.
         """
         template = "/".join(f"{name}=%s" for name in self.partition_by)
         values = [F.col(name).cast("string") for name in self.partition_by]
-        folders = rows.select(*self.partition_by).distinct().select(values)
-        return sorted(template % tuple(folder) for folder in folders.collect())
+        folders = rows.groupBy(*self.partition_by).count().select("count", *values)
+        return {template % tuple(folder): count for count, *folder in folders.collect()}
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """Name the folders that these rows belong in."""
+        return sorted(self.rows_by_partition(rows))
 
     def partition_values(self) -> DataFrame:
         """Give one row for each stored partition, from the folders' names alone."""
-        levels = "/".join(f"{name}=*" for name in self.partition_by)
-        folders = files.matching(self.spark, f"{self.path}/{levels}")
+        folders = files.matching(self.spark, f"{self.path}/{self._any_partition()}")
         rows = [self._values_in(folder) for folder in folders]
         columns = {name: self.columns[name] for name in self.partition_by}
         return literal_frame(self.spark, rows, columns)
 
     def read_partitions(self, partitions: Collection[str], all_columns: bool = False) -> DataFrame:
         """Read whatever the named partitions hold, without listing the rest of the table."""
+        self.require_intact()
         pattern = f"{self.path}/{{{','.join(partitions)}}}"
         if partitions and files.exists(self.spark, f"{pattern}/part-*"):
             return self._load(files.matching(self.spark, pattern), all_columns)
         return empty_frame(self.spark, self.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table, so that no stale partition remains."""
+        """Replace the whole table. The old one stays readable until all new rows are written."""
+        if not self.exists():
+            self.start_over(rows)
+        elif self.partition_by:
+            self.replace_partitions([self._any_partition()], rows)
+        else:
+            with workspace(self.spark) as store:
+                self.start_over(store(rows))
+
+    def start_over(self, rows: DataFrame) -> None:
+        """Replace a table whose content is of no more use: it is gone even if the write fails."""
         self._write(rows, "overwrite", partitionOverwriteMode="static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
@@ -116,23 +168,34 @@ class Table:
         files.touch(self.spark, f"{self.path}/{COMPLETE_MARKER}")
 
     def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
-        """Make the named partitions hold exactly these rows; one without rows disappears."""
-        self.overwrite_partitions(rows)
-        for emptied in sorted(set(partitions) - set(self.partitions_of(rows))):
-            self._empty_partition(emptied)
-        self.mark_complete()
+        """Make the named partitions hold exactly these rows; one without rows disappears.
+
+        This also mends a table that was torn while these partitions were being replaced.
+        """
+        torn = self.torn_partitions()
+        with self._writing(mending=bool(torn) and set(torn) <= set(partitions)) as is_new:
+            if not is_new and not torn:
+                self._leave_note(partitions=list(partitions), files=self._fingerprint(partitions))
+            before = set(self.data_files(partitions))
+            self.overwrite_partitions(rows)
+            stale = before.intersection(self.data_files(partitions))
+            for emptied in sorted({file.rpartition("/")[0] for file in stale}):
+                self._empty_partition(emptied)
+            self.mark_complete()
+            self._leave_note()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows and leave stored files untouched."""
-        self._write(rows, "append")
+        """Add rows and leave stored files untouched. A torn table is refused."""
+        with self._writing():
+            self._write(rows, "append")
 
     def missing_rows(self, rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-        """Keep those of some distinct rows that their partitions lack.
+        """Keep those of some distinct rows that their partitions lack. They are read three times.
 
         Rows are matched by non-null keys, or else in full. Null then equals null, and a column
         that only one side has counts as null on the other.
         """
-        stored = self.read_partitions(self.partitions_of(rows), all_columns=not keys)
+        stored = self._lookalikes(rows, keys)
         if keys:
             return rows.join(stored, list(keys), "left_anti")
         rows = union_by_name([rows, stored.limit(0)])
@@ -140,7 +203,56 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Add the rows that the table lacks. Safe to run again after an interruption."""
-        self.append(self.missing_rows(rows, keys) if files.exists(self.spark, self.path) else rows)
+        if not files.exists(self.spark, self.path):
+            self.append(rows)
+            return
+        with workspace(self.spark) as store:
+            self.append(self.missing_rows(store(rows), keys))
+
+    def _lookalikes(self, rows: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+        """The stored rows that may equal one of these.
+
+        The partitions that get the fewest rows are sifted by a broadcast of those rows' hashes, as
+        far as a broadcast may go. So a few late rows do not shuffle all that their dates hold.
+        """
+        counts = self.rows_by_partition(rows)
+        partitions = sorted(counts, key=counts.get)
+        sparse = sum(total <= MAX_BROADCAST_ROWS for total in accumulate(sorted(counts.values())))
+        sifted, whole = (
+            self.read_partitions(part, all_columns=not keys)
+            for part in (partitions[:sparse], partitions[sparse:])
+        )
+        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(n), n) for n in self.partition_by))
+        row_hash = F.xxhash64(*(keys or self.columns))
+        hashes = rows.filter(folder.isin(partitions[:sparse])).select(row_hash.alias("_hash"))
+        sifted = sifted.join(F.broadcast(hashes), row_hash == hashes["_hash"], "left_semi")
+        return union_by_name([sifted, whole])
+
+    @contextmanager
+    def _writing(self, mending: bool = False) -> Iterator[bool]:
+        """Refuse a torn table, and note that a new one has nothing to lose. Say if it is new."""
+        is_new = not mending and not self.exists()
+        if is_new:
+            self.require_intact()
+            self._leave_note(new=True)
+        elif not mending and self._note():
+            # It is left from a write that failed before it changed anything.
+            self._leave_note()
+        yield is_new
+        if is_new:
+            self._leave_note()
+
+    def _note(self) -> dict:
+        return json.loads(files.read_note(self.spark, f"{self.path}/{_WRITE_NOTE}") or "{}")
+
+    def _leave_note(self, **note: object) -> None:
+        files.touch(self.spark, f"{self.path}/{_WRITE_NOTE}", json.dumps(note) if note else "")
+
+    def _fingerprint(self, partitions: Collection[str]) -> str:
+        return sha256(" ".join(self.data_files(partitions)).encode()).hexdigest()
+
+    def _any_partition(self) -> str:
+        return "/".join(f"{name}=*" for name in self.partition_by)
 
     def _load(self, folders: list[str], all_columns: bool = False) -> DataFrame:
         rows = self._scan(folders, merge_schemas=all_columns and self.extensible)

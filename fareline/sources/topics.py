@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.frames import empty_frame
 from fareline.functions.clock import utc_clock
-from fareline.schemas import MESSAGE
+from fareline.schemas import MESSAGE, ddl
 from fareline.sources import files
 from fareline.sources.arrivals import follow_files
 from fareline.sources.tables import Table
@@ -17,6 +17,10 @@ from fareline.sources.tables import Table
 RIDE_TOPIC = "taxi-stream-events"
 BATCH_MESSAGES_PER_CORE = 1_000_000
 
+_NEXT_OFFSET = "_next_offset"
+# The bits of ``monotonically_increasing_id`` that number the rows within a task.
+_ROW_IN_TASK = 2**33 - 1
+
 
 class Topic(Protocol):
     """A log of text messages with the columns of ``schemas.MESSAGE``."""
@@ -98,24 +102,47 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        return self._table().read_or_empty()
+        if not files.exists(self.spark, self.path):
+            return empty_frame(self.spark, MESSAGE)
+        return self.spark.read.schema(ddl(MESSAGE)).parquet(self.path)
 
     def publish(self, payloads: DataFrame) -> None:
-        """Append the messages under offsets above all earlier ones. Offsets have gaps."""
-        last_offset = self.read().agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]
-        offset = F.monotonically_increasing_id() + (last_offset + 1)
-        messages = payloads.withColumn("msg_offset", offset).withColumns(
-            {
-                "topic": F.lit(self.name),
-                "partition_no": (F.col("msg_offset") % self.partitions).cast("int"),
-                "received_at": utc_clock(F.current_timestamp()),
-            }
+        """Append the messages under offsets above all earlier ones, without reading those.
+
+        The tasks take offsets in turns, so gaps arise only where some have more rows than others.
+        """
+        first, tasks = self._next_offset(), self.spark.sparkContext.defaultParallelism
+        row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
+        messages = (
+            payloads.coalesce(tasks)
+            .withColumn("msg_offset", first + row * tasks + F.spark_partition_id())
+            .withColumns(
+                {
+                    "topic": F.lit(self.name),
+                    "partition_no": F.pmod(F.hash("msg_offset"), self.partitions),
+                    "received_at": utc_clock(F.current_timestamp()),
+                }
+            )
         )
-        self.append(messages)
+        written = Observation()
+        following = F.coalesce(F.max("msg_offset") + 1, F.lit(first)).alias("following")
+        self.append(messages.observe(written, following))
+        files.touch(self.spark, f"{self.path}/{_NEXT_OFFSET}", str(written.get["following"]))
 
     def append(self, messages: DataFrame) -> None:
         """Append messages that already have their offsets and times of receipt."""
-        self._table().append(messages.select(*MESSAGE))
+        table = self._table()
+        # A topic only ever grows, so whatever files it has are sound.
+        if not table.exists():
+            table.mark_complete()
+        files.touch(self.spark, f"{self.path}/{_NEXT_OFFSET}")
+        table.append(messages.select(*MESSAGE))
+
+    def _next_offset(self) -> int:
+        """The offset that the last publisher noted. Without a note, the messages tell it."""
+        if noted := files.read_note(self.spark, f"{self.path}/{_NEXT_OFFSET}"):
+            return int(noted)
+        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
 
     def _table(self) -> Table:
         return Table(self.spark, self.path, MESSAGE)

@@ -1,5 +1,6 @@
 """Tables, scratch space, connectors and the sharing of a session."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -11,11 +12,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fareline.frames import literal_frame
 from fareline.session import default_settings, run_together
-from fareline.sources.scratch import materialize, scratch_folder
-from fareline.sources.tables import MissingTableError, Table
+from fareline.sources.scratch import materialize, scratch_folder, workspace
+from fareline.sources.tables import MissingTableError, Table, TornTableError
 from fareline.sources.topics import FolderTopic, KafkaTopic
+from fareline.sources.versions import KEPT_VERSIONS, KeyedTable, VersionedTable
 from fareline.sources.warehouses import JdbcWarehouse
-from tests.builders import data_files, frame, write_parquet
+from tests.builders import data_files, frame, message, messages, write_parquet
 from tests.compare import assert_same_rows, tuples
 
 COLUMNS = {"day": "date", "value": "bigint"}
@@ -26,6 +28,11 @@ def rows(*values):
     return frame(values, COLUMNS)
 
 
+def failing(*values):
+    """Rows whose write fails in a task."""
+    return rows(*values).repartition(2).filter("assert_true(rand() > value, 'disk full') IS NULL")
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "table"), COLUMNS, partition_by=("day",))
@@ -37,6 +44,77 @@ def test_a_half_written_table_cannot_be_read(table):
         table.read()
 
 
+@pytest.mark.parametrize("partition_by", [("day",), ()])
+def test_a_failed_overwrite_leaves_the_old_table_readable(table, partition_by):
+    table = replace(table, partition_by=partition_by)
+    table.overwrite(rows((MONDAY, 1), (TUESDAY, 2)))
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(failing((MONDAY, 9)))
+    table.append(rows((WEDNESDAY, 3)))
+    assert_same_rows(table.read(), [(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)])
+
+
+def test_a_torn_table_is_refused_until_its_replacement_is_run_again(table, monkeypatch):
+    table.overwrite(rows((MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
+    replaced = [f"day={MONDAY}", f"day={TUESDAY}"]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_empty_partition", Mock(side_effect=OSError))
+        table.replace_partitions(replaced, rows((MONDAY, 10)))
+
+    assert not table.exists()
+    for use in (
+        table.read_or_empty,
+        lambda: table.append(rows((MONDAY, 5))),
+        lambda: table.append_missing(rows((MONDAY, 5))),
+        lambda: table.replace_partitions([f"day={WEDNESDAY}"], rows()),
+    ):
+        with pytest.raises(TornTableError):
+            use()
+    table.replace_partitions(replaced, rows((MONDAY, 10)))
+    assert_same_rows(table.read(), [(MONDAY, 10), (WEDNESDAY, 3)])
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1, 9])
+def test_missing_rows_are_the_same_however_many_are_sifted(table, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("fareline.sources.tables.MAX_BROADCAST_ROWS", broadcast_rows)
+    table.overwrite(rows((MONDAY, 1), (MONDAY, 2), (TUESDAY, None)))
+    missing = table.missing_rows(rows((MONDAY, 2), (TUESDAY, None), (TUESDAY, 1)))
+    assert tuples(missing) == [(TUESDAY, 1)]
+
+
+def test_a_versioned_table_can_be_read_at_any_moment(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COLUMNS)
+    table.overwrite(rows((MONDAY, 0)))
+    values, seen = range(1, KEPT_VERSIONS + 4), []
+    with ThreadPoolExecutor(1) as writer:
+        writes = [writer.submit(table.overwrite, rows((MONDAY, value))) for value in values]
+        while not writes[-1].done():
+            (row,) = table.read().collect()
+            seen.append(row.value)
+    with pytest.raises(Exception, match="disk full"):
+        table.overwrite(failing((MONDAY, 99)))
+    assert seen == sorted(seen) and tuples(table.read()) == [(MONDAY, values[-1])]
+
+
+def test_a_keyed_table_stores_only_changes_until_it_is_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, keys=("day",), compact_after=1)
+    table.upsert(rows((MONDAY, 1), (TUESDAY, 2)), 0)
+    first = data_files(tmp_path)
+    table.upsert(rows((MONDAY, None)), 1)
+    assert first.items() < data_files(tmp_path).items()
+    for _ in range(2):
+        table.upsert(rows((WEDNESDAY, 3)), 2)
+    assert_same_rows(table.read(), [(MONDAY, None), (TUESDAY, 2), (WEDNESDAY, 3)])
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_workspace_is_removed_when_its_block_ends(spark):
+    with workspace(spark) as store:
+        file, *_ = store(rows((MONDAY, 1))).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists()
+
+
 def test_overwriting_leaves_no_stale_partition_whatever_the_session_prefers(spark, table):
     with default_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         table.overwrite(rows((MONDAY, 1)))
@@ -56,6 +134,8 @@ def test_replacing_partitions_removes_emptied_ones_and_touches_no_other(table):
 
 
 def test_append_missing_completes_an_append_that_was_partly_committed(table):
+    with pytest.raises(Exception, match="disk full"):
+        table.append(failing((MONDAY, 1)))
     write_parquet(f"{table.path}/day={MONDAY}/part-0.parquet", [(None,)], {"value": "bigint"})
     wanted = [(MONDAY, None), (MONDAY, 1), (TUESDAY, None)]
     for _ in range(2):
@@ -64,6 +144,7 @@ def test_append_missing_completes_an_append_that_was_partly_committed(table):
 
 
 def test_an_append_does_not_publish_the_tasks_of_a_crashed_one(table):
+    table.overwrite(rows())
     leftover = f"{table.path}/_temporary/0/task_1_0001_m_000000/day={MONDAY}/part-0.parquet"
     write_parquet(leftover, [(1,)], {"value": "bigint"})
     table.append(rows((MONDAY, 1)))
@@ -125,11 +206,16 @@ def test_literal_frames_keep_their_types_with_and_without_rows(spark):
         assert (made.dtypes, tuples(made)) == (list(COLUMNS.items()), values)
 
 
-def test_a_folder_topic_gives_every_message_an_offset_of_its_own(spark, tmp_path):
-    topic = FolderTopic(spark, str(tmp_path / "topic"))
-    for _ in range(2):
-        topic.publish(frame([("same",)] * 5, {"payload": "string"}))
-    assert topic.read().select("partition_no", "msg_offset").distinct().count() == 10
+def test_a_folder_topic_numbers_messages_without_reading_old_ones(spark, tmp_path, monkeypatch):
+    topic, payloads = FolderTopic(spark, str(tmp_path)), frame([("same",)] * 5, {"payload": "string"})
+    topic.append(messages(message(3, "first")))
+    topic.publish(payloads)
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTopic, "read", Mock(side_effect=AssertionError))
+        topic.publish(payloads.limit(0))
+        topic.publish(payloads.repartition(50))
+    offsets = {row.msg_offset for row in topic.read().collect()}
+    assert len(offsets) == 11 and max(offsets) < 10_000
 
 
 def test_a_kafka_topic_subscribes_and_maps_records_to_messages(spark, monkeypatch):
