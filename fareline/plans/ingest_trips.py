@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.frames import literal_frame
-from fareline.functions.numbers import or_zero
+from fareline.functions.numbers import exact_sum, finite, or_zero
 from fareline.operators import load_requests
 from fareline.operators.changes import row_changes
 from fareline.operators.load_requests import FAILED, INGESTED, NOT_AVAILABLE, PUBLICATION_LAG
@@ -64,6 +64,25 @@ def backfill_trips(
     return literal_frame(spark, report, _BACKFILL_REPORT)
 
 
+def load_landed_trips(spark: SparkSession, landing_dir: str, raw_dir: str) -> DataFrame:
+    """Backfill every month that has landed, and add control totals of what was stored of each.
+
+    They are the trips paid by card and those with a congestion fee, the passengers and the fares.
+    """
+    months = sorted(Landing(spark, landing_dir).trip_months())
+    report = backfill_trips(spark, landing_dir, raw_dir, months)
+    loaded = [row.month for row in report.filter(F.col("status") == INGESTED).collect()]
+    stored = RawLayer(spark, raw_dir).trips.read(loaded)
+    fee = F.col("congestion_fee") if "congestion_fee" in stored.columns else F.lit(None)
+    totals = stored.groupBy(F.col("file_month").alias("month")).agg(
+        F.count_if(F.col("payment_type") == 1).alias("card_rows"),
+        F.count(fee).alias("fee_rows"),
+        exact_sum(finite("passenger_count")).alias("passengers"),
+        exact_sum(finite("fare_amount")).alias("fare_total"),
+    )
+    return report.join(totals, "month", "left").fillna(0)
+
+
 def ingest_requested_trips(
     landing_dir: str, raw_dir: str, requests: DataFrame, lag: int = PUBLICATION_LAG
 ) -> DataFrame:

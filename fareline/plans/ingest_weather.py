@@ -12,7 +12,7 @@ from fareline.operators.load_requests import FAILED, INGESTED, PUBLICATION_LAG
 from fareline.operators.weather import listed_hours
 from fareline.schemas import WEATHER_DOWNLOAD
 from fareline.sources.landing import Landing
-from fareline.sources.raw import RawLayer, file_months
+from fareline.sources.raw import RawLayer, file_months, month_of_folder
 
 
 def backfill_weather(raw_dir: str, downloads: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def ingest_requested_weather(
     appears only when the write commits, so an interrupted load stores nothing of it.
     """
     raw = RawLayer(requests.sparkSession, raw_dir).weather
-    stored = set(file_months(raw.read_or_empty()))
+    stored = {month_of_folder(f"/{folder}") for folder in raw.stored_partitions()}
     offered = set(file_months(downloads.filter(parse_month(F.col("file_month")).isNotNull())))
     requests = load_requests.with_month(requests, lag)
 

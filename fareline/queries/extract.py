@@ -17,7 +17,7 @@ from fareline.sources.lake import Lake
 from fareline.sources.raw import RawLayer
 from fareline.sources.scratch import scratch_folder
 from fareline.sources.topics import FolderTopic
-from fareline.sources.trip_files import conform_trips
+from fareline.sources.trip_files import conform_trips, stream_trip_files
 
 # Trips may have further columns, and so may ``trip_reissues``, a later delivery of whole months.
 TABLES: dict[str, schemas.Columns] = {
@@ -56,6 +56,10 @@ class Extract:
         """Read a table's files as a stream, with its declared schema."""
         return follow_files(self.spark, self._glob(name), TABLES[name])
 
+    def trip_arrivals(self) -> DataFrame:
+        """The files of the trips as a stream of arrivals."""
+        return stream_trip_files(self.spark, self._glob("trips"))
+
     def topic(self) -> FolderTopic:
         """The ride messages as a topic to consume."""
         return FolderTopic(self.spark, self._glob("ride_messages"))

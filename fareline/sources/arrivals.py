@@ -1,4 +1,4 @@
-"""Following the Parquet files that arrive in a folder."""
+"""Following the files that arrive in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,8 +6,17 @@ from fareline.schemas import Columns, ddl
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+_FILE_ENTRY: Columns = {
+    "path": "string",
+    "modificationTime": "timestamp",
+    "length": "bigint",
+    "content": "binary",
+}
 
-def follow_files(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
+
+def follow_files(
+    spark: SparkSession, path: str, columns: Columns, file_format: str = "parquet", **options: str
+) -> DataFrame:
     """Read arriving files as a stream with a declared schema.
 
     A backlog is cut into batches that suit the cluster, so a failure repeats only one of them.
@@ -17,4 +26,9 @@ def follow_files(spark: SparkSession, path: str, columns: Columns, **options: st
         # By default Spark overlooks a new file that is dated a week before the newest one.
         "maxFileAge": "36500d",
     }
-    return spark.readStream.schema(ddl(columns)).options(**limits, **options).parquet(path)
+    return spark.readStream.schema(ddl(columns)).load(path, file_format, **limits, **options)
+
+
+def follow_paths(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Give the ``path`` of each arriving file as a stream, without opening it."""
+    return follow_files(spark, path, _FILE_ENTRY, "binaryFile", **options).select("path")

@@ -1,6 +1,9 @@
 """Reading trip files whose columns drift in case, order, type and number from month to month."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +11,9 @@ from pyspark.sql import functions as F
 from fareline.frames import union_by_name
 from fareline.functions.clock import utc_clock
 from fareline.schemas import TRIP, TRIP_TIMES, TRIP_ZONES
-from fareline.sources.arrivals import follow_files
+from fareline.session import run_together
+from fareline.sources import files
+from fareline.sources.arrivals import follow_paths
 
 REQUIRED_COLUMNS = (
     "vendorid",
@@ -18,7 +23,7 @@ REQUIRED_COLUMNS = (
     "trip_distance",
     "fare_amount",
 )
-_PARQUET_FILES = "*.parquet"
+_ALL_PARQUET_FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 
 
 def conform_trips(trips: DataFrame) -> DataFrame:
@@ -45,15 +50,38 @@ def conform_trips(trips: DataFrame) -> DataFrame:
     return trips.select(*first, *(declared(name, kind) for name, kind in TRIP.items()), *further)
 
 
+def read_listed_trip_files(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    """Read single Parquet files as one table that has every column of any of them.
+
+    One scan cannot read a column that is an integer in one file and a double in the next. So the
+    files are grouped by the columns in their footers, and each group is scanned and conformed.
+    """
+    layouts = run_together(spark, (partial(files.parquet_layout, spark, path) for path in paths))
+    groups = defaultdict(list)
+    for path, layout in zip(paths, layouts, strict=True):
+        groups[layout].append(files.literal(path))
+    scans = (spark.read.options(**options).parquet(*alike) for alike in groups.values())
+    return union_by_name(map(conform_trips, scans))
+
+
 def read_trip_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read Parquet files, or folders of files with one schema each, ignoring all other files.
+    """Read Parquet files and folders of them, however their columns differ. Ignore other files.
 
-    One scan cannot read a column that is an integer in one file and a double in the next, so each
-    path is read with its own schema and conformed before they are stacked.
+    Raises:
+        ValueError: There is no Parquet file, or one lacks a required column.
     """
-    return union_by_name(
-        conform_trips(spark.read.parquet(path, pathGlobFilter=_PARQUET_FILES)) for path in paths
-    )
+    folders = [path for path in paths if files.is_folder(spark, path)]
+    sources = [([folder], {"basePath": folder}) for folder in folders]
+    if others := [path for path in paths if path not in folders]:
+        sources.append((others, {}))
+    parts = []
+    for roots, options in sources:
+        listing = spark.read.load(roots, "binaryFile", **_ALL_PARQUET_FILES)
+        if found := sorted(map(unquote, listing.inputFiles())):
+            parts.append(read_listed_trip_files(spark, found, **options))
+    if not parts:
+        raise ValueError(f"no Parquet file in {', '.join(paths)}")
+    return union_by_name(parts)
 
 
 def read_trip_file_sets(
@@ -67,6 +95,5 @@ def read_trip_file_sets(
 
 
 def stream_trip_files(spark: SparkSession, path: str) -> DataFrame:
-    """Follow the trip files that arrive under a path. They must have the declared types."""
-    follow_all = {"pathGlobFilter": _PARQUET_FILES, "recursiveFileLookup": "true"}
-    return follow_files(spark, path, TRIP, **follow_all)
+    """Follow the trip files that arrive under a path, as a stream of their own paths."""
+    return follow_paths(spark, path, **_ALL_PARQUET_FILES)

@@ -13,6 +13,7 @@ from fareline.plans.ingest_zones import refresh_zones
 from fareline.schemas import RAW_TRIP, TRIP
 from fareline.sources.landing import Landing, read_lookup_lines
 from fareline.sources.raw import RawLayer
+from fareline.sources.trip_files import read_trip_files
 from tests.builders import (
     data_files,
     download,
@@ -24,7 +25,7 @@ from tests.builders import (
     write_parquet,
     write_text,
 )
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, plan_of, tuples
 
 HEADER = "LocationID,Borough,Zone,service_zone"
 
@@ -74,6 +75,26 @@ def test_months_whose_columns_drifted_are_read_as_one_table(spark, lake, raw):
     assert_same_rows(stored, [("2024-01", 1.0, 1.0), ("2024-02", 1.0, 0.5), ("2024-03", 1.0, None)])
 
 
+def test_a_folder_of_drifted_files_loses_no_column_and_is_scanned_once_per_layout(spark, tmp_path):
+    wider = {**TRIP, "passenger_count": "bigint", "fee": "double"}
+    for name, columns in {"a": TRIP, "b [1] 5%": TRIP, "c": wider, "d": wider}.items():
+        write_parquet(tmp_path / f"{name}.parquet", [trip(fee=0.75)], columns)
+    write_text(tmp_path / "notes.txt", "no trips")
+
+    stacked = read_trip_files(spark, str(tmp_path))
+
+    assert_same_rows(stacked.select("passenger_count", "fee"), [(1.0, None), (1.0, 0.75)] * 2)
+    assert plan_of(stacked).count("ReadSchema") == 2
+
+
+def test_loading_a_month_of_weather_reads_no_stored_month(spark, lake, raw):
+    for month in ("2024-01", "2024-02"):
+        write_text(f"{lake.landing}/weather/{month}.json", weather_body([f"{month}-10T00:00"]))
+        assert ingest_weather_month(spark, lake.landing, lake.raw, month).status == "ingested"
+        for stored in data_files(raw.weather.path):
+            write_text(stored, "unreadable")
+
+
 def test_all_files_of_a_month_are_loaded(spark, lake):
     for fleet in ("day", "night"):
         write_parquet(f"{lake.landing}/trips/{fleet}_2024-01.parquet", [trip()], TRIP)
