@@ -32,13 +32,13 @@ def to_two_places(amount_in_hundredths: Column | str) -> Column:
 
 
 def exact_sum(value: Column | str) -> Column:
-    """Aggregate: the sum, whatever the order of the rows."""
-    return F.sum(hundredths(value)) / 100
+    """Aggregate: the sum, whatever the order of the rows, or the plain one if that overflows."""
+    return F.coalesce(finite(F.sum(hundredths(value)) / 100), F.sum(value))
 
 
 def exact_mean(value: Column | str) -> Column:
     """Aggregate: the unrounded mean, whatever the order of the rows."""
-    return F.avg(hundredths(value)) / 100
+    return F.coalesce(finite(F.avg(hundredths(value)) / 100), F.avg(value))
 
 
 def rounded_sum(value: Column | str) -> Column:

@@ -1,12 +1,15 @@
 """Reading text that must be exactly one standard JSON object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fareline.schemas import Columns, ddl
 
 _STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "fareline_end_of_text"
+# A field name that no text can hold, by accident or by design.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 
 def is_json_object(text: Column) -> Column:

@@ -192,8 +192,21 @@ def event_count(events: DataFrame) -> DataFrame:
     return events.agg(F.count("*").alias("events_count"))
 
 
-def event_preview(events: DataFrame, n: int = PREVIEW_EVENTS) -> DataFrame:
-    """Show the ``n`` newest events, with coarse locations, beside the count of all events."""
+def event_listing(events: DataFrame) -> DataFrame:
+    """List all events in no order, with coarse locations, beside their count. None is shuffled."""
+    received = events.withColumnRenamed("received_at", "ingested_at")
+    listed = generalize_coordinates(received.select("event_id", *RIDE, "ingested_at"))
+    return listed.withColumn("events_count", event_count(events).scalar())
+
+
+def event_preview(events: DataFrame, n: int | None = PREVIEW_EVENTS) -> DataFrame:
+    """Show the ``n`` newest events, with coarse locations, beside the count of all events.
+
+    With ``n`` of ``None`` it shows them all, unsorted and so without a ``position``.
+    """
+    if n is None:
+        listed = generalize_coordinates(events.select("event_id", *RIDE))
+        return listed.withColumn("events_count", event_count(events).scalar())
     newest_first = (F.desc_nulls_last("event_time"), F.asc("event_id"))
     newest = events.select("event_id", *RIDE).orderBy(*newest_first).limit(n)
     return generalize_coordinates(newest).select(

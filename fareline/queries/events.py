@@ -15,6 +15,11 @@ def live_event_preview(spark: SparkSession, extract_dir: str) -> DataFrame:
     return events.event_preview(_ride_events(spark, extract_dir))
 
 
+def live_event_listing(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Every event, with coarse locations, beside the count of all."""
+    return events.event_listing(_ride_events(spark, extract_dir))
+
+
 def live_kpis(spark: SparkSession, extract_dir: str) -> DataFrame:
     """The headline figures and the high-amount alert."""
     return events.live_kpis(_ride_events(spark, extract_dir))

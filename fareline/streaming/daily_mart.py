@@ -1,6 +1,7 @@
 """Keeping silver and the daily mart current as trip files land, between monthly rebuilds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareline.operators import marts
@@ -8,33 +9,41 @@ from fareline.operators.cleaning import valid_trips, with_pickup_date
 from fareline.periods import REPORTING_PERIOD, Period
 from fareline.plans.silver import merge_into_silver
 from fareline.sources.lake import GoldLayer, SilverLayer
+from fareline.sources.trip_files import read_listed_trip_files
 from fareline.streaming.sinks import Upsert, start
 
 
 def track_daily_mart(
-    trips: DataFrame,
+    arrivals: DataFrame,
     silver_dir: str,
     gold_dir: str,
     checkpoint: str,
     every: str | None = None,
     period: Period = REPORTING_PERIOD,
 ) -> StreamingQuery:
-    """Merge arriving raw trips into silver and upsert the days they touch into the daily mart.
+    """Merge the files that ``stream_trip_files`` announces into silver, and update the daily mart.
 
-    A copy may arrive any number of batches after its original. Silver already remembers every
-    trip by date, so it takes the place of a state store as large as the data. The touched days
-    are then computed again from silver, which makes a repeated batch harmless.
+    They are read exactly as the monthly load reads them. A copy may arrive any number of batches
+    after its original. Silver already remembers every trip by date, so it takes the place of a
+    state store as large as the data. Of a batch's days, those are computed again whose number of
+    trips in silver is not that in the mart, which makes a repeated batch harmless.
     """
-    silver = SilverLayer(trips.sparkSession, silver_dir).trips
-    upsert = Upsert(GoldLayer(trips.sparkSession, gold_dir).kpi_daily, ["day"], checkpoint)
-
-    def touched_days(batch: DataFrame) -> DataFrame:
-        reported = with_pickup_date(valid_trips(batch)).filter(period.contains("pickup_date"))
-        stored = silver.read_partitions(silver.partitions_of(reported))
+    spark = arrivals.sparkSession
+    silver, mart = SilverLayer(spark, silver_dir).trips, GoldLayer(spark, gold_dir).kpi_daily
+    upsert = Upsert(mart, ["day"], checkpoint)
+
+    def changed_days(trips: DataFrame) -> DataFrame:
+        reported = with_pickup_date(valid_trips(trips)).filter(period.contains("pickup_date"))
+        touched = silver.read_partitions(silver.partitions_of(reported))
+        counted = touched.groupBy("pickup_date").agg(F.count("*").alias("nb_trips"))
+        outdated = counted.subtract(mart.read_or_empty().select("day", "nb_trips"))
+        stored = silver.read_partitions(silver.partitions_of(outdated))
         return marts.kpi_daily(marts.trip_totals(stored, by=("day",)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        merge_into_silver(silver_dir, batch)
-        upsert.apply(touched_days(batch), batch_id)
+        if paths := sorted(row.path for row in batch.collect()):
+            trips = read_listed_trip_files(spark, paths)
+            merge_into_silver(silver_dir, trips)
+            upsert.apply(lambda: changed_days(trips), batch_id)
 
-    return start(trips.writeStream.foreachBatch(store), checkpoint, every)
+    return start(arrivals.writeStream.foreachBatch(store), checkpoint, every)

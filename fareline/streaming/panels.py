@@ -3,16 +3,18 @@
 Their state has one row per label, hour or window. It grows with the calendar, not with the events.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fareline.functions.numbers import or_zero
 from fareline.operators import events as reports
 from fareline.operators.fleet import rides_by_local_hour, with_hourly_weather
 from fareline.operators.messages import decode_messages, serving_events
 from fareline.sources.lake import SilverLayer
 from fareline.sources.live import LiveLayer
-from fareline.streaming.sinks import append_to, overwrite_with, small_state, upsert_into
+from fareline.sources.tables import Table
+from fareline.streaming.sinks import append_to, overwrite_with, upsert_into
 
 
 def track_kpis(messages: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:
@@ -22,6 +24,22 @@ def track_kpis(messages: DataFrame, live_dir: str, every: str | None = None) ->
     return overwrite_with(figures, live.kpis, live.checkpoint("kpis"), every)
 
 
+def poll_live_figures(live: LiveLayer) -> DataFrame:
+    """Give in one row what the consumer and ``track_kpis`` have stored, also while they run."""
+
+    def stored_rows(table: Table) -> Column:
+        return table.read_or_empty().agg(F.count("*")).scalar()
+
+    figures = live.kpis.read_or_empty().agg(
+        or_zero(F.first("events_count")).alias("events_count"),
+        F.first("avg_amount").alias("avg_amount"),
+        *(or_zero(F.first(name)).alias(name) for name in ("sum_amount", "nb_anomalies")),
+    )
+    return figures.select(
+        stored_rows(live.archive).alias("archived"), stored_rows(live.rejects).alias("rejected"), "*"
+    )
+
+
 def track_panels(events: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:
     """Keep the borough, payment and amount panels current."""
     live = LiveLayer(events.sparkSession, live_dir)
@@ -39,12 +57,10 @@ def track_alerts(events: DataFrame, live_dir: str, every: str | None = None) ->
 def track_borough_windows(
     events: DataFrame, live_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each borough's sliding hours current. A late event rewrites only its own dates."""
+    """Keep each borough's sliding hours current. No window closes, so any late event counts."""
     live = LiveLayer(events.sparkSession, live_dir)
-    windows = reports.borough_windows(events).withColumn("day", F.col("window_start").cast("date"))
-    keys, checkpoint = ["window_start", "borough"], live.checkpoint("borough_windows")
-    with small_state(events.sparkSession):
-        return upsert_into(windows, live.borough_windows, keys, checkpoint, every)
+    windows, checkpoint = reports.borough_windows(events), live.checkpoint("borough_windows")
+    return upsert_into(windows, live.borough_windows, checkpoint, every)
 
 
 def track_weather_hours(

@@ -1,7 +1,7 @@
 """Three ways to keep a stored table current from a stream: append, overwrite and upsert."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,12 @@ from fareline.frames import cached
 from fareline.session import default_settings
 from fareline.sources import files
 from fareline.sources.tables import Table
+from fareline.sources.versions import KeyedTable, VersionedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
 REMOVED = "removed"
 
-_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
-_SMALL_STATE_PARTITIONS = 8
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,24 +32,6 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, _STATE_ON_DISK)
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Have queries started in this block keep their state in a few partitions.
-
-    Each batch writes a file for every state partition, and their number is fixed at the first
-    start. A cluster's shuffle width would be far too many for a state of some thousand rows.
-    """
-    chosen = spark.conf.get(_SHUFFLE_WIDTH, None)
-    spark.conf.set(_SHUFFLE_WIDTH, _SMALL_STATE_PARTITIONS)
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(_SHUFFLE_WIDTH)
-        else:
-            spark.conf.set(_SHUFFLE_WIDTH, chosen)
-
-
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that runs at an interval, or else once over what has arrived."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -64,16 +45,18 @@ def append_to(rows: DataFrame, table: Table, checkpoint: str, every: str | None)
 
 
 def overwrite_with(
-    totals: DataFrame, table: Table, checkpoint: str, every: str | None, finish: Step | None = None
+    totals: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    every: str | None,
+    finish: Step | None = None,
 ) -> StreamingQuery:
     """Store the whole result of a small aggregate after each batch, passed through ``finish``."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
         table.overwrite((finish(batch) if finish else batch).select(*table.columns))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
-    with small_state(totals.sparkSession):
-        return start(writer, checkpoint, every)
+    return start(totals.writeStream.outputMode("complete").foreachBatch(store), checkpoint, every)
 
 
 class Upsert:
@@ -91,20 +74,18 @@ class Upsert:
             table.spark, f"{checkpoint}/staged", {**table.columns, REMOVED: "boolean"}
         )
 
-    def is_staged(self, batch_id: int) -> bool:
-        """Whether an earlier attempt at this batch got as far as staging it."""
-        return files.exists(self.table.spark, self._marker(batch_id))
+    def apply(self, find_changes: Callable[[], DataFrame], batch_id: int) -> None:
+        """Insert or replace the changed rows by key, and delete those with ``removed`` set.
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace the changed rows by key, and delete those with ``removed`` set."""
-        if not self.is_staged(batch_id):
-            self._stage(changes)
-            files.touch(self.table.spark, self._marker(batch_id))
+        The changes are not asked for if an earlier attempt has staged them, and perhaps torn the
+        table that they are derived from.
+        """
+        marker = f"{self.staged.path}/_batch-{batch_id}"
+        if not files.exists(self.table.spark, marker):
+            self._stage(find_changes())
+            files.touch(self.table.spark, marker)
         self._publish()
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.staged.path}/_batch-{batch_id}"
-
     def _stage(self, changes: DataFrame) -> None:
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
@@ -114,7 +95,7 @@ class Upsert:
             else:
                 stored = self.table.read_or_empty()
             unchanged = stored.join(changed, self.keys, "left_anti")
-            self.staged.overwrite(unchanged.withColumn(REMOVED, F.lit(False)).unionByName(changed))
+            self.staged.start_over(unchanged.withColumn(REMOVED, F.lit(False)).unionByName(changed))
 
     def _publish(self) -> None:
         staged = self.staged.read()
@@ -126,15 +107,9 @@ class Upsert:
 
 
 def upsert_into(
-    totals: DataFrame, table: Table, keys: Sequence[str], checkpoint: str, every: str | None
+    totals: DataFrame, table: KeyedTable, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Upsert by key those rows of an aggregate that each batch changes."""
-    upsert = Upsert(table, keys, checkpoint)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if upsert.is_staged(batch_id):
-            # The aggregate's state is saved only by computing the batch.
-            batch.write.format("noop").mode("append").save()
-        upsert.apply(batch, batch_id)
-
-    return start(totals.writeStream.outputMode("update").foreachBatch(store), checkpoint, every)
+    """Upsert those rows of an aggregate that each batch changes. Its state is kept on disk."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    with state_on_disk(totals.sparkSession):
+        return start(writer, checkpoint, every)

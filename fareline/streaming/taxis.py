@@ -9,20 +9,14 @@ from fareline.operators import fleet
 from fareline.sources.live import LiveLayer
 from fareline.streaming.sinks import Upsert, start, state_on_disk, upsert_into
 
-# Part of the stored layout: a table written with one number cannot be continued with another.
-TAXI_BUCKETS = 16
-
 
 def track_latest_rides(
     events: DataFrame, live_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each taxi's latest ride and coarse position into a table keyed by taxi."""
     live = LiveLayer(events.sparkSession, live_dir)
-    bucket = F.pmod(F.hash("taxi_id"), F.lit(TAXI_BUCKETS))
-    latest = fleet.latest_rides(events).withColumn("bucket", bucket)
-    with state_on_disk(events.sparkSession):
-        checkpoint = live.checkpoint("latest_rides")
-        return upsert_into(latest, live.latest_rides, ["taxi_id"], checkpoint, every)
+    checkpoint = live.checkpoint("latest_rides")
+    return upsert_into(fleet.latest_rides(events), live.latest_rides, checkpoint, every)
 
 
 def track_rides(events: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:
@@ -62,10 +56,13 @@ def track_shifts(events: DataFrame, live_dir: str, every: str | None = None) ->
     upsert = Upsert(live.shifts, fleet.SHIFT_KEY, checkpoint)
     partition = {"first_day": F.to_date("shift_start"), "last_day": F.to_date("shift_end")}
 
+    def changes(arrived: DataFrame) -> DataFrame:
+        near = _spanning(live.shifts.read_or_empty(), fleet.days_in_reach(arrived))
+        return fleet.shift_changes(near, arrived).withColumns(partition)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(fleet.taxi_shifts(batch)) as arrived:
-            near = _spanning(live.shifts.read_or_empty(), fleet.days_in_reach(arrived))
-            upsert.apply(fleet.shift_changes(near, arrived).withColumns(partition), batch_id)
+            upsert.apply(lambda: changes(arrived), batch_id)
 
     fares = events.select("taxi_id", "event_time", "fare")
     return start(fares.writeStream.foreachBatch(store), checkpoint, every)

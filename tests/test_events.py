@@ -139,3 +139,27 @@ def test_values_at_ranks_equal_those_of_a_sorted_list(spark):
         counts, ["key"], {"middle": upper_middle_rank, "p99": percentile_rank(99)}
     )
     assert_same_rows(found, expected)
+
+
+def test_no_unknown_field_causes_a_reject_but_a_speed_beyond_an_int_does(spark):
+    found = decoded(payload(fareline_end_of_text=True), payload(speed=3_000_000_000))
+    assert tuples(found.orderBy("msg_offset").select("field")) == [(None,), ("speed",)]
+    assert found.filter("reason = 'malformed'").isEmpty()
+
+
+def test_a_huge_finite_amount_gives_finite_figures(spark):
+    figures = reports.live_kpis(events(event(1, total_amount="1e307"))).first()
+    assert (figures.avg_amount, figures.sum_amount) == (1e307, 1e307)
+
+
+def test_event_ids_neither_collide_nor_overflow(spark):
+    places = [(offset, part) for offset in (0, 1, 2**48, 2**63 - 1) for part in (0, 1000, 2**15)]
+    sent = messages(*(message(offset, payload(), partition_no=part) for offset, part in places))
+    rides = codec.ride_events(codec.decode_messages(sent))
+    assert rides.select("event_id").distinct().count() == len(places)
+
+
+def test_a_preview_without_a_limit_shows_every_event_beside_their_count(spark):
+    preview = reports.event_preview(events(*map(event, range(12))), None)
+    shown = preview.select("event_id", "pickup_lat", "events_count")
+    assert_same_rows(shown, [(n, 40.71, 12) for n in range(12)])

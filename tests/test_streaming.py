@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 from random import Random
 from typing import NamedTuple
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +20,9 @@ from fareline.sources.lake import GoldLayer, SilverLayer
 from fareline.sources.live import LiveLayer
 from fareline.sources.tables import Table
 from fareline.sources.topics import FolderTopic
+from fareline.sources.trip_files import stream_trip_files
 from fareline.streaming import panels, taxis
+from fareline.streaming.compaction import compact_archive
 from fareline.streaming.consumer import consume, consumer_totals
 from fareline.streaming.daily_mart import track_daily_mart
 from fareline.streaming.publisher import publish_events, relay_events
@@ -43,7 +46,8 @@ def weather_hours(stream, lake):
 
 
 def daily_mart(stream, lake):
-    return track_daily_mart(stream, lake.silver, lake.gold, f"{lake.live}/checkpoints/daily_mart")
+    arrivals = stream_trip_files(stream.sparkSession, lake.landing)
+    return track_daily_mart(arrivals, lake.silver, lake.gold, f"{lake.live}/checkpoints/daily_mart")
 
 
 TRACKERS = {
@@ -232,3 +236,39 @@ def test_published_tables_and_streams_reach_the_live_table(spark, topic, live, t
 
     assert_same_rows(live.events.read().select("taxi_id", "pickup_lat"), [(1, 40.71), (3, 40.71)])
     assert tuples(live.rejects.read().select("field")) == [("taxi_id",)]
+
+
+def test_a_consumer_keeps_its_outputs_and_rereads_nothing_after_a_clean_stop(
+    topic, live, monkeypatch
+):
+    consume(topic, live.folder, outputs=["archive"]).awaitTermination()
+    with pytest.raises(ValueError, match="cannot change"):
+        consume(topic, live.folder)
+    topic.append(messages(message(1, payload())))
+    monkeypatch.setattr(Table, "append_missing", Mock(side_effect=AssertionError))
+    consume(topic, live.folder, outputs=["archive"]).awaitTermination()
+    assert offsets(live.archive) == [1]
+
+
+def test_an_interrupted_compaction_is_finished_by_the_next(spark, topic, live, monkeypatch):
+    def lose_a_file(table, _rows):
+        Path(min(data_files(table.path))).unlink()
+        raise OSError("connection lost")
+
+    closed, still_open = date(2025, 3, 5), date(2025, 3, 6)
+    for n, text in enumerate([None, "", "{\n"]):
+        topic.append(messages(message(n, text), message(10 + n, text, str(still_open))))
+        consume(topic, live.folder, outputs=["archive"]).awaitTermination()
+    stored = tuples(live.archive.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
+        patch.setattr(Table, "overwrite_partitions", lose_a_file)
+        compact_archive(spark, live.archive.path, still_open)
+
+    compact_archive(spark, live.archive.path, still_open)
+    compacted = data_files(live.archive.path)
+    report = compact_archive(spark, live.archive.path, still_open)
+    consume(topic, live.folder, outputs=["archive"]).awaitTermination()
+
+    assert tuples(report) == [(closed, True, 1, 1), (still_open, False, 3, 3)]
+    assert data_files(live.archive.path) == compacted
+    assert_same_rows(live.archive.read(), stored)
