@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -99,6 +100,12 @@ def valid_trips(raw: DataFrame) -> DataFrame:
     return within_limits(drop_missing(raw))
 
 
+def pickup_dates(raw: DataFrame) -> set[date]:
+    """The dates on which raw trips put anything into silver."""
+    dates = with_pickup_date(valid_trips(raw)).select("pickup_date").distinct()
+    return {row.pickup_date for row in dates.collect()}
+
+
 def clean_trips(raw: DataFrame) -> DataFrame:
     """Turn raw trips into silver trips: valid, distinct, dated and without the vendor's id.
 

@@ -1,9 +1,11 @@
 """The stretches of the calendar that marts and reports cover."""
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import groupby
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,9 @@ class Period:
         """The number of dates in the period."""
         return (self.last - self.first).days + 1
 
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     def contains(self, day: str) -> Column:
         """Test a date column, as a plain range that prunes partitions and row groups."""
         return F.col(day).between(self.first, self.last)
@@ -54,5 +59,16 @@ class Season:
         return reduce(or_, (self.period(year).contains(day) for year in self.years))
 
 
+def among_days(day: str, days: Iterable[date]) -> Column:
+    """Test a date column against some days, as ranges. Unlike a list, those reach a scan of times."""
+    runs = groupby(enumerate(sorted(set(days))), lambda entry: entry[1].toordinal() - entry[0])
+    spans = ([found for _, found in run] for _, run in runs)
+    tests = [Period(span[0], span[-1]).contains(day) for span in spans] or [F.lit(False)]
+    # Joined in pairs, hundreds of ranges still make a shallow expression.
+    while len(tests) > 1:
+        tests = [reduce(or_, tests[start : start + 2]) for start in range(0, len(tests), 2)]
+    return tests[0]
+
+
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2025, 3, 31))
 FIRST_QUARTERS = Season(years=(2024, 2025), first_month=1, last_month=3)

@@ -1,5 +1,7 @@
 """The mart job, from silver to gold."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +10,11 @@ from pyspark.sql import functions as F
 from fareline.frames import cached
 from fareline.operators import marts
 from fareline.operators.changes import revenue_changes
-from fareline.operators.cleaning import clean_trips, valid_trips, with_pickup_date
+from fareline.operators.cleaning import clean_trips, pickup_dates
 from fareline.operators.quality import control_totals
 from fareline.operators.weather import weather_daily
 from fareline.operators.zones import normalize_zones
-from fareline.periods import REPORTING_PERIOD, Period
+from fareline.periods import REPORTING_PERIOD, Period, among_days
 from fareline.session import run_together
 from fareline.sources.lake import GoldLayer, SilverLayer
 from fareline.sources.raw import RawLayer, file_months
@@ -27,11 +29,21 @@ def store_marts(
     weather: DataFrame,
     zones: DataFrame,
     with_export: bool = True,
+    only_days: Collection[date] | None = None,
 ) -> list[Table]:
     """Replace the marts from a single pass over clean trips, and return the tables written.
 
-    The export may be left out where only the warehouse is fed, which does not read it.
+    The export may be left out where only the warehouse is fed, which does not read it. With
+    ``only_days``, the marts that are stored by day keep the files of all other days.
     """
+
+    def store(table: Table, rows: DataFrame) -> None:
+        if only_days is None or not table.partition_by or not table.exists():
+            table.overwrite(rows)
+        else:
+            partitions = [f"day={day}" for day in only_days]
+            table.replace_partitions(partitions, rows.filter(among_days("day", only_days)))
+
     with cached(marts.trip_totals(trips)) as totals:
         daily = marts.kpi_daily(totals)
         contents = [
@@ -42,8 +54,7 @@ def store_marts(
         ]
         if with_export:
             contents.append((gold.api_exports, marts.zone_day_export(totals, zones)))
-        writes = (partial(table.overwrite, rows) for table, rows in contents)
-        run_together(trips.sparkSession, writes)
+        run_together(trips.sparkSession, (partial(store, *content) for content in contents))
     return [table for table, _ in contents]
 
 
@@ -53,10 +64,12 @@ def build_gold(
     silver_dir: str,
     gold_dir: str,
     period: Period = REPORTING_PERIOD,
+    only_days: Collection[date] | None = None,
 ) -> DataFrame:
     """Replace the five marts, and return the control totals of what was stored.
 
-    Only the period's partitions of silver are scanned. Zone names come from the raw layer.
+    Only the period's partitions of silver are scanned. Zone names come from the raw layer. Where
+    silver has changed on ``only_days``, no other day's folder is rewritten.
     """
     silver = SilverLayer(spark, silver_dir)
     written = store_marts(
@@ -64,6 +77,7 @@ def build_gold(
         silver.trips.read().filter(period.contains("pickup_date")),
         silver.weather.read(),
         normalize_zones(RawLayer(spark, raw_dir).zones.read()),
+        only_days=only_days,
     )
     return control_totals({table.name: table.read() for table in written})
 
@@ -97,12 +111,11 @@ def refresh_revenue_mart(
     raw, delivery = raw.select(shared), delivery.select(shared)
     is_replaced = F.col("file_month").isin(file_months(delivery))
 
-    touched = with_pickup_date(valid_trips(raw.filter(is_replaced).union(delivery)))
-    dates = touched.filter(period.contains("pickup_date")).select("pickup_date").distinct()
-    days = [row.pickup_date for row in dates.collect()]
+    touched = pickup_dates(raw.filter(is_replaced).union(delivery))
+    days = [day for day in touched if day in period]
 
     current = raw.filter(~is_replaced).union(delivery)
-    with cached(_zone_day_revenue(current, F.col("pickup_date").isin(days))) as recomputed:
+    with cached(_zone_day_revenue(current, among_days("pickup_date", days))) as recomputed:
         stored = mart.read().filter(F.col("day").isin(days))
         # The list is stored because the files that it was derived from are about to be replaced.
         changes = materialize(revenue_changes(stored, recomputed))

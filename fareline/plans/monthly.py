@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators.load_requests import NOT_AVAILABLE, PUBLICATION_LAG, utc_today
+from fareline.operators.load_requests import FAILED, NOT_AVAILABLE, PUBLICATION_LAG, utc_today
 from fareline.periods import REPORTING_PERIOD, Period
 from fareline.plans.gold import build_gold
 from fareline.plans.ingest_trips import ingest_trip_month
@@ -38,6 +38,14 @@ class MonthlyRun:
         return self.stages == STAGES
 
 
+class WeatherLoadError(ValueError):
+    """The month's weather is absent or broken. ``run`` says what was loaded all the same."""
+
+    def __init__(self, run: MonthlyRun) -> None:
+        super().__init__(f"no sound weather for {run.month}, so nothing was rebuilt")
+        self.run = run
+
+
 def _log_row_counts(stage: str, report: DataFrame) -> None:
     if log.isEnabledFor(logging.INFO):
         counts = report.groupBy("table_name").sum("row_count").collect()
@@ -54,24 +62,27 @@ def run_month(
     period: Period = REPORTING_PERIOD,
     warehouse: Warehouse | None = None,
     stop_after: str = STAGES[-1],
+    require_weather: bool = False,
 ) -> MonthlyRun:
     """Load one month's trips and weather, then rebuild silver, gold and the warehouse in turn.
 
     If the month's trips are not published yet, the run ends cleanly and rebuilds nothing. If they
     are stored already it still rebuilds, so a run that was stopped is finished by starting it
-    again. A month without weather is no obstacle. A stage that fails raises, and no later stage
-    starts.
+    again. A stage that fails raises, and no later stage starts.
 
     Args:
         month: The month as ``yyyy-MM``; by default the one ``lag`` months before ``run_date``.
         warehouse: Where to publish; by default the lake's warehouse folder.
         stop_after: The last stage to run, for instance to inspect silver before publishing.
+        require_weather: Raise ``WeatherLoadError`` instead of going on without the month's weather.
     """
     stages = STAGES[: STAGES.index(stop_after) + 1]
     request = (spark, lake.landing, lake.raw, month, run_date or utc_today(), lag)
     loads = [partial(ingest_trip_month, *request), partial(ingest_weather_month, *request)]
     trips, weather = run_together(spark, loads)
     log.info("%s: trips %s, weather %s", trips.month, trips.status, weather.status)
+    if require_weather and weather.status == FAILED:
+        raise WeatherLoadError(MonthlyRun(trips.month, trips.status, weather.status, stages=()))
     if trips.status == NOT_AVAILABLE:
         stages = ()
 

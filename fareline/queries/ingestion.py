@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.plans import ingest_trips, ingest_weather, ingest_zones
-from fareline.queries.extract import Extract, scratch_lake
+from fareline.plans.gold import build_gold
+from fareline.plans.republish import apply_republished_months
+from fareline.plans.silver import build_silver
+from fareline.plans.warehouse import publish_warehouse
+from fareline.queries.extract import Extract, scratch_lake, seed_raw_layer
+from fareline.sources.lake import SilverLayer
 from fareline.sources.landing import Landing
 from fareline.sources.raw import RawLayer
+from fareline.sources.scratch import materialize
 from fareline.sources.trip_files import read_trip_file_sets
+from fareline.sources.warehouses import FolderWarehouse
 
 
 def trips_backfill(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -33,6 +40,31 @@ def trips_month_replace(spark: SparkSession, extract_dir: str) -> DataFrame:
     return ingest_trips.replace_trip_months(lake.raw, extract.raw_trips("trip_reissues"))
 
 
+def republished_months_run(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """Build a whole lake, carry the republished files through it, and report on each day."""
+    extract, lake = Extract(spark, extract_dir), scratch_lake(spark)
+    silver, warehouse = SilverLayer(spark, lake.silver).trips, FolderWarehouse(spark, lake.warehouse)
+
+    def silver_days(name: str) -> DataFrame:
+        return silver.read().groupBy(F.col("pickup_date").alias("day")).agg(F.count("*").alias(name))
+
+    downloads = extract.table("weather_docs")
+    seed_raw_layer(lake.raw, extract.raw_trips(), downloads, extract.zone_lookup())
+    build_silver(spark, lake.raw, lake.silver)
+    build_gold(spark, lake.raw, lake.silver, lake.gold)
+    publish_warehouse(spark, lake.gold, warehouse)
+    before = materialize(silver_days("silver_before"))
+
+    apply_republished_months(lake, extract.raw_trips("trip_reissues"))
+
+    days = before.join(silver_days("silver_after"), "day", "full").fillna(0)
+    facts = warehouse.read("fact_trips").select(
+        F.col("date_id").alias("day"), "nb_trips", "total_revenue_usd"
+    )
+    zones = warehouse.read("dm_performance").groupBy("day").agg(F.count("*").alias("nb_zones"))
+    return days.join(facts, "day", "left").join(zones, "day", "left")
+
+
 def trip_files_union(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Read the first and the republished trip files, whose columns differ, as one table."""
     extract = Extract(spark, extract_dir)

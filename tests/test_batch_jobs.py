@@ -1,5 +1,6 @@
 """The jobs from the raw layer to the warehouse: failures, restarts and incremental updates."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -10,13 +11,14 @@ from fareline.operators.cleaning import clean_trips
 from fareline.operators.quality import EmptyTableError
 from fareline.periods import Period
 from fareline.plans.gold import build_gold, build_revenue_mart, refresh_revenue_mart
-from fareline.plans.monthly import run_month
+from fareline.plans.monthly import WeatherLoadError, run_month
+from fareline.plans.republish import apply_republished_months
 from fareline.plans.silver import build_silver, merge_into_silver, store_silver
 from fareline.plans.warehouse import publish_warehouse
 from fareline.queries.extract import seed_raw_layer
 from fareline.schemas import TRIP, ZONE_LOOKUP
-from fareline.sources.lake import GoldLayer, SilverLayer
-from fareline.sources.tables import MissingTableError
+from fareline.sources.lake import GoldLayer, Lake, SilverLayer
+from fareline.sources.tables import MissingTableError, Table, TornTableError
 from fareline.sources.warehouses import FolderWarehouse
 from tests.builders import (
     data_files,
@@ -150,3 +152,41 @@ def test_a_refresh_applies_its_changes_to_the_changed_days_only(spark, lake):
     assert_same_rows(mart.read(), GoldLayer(spark, lake.warehouse).zone_day_revenue.read())
     assert refresh_revenue_mart(lake.gold, raw, delivery).isEmpty()
     assert data_files(mart.path) == after
+
+
+def test_a_half_loaded_month_fails_the_rebuild_and_leaves_silver(spark, seeded, monkeypatch):
+    build_silver(spark, seeded.raw, seeded.silver)
+    stored = data_files(seeded.silver)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "mark_complete", Mock(side_effect=OSError))
+        apply_republished_months(seeded, trips(trip(vendorid=5)))
+
+    with pytest.raises(TornTableError, match="2024-01"):
+        run_month(spark, seeded, "2024-02")
+    assert data_files(seeded.silver) == stored and not Path(seeded.gold).exists()
+
+
+def test_a_strict_run_fails_on_broken_weather_but_keeps_the_trips(spark, seeded):
+    write_text(f"{seeded.landing}/weather/2024-02.json", '{"cut off for the test')
+    with pytest.raises(WeatherLoadError) as failure:
+        run_month(spark, seeded, "2024-02", require_weather=True)
+    assert failure.value.run.trip_status == "ingested" and not Path(seeded.silver).exists()
+
+
+def test_republishing_equals_a_rebuild_even_after_a_stop(spark, seeded, tmp_path, monkeypatch):
+    run_month(spark, seeded, "2024-02")
+    delivery = trips(trip("2024-02-11"), trip(fare_amount=30, file_month="2024-02"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_empty_partition", Mock(side_effect=OSError))
+        apply_republished_months(seeded, delivery)
+    assert not SilverLayer(spark, seeded.silver).trips.exists()
+    assert facts(spark, seeded) == [(JANUARY, 2), (FEBRUARY, 1)]
+
+    apply_republished_months(seeded, delivery)
+
+    rebuilt = replace(Lake.under(f"{tmp_path}/rebuilt"), raw=seeded.raw)
+    run_month(spark, rebuilt, "2024-02", stop_after="gold")
+    assert facts(spark, seeded) == [(JANUARY, 2), (date(2024, 2, 11), 1)]
+    for table in (*Path(rebuilt.silver).iterdir(), *Path(rebuilt.gold).iterdir()):
+        kept_current = spark.read.parquet(f"{tmp_path}/{table.parent.name}/{table.name}")
+        assert_same_rows(kept_current, spark.read.parquet(str(table)))

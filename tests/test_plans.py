@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the library behaves on large data."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
@@ -8,7 +9,7 @@ from fareline import frames
 from fareline.operators import marts
 from fareline.operators.cleaning import clean_trips
 from fareline.operators.messages import decode_messages, serving_events
-from fareline.periods import REPORTING_PERIOD
+from fareline.periods import REPORTING_PERIOD, among_days
 from fareline.queries.catalog import QUERIES
 from fareline.queries.extract import Extract
 from fareline.session import default_settings
@@ -35,6 +36,22 @@ def test_limits_and_period_reach_the_scan_below_the_deduplication(extract):
     assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-01" in scan
 
 
+def test_scattered_days_reach_the_scan_as_ranges_of_pickup_times(extract):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(450) if n % 3]
+    chosen = extract.clean_trips().filter(among_days("pickup_date", days))
+    (scan,) = steps(chosen, "Scan")
+    assert "And(GreaterThanOrEqual(tpep_pickup_datetime,2024-01-02T00:00),LessThan(" in scan
+    assert {row.pickup_date for row in chosen.select("pickup_date").collect()} <= set(days)
+
+
+def test_a_late_trip_is_merged_without_shuffling_its_stored_day(spark, lake):
+    silver = SilverLayer(spark, lake.silver).trips
+    silver.overwrite(clean_trips(trips(trip())))
+    with default_settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = plan_of(silver.missing_rows(clean_trips(trips(trip(vendorid=2)))))
+    assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Project|Filter).*\n)*.*Scan parquet", plan)
+
+
 def test_the_daily_mart_shuffles_trips_once_and_then_only_totals(extract):
     of_trips, of_totals = steps(extract.daily(), "Exchange")
     assert "tpep_dropoff_datetime" in of_trips and "tpep_dropoff_datetime" not in of_totals
