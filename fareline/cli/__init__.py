@@ -18,6 +18,8 @@ from fareline.session import build_session
 
 log = logging.getLogger("fareline")
 
+MAX_PRINTED_ROWS = 200_000
+
 COMMANDS: tuple[Command, ...] = (*batch.COMMANDS, *streams.COMMANDS, *answers.COMMANDS)
 
 
@@ -40,7 +42,10 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.write.parquet(output)
         return
     lines = result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    for (line,) in lines.toLocalIterator():
+    rows = lines.take(MAX_PRINTED_ROWS + 1)
+    if len(rows) > MAX_PRINTED_ROWS:
+        raise ValueError(f"the result has more than {MAX_PRINTED_ROWS} rows, so it needs --output")
+    for (line,) in rows:
         print(line)
 
 
@@ -51,11 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif result is not None:
+            _deliver(result, args.output)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None:
-        _deliver(result, args.output)
     return 0

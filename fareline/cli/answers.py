@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareline.cli.options import AddOptions, Command, argument, lake_of, lake_options
 from fareline.plans.lake_reader import LakeReader
-from fareline.plans.serving import REPORTS
+from fareline.plans.serving import REPORTS, ROW_LEVEL, UNDATED
 from fareline.queries.catalog import QUERIES
 
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give a dashboard figure, an insight, a model's result or an audit from the stored tables."""
+    if args.name in UNDATED and (args.date_from or args.date_to):
+        raise ValueError(f"the report {args.name} takes no dates")
+    if args.name in ROW_LEVEL and not args.output:
+        raise ValueError(f"the report {args.name} has a row for each ride, so it needs --output")
     return REPORTS[args.name](LakeReader(spark, lake_of(args), args.date_from, args.date_to))
 
 

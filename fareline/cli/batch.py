@@ -22,6 +22,7 @@ from fareline.plans import ingest_weather as weather_loads
 from fareline.plans import ingest_zones as zone_loads
 from fareline.plans.gold import build_gold, build_revenue_mart, refresh_revenue_mart
 from fareline.plans.monthly import STAGES, run_month
+from fareline.plans.republish import apply_republished_months
 from fareline.plans.silver import build_silver, merge_into_silver
 from fareline.plans.warehouse import publish_warehouse
 from fareline.sources.landing import Landing, read_lookup_lines
@@ -41,6 +42,12 @@ def backfill_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return trip_loads.backfill_trips(spark, lake.landing, lake.raw, months)
 
 
+def load_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load every landed month of trips, and give control totals of each."""
+    lake = lake_of(args)
+    return trip_loads.load_landed_trips(spark, lake.landing, lake.raw)
+
+
 def ingest_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one month of trips, unless it is stored or not published yet."""
     lake, request = lake_of(args), single_request(spark, args.month, args.run_date)
@@ -48,9 +55,10 @@ def ingest_trips(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def replace_trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace stored months by their republished files, and report how they changed."""
-    lake = lake_of(args)
-    return trip_loads.replace_trip_months(lake.raw, Landing(spark, lake.landing).trips(args.months))
+    """Replace stored months by their republished files, in every layer that has been built."""
+    lake, database = lake_of(args), warehouse_of(spark, args) if args.jdbc_url else None
+    delivery = Landing(spark, lake.landing).trips(args.months)
+    return apply_republished_months(lake, delivery, period_of(args), database)
 
 
 def backfill_weather(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -122,18 +130,24 @@ def monthly(spark: SparkSession, args: Namespace) -> DataFrame:
         period=period_of(args),
         warehouse=warehouse_of(spark, args),
         stop_after=args.stop_after,
+        require_weather=args.require_weather,
     )
     return literal_frame(spark, [[getattr(run, name) for name in _RUN_REPORT]], _RUN_REPORT)
 
 
 _MONTHS = argument("months", nargs="+", metavar="YYYY-MM")
 _STOP_AFTER = argument("--stop-after", choices=STAGES, default=STAGES[-1])
+_REQUIRE_WEATHER = argument(
+    "--require-weather", action="store_true", help="fail if the weather is absent or broken"
+)
+_ALL_LAYERS = [lake_options, period_options, warehouse_options]
 
 COMMANDS = (
-    Command(monthly, [lake_options, month_options, period_options, warehouse_options, _STOP_AFTER]),
+    Command(monthly, [*_ALL_LAYERS, month_options, _STOP_AFTER, _REQUIRE_WEATHER]),
+    Command(load_trips, [lake_options]),
     Command(backfill_trips, [argument("months", nargs="*", metavar="YYYY-MM"), lake_options]),
     Command(ingest_trips, [lake_options, month_options]),
-    Command(replace_trips, [_MONTHS, lake_options]),
+    Command(replace_trips, [_MONTHS, *_ALL_LAYERS]),
     Command(backfill_weather, [lake_options]),
     Command(ingest_weather, [lake_options, month_options]),
     Command(refresh_zones, [argument("file"), lake_options]),

@@ -20,6 +20,7 @@ from fareline.operators.messages import decode_messages, ride_events
 from fareline.sources.live import LiveLayer
 from fareline.sources.trip_files import stream_trip_files
 from fareline.streaming import consumer, daily_mart, panels, publisher, taxis
+from fareline.streaming.compaction import TARGET_FILE_BYTES, compact_archive
 from fareline.streaming.replay import replay_archive
 
 _EVENT_TRACKERS = {
@@ -49,8 +50,17 @@ def replay(spark: SparkSession, args: Namespace) -> DataFrame:
     return replay_archive(spark, lake_of(args).live, args.since)
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of the archive's closed days."""
+    archive = LiveLayer(spark, lake_of(args).live).archive
+    return compact_archive(spark, archive.path, args.before, args.file_bytes)
+
+
 def track(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep one table of the live layer current from the topic."""
+    if args.state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", args.state_partitions)
     lake, messages = lake_of(args), topic_of(spark, args).stream()
     if args.table == "kpis":
         return panels.track_kpis(messages, lake.live, args.every)
@@ -75,11 +85,17 @@ _FROM_BEGINNING = argument(
 )
 _TABLE = argument("table", choices=TRACKED_TABLES)
 _SINCE = argument("--since", required=True, type=date.fromisoformat, help="first date of receipt")
+_BEFORE = argument("--before", required=True, type=date.fromisoformat, help="first open day")
+_FILE_BYTES = argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="size to aim at")
+_STATE_PARTITIONS = argument(
+    "--state-partitions", type=int, help="fixed at the first start; default: the shuffle width"
+)
 
 COMMANDS = (
     Command(publish, [argument("events"), lake_options, topic_options]),
     Command(consume, [lake_options, topic_options, _EVERY, _FROM_BEGINNING]),
     Command(replay, [lake_options, _SINCE]),
-    Command(track, [_TABLE, lake_options, topic_options, _EVERY]),
+    Command(compact, [lake_options, _BEFORE, _FILE_BYTES]),
+    Command(track, [_TABLE, lake_options, topic_options, _EVERY, _STATE_PARTITIONS]),
     Command(track_trips, [argument("folder"), lake_options, period_options, _EVERY]),
 )

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.frames import broadcast_if_small
-from fareline.functions.clock import parse_day
+from fareline.frames import broadcast_if_small, union_by_name
+from fareline.functions.clock import month_text, parse_day
 from fareline.functions.labels import month_label
 from fareline.functions.numbers import exact_mean, exact_sum, hundredths, or_zero, to_two_places
 from fareline.periods import FIRST_QUARTERS, Period, Season
@@ -161,6 +161,43 @@ def top_zones(zone_mart: DataFrame, k: int = TOP_ZONES) -> DataFrame:
     )
 
 
+def scaled_figures(
+    daily: DataFrame, zone_mart: DataFrame, season: Season = FIRST_QUARTERS
+) -> DataFrame:
+    """Give a season's revenue and trips in millions, and the best zones' revenue in thousands.
+
+    Each ``panel`` and ``item`` has its unrounded ``value``. The ``label`` of a revenue is rounded
+    to one decimal, as in $1.0M, and that of trips is cut to two, as in 0.20M.
+    """
+    days = daily.filter(season.contains("day")).withColumn("month", month_text("day"))
+    sums = days.rollup("month").agg(
+        F.sum(hundredths("total_revenue_usd")).alias("cents"), F.sum("nb_trips").alias("trips")
+    )
+    month, cents, trips = F.col("month"), F.col("cents"), F.col("trips")
+
+    def millions(units: Column, decimals: int) -> Column:
+        return F.concat((units / 10**decimals).cast(f"decimal(20, {decimals})"), F.lit("M"))
+
+    panels = [
+        sums.select(
+            F.when(month.isNull(), "season_revenue").otherwise("month_revenue"),
+            F.coalesce(month, F.lit("all")),
+            cents / 1e8,
+            F.concat(F.lit("$"), millions(F.round(cents / 1e7), 1)),
+        ),
+        sums.filter(month.isNotNull()).select(
+            F.lit("month_trips"), month, trips / 1e6, millions(F.floor(trips / 1e4), 2)
+        ),
+        top_zones(zone_mart).select(
+            F.lit("zone_revenue"),
+            F.col("zone_id").cast("string"),
+            hundredths("total_revenue_usd") / 1e5,
+            F.lit(None),
+        ),
+    ]
+    return union_by_name(panel.toDF("panel", "item", "value", "label") for panel in panels)
+
+
 def demand_weather_pairs(daily: DataFrame, features: DataFrame) -> DataFrame:
     """Pair each day's trips with its unrounded weather. A day that lacks either is left out."""
     return with_month_labels(daily.join(features, "day")).select(

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareline.functions.numbers import exact_sum
 from fareline.operators import reports, weather
 from fareline.operators.messages import decode_messages, ride_events, with_event_time
 from fareline.operators.views import register_views
@@ -17,7 +18,8 @@ from fareline.sources.raw import RawLayer
 class LakeReader:
     """Reads one lake. Asking for a table that was never built raises ``MissingTableError``.
 
-    The two dates bound the clean trips and the marts by day. Either may be left open.
+    The two dates bound trips, marts and weather by day. Either may be left open, which for the
+    clean trips means the reporting period, as it does in the marts.
     """
 
     def __init__(
@@ -40,8 +42,17 @@ class LakeReader:
         return Period(date_from or REPORTING_PERIOD.first, date_to or REPORTING_PERIOD.last)
 
     def trips(self) -> DataFrame:
-        """The clean trips."""
-        return reports.filter_days(self.silver.trips.read(), *self.bounds, column="pickup_date")
+        """The clean trips of the reader's period."""
+        return self.silver.trips.read().filter(self.period().contains("pickup_date"))
+
+    def hours(self) -> DataFrame:
+        """The clean weather hours."""
+        return reports.filter_days(self.silver.weather.read(), *self.bounds, column="date")
+
+    def zone_revenue(self) -> DataFrame:
+        """Each pickup zone's name and revenue."""
+        revenue = exact_sum("total_revenue_usd").alias("total_revenue_usd")
+        return self.zone_days().groupBy("zone_id", "zone_name").agg(revenue)
 
     def daily(self) -> DataFrame:
         """The daily mart."""

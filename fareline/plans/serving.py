@@ -72,15 +72,18 @@ def _hotspots(lake: LakeReader) -> DataFrame:
 
 DASHBOARD: dict[str, Report] = {
     "trips": lambda lake: reports.trip_summary(lake.daily()),
-    "weather": lambda lake: weather.weather_summary(lake.silver.weather.read()),
+    "weather": lambda lake: weather.weather_summary(lake.hours()),
     "season": lambda lake: reports.season_summary(lake.daily()),
     "months": lambda lake: reports.monthly_comparison(lake.daily()),
     "overlay": lambda lake: reports.daily_overlay(lake.daily()).orderBy("year", "day_of_year"),
-    "top-zones": lambda lake: reports.top_zones(lake.gold.kpi_zone.read()),
+    "top-zones": lambda lake: reports.top_zones(lake.zone_revenue()),
+    "scaled-figures": lambda lake: reports.scaled_figures(lake.daily(), lake.zone_revenue()),
+    "revenue": lambda lake: reports.filter_days(lake.gold.zone_day_revenue.read(), *lake.bounds),
     "demand-weather": lambda lake: lake.pairs().orderBy("day"),
     "temperature-trend": lambda lake: reports.demand_trend(lake.pairs(), "avg_temp"),
     "precipitation-trend": lambda lake: reports.demand_trend(lake.pairs(), "total_precip"),
     "live-events": lambda lake: events.event_preview(lake.live_events()),
+    "live-listing": lambda lake: events.event_listing(lake.live_events()),
     "live-table": lambda lake: lake.live_events(),
     "live-kpis": lambda lake: events.live_kpis(lake.live_events()),
     "live-amounts": lambda lake: events.amount_histogram(lake.live_events()).orderBy("bucket"),
@@ -133,3 +136,18 @@ AUDITS: dict[str, Report] = {
 }
 
 REPORTS = DASHBOARD | INSIGHTS | MODELS | AUDITS
+
+# Reports with a row for each trip or event, which are too large to print.
+ROW_LEVEL = {"enriched-trips", "fare-estimates", "ride-scores", "live-listing", "live-table"}
+
+# Reports on the live layer or on the raw layer as a whole, which take no dates.
+UNDATED = {name for name in REPORTS if name.startswith("live-")} | {
+    "active-taxis",
+    "ride-scores",
+    "hotspots",
+    "funnel",
+    "profile",
+    "quality-gate",
+    "event-delays",
+    "location-privacy",
+}

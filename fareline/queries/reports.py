@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators import reports, weather
+from fareline.operators import marts, reports, weather
 from fareline.periods import FIRST_QUARTERS
 from fareline.queries.extract import Extract, scratch_lake
 from fareline.sources.lake import GoldLayer, SilverLayer
+from fareline.sources.scratch import materialize
 
 
 def trip_summary(spark: SparkSession, extract_dir: str) -> DataFrame:
@@ -43,6 +44,13 @@ def top_zones(spark: SparkSession, extract_dir: str) -> DataFrame:
     return reports.top_zones(Extract(spark, extract_dir).zone_mart())
 
 
+def dashboard_scaled_figures(spark: SparkSession, extract_dir: str) -> DataFrame:
+    """The performance page's revenue and trips in thousands and millions, with their labels."""
+    extract = Extract(spark, extract_dir)
+    totals = materialize(marts.trip_totals(extract.trips()))
+    return reports.scaled_figures(marts.kpi_daily(totals), marts.kpi_zone(totals, extract.zones()))
+
+
 def demand_weather_pairs(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Each day's trips beside its mean temperature and total precipitation."""
     extract = Extract(spark, extract_dir)

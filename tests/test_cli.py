@@ -8,7 +8,12 @@ import pytest
 
 from fareline.cli import main
 from fareline.cli.streams import TRACKED_TABLES
-from fareline.plans.serving import REPORTS
+from fareline.plans.gold import build_gold
+from fareline.plans.lake_reader import LakeReader
+from fareline.plans.serving import REPORTS, ROW_LEVEL
+from fareline.plans.silver import build_silver
+from fareline.queries.extract import Extract, seed_raw_layer
+from fareline.queries.sql import statements
 from fareline.schemas import RIDE_EVENT, TRIP
 from fareline.sources.live import LiveLayer
 from fareline.sources.topics import FolderTopic
@@ -22,6 +27,34 @@ from tests.builders import (
     write_parquet,
     write_text,
 )
+from tests.compare import assert_matches_sql, tuples
+
+SAME_AS_QUERY = {
+    "weather": "weather_summary",
+    "season": "season_summary",
+    "months": "monthly_comparison",
+    "top-zones": "top_zones",
+    "scaled-figures": "dashboard_scaled_figures",
+    "temperature-trend": "temperature_trend",
+    "top-zones-per-day": "top_zones_per_day",
+    "borough-months": "borough_month_totals",
+    "hour-profile": "zone_hour_profile",
+    "flows": "zone_flows",
+    "vendors": "vendor_monthly_report",
+    "rain": "zone_rain_sensitivity",
+}
+
+# One column of each live table, and its values after the one event that the tests publish.
+LIVE_VALUES = {
+    "kpis": ("sum_amount", [60]),
+    "weather_hours": ("avg_speed", [30]),
+    "panels": ("label", ["12", "North", "card"]),
+    "alerts": ("amount", [60]),
+    "borough_windows": ("sum_amount", [60] * 4),
+    "latest_rides": ("dropoff_lat", [40.8]),
+    "rides": ("taxi_id", [7]),
+    "shifts": ("total_fare", [20]),
+}
 
 
 def run(*argv):
@@ -44,6 +77,7 @@ def built(spark, tmp_path_factory):
     land_january(root)
     (outcome,) = run("monthly", "--lake", root, "--run-date", "2024-03-05")
     assert list(outcome.values()) == ["2024-01", "ingested", "ingested", True]
+    run("build-revenue", "--lake", root)
     text = payload(total_amount=60, pickup_borough="North", payment_type="card")
     FolderTopic(spark, f"{root}/landing/topic").append(messages(message(1, text)))
     run("consume", "--lake", root, "--from-beginning")
@@ -51,19 +85,50 @@ def built(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_answers_from_the_stored_tables(built, name):
-    assert run("report", name, "--lake", built)
+def test_every_report_answers_from_the_stored_tables(spark, built, tmp_path, name):
+    if name in ROW_LEVEL:
+        run("report", name, "--lake", built, "--output", tmp_path / "out")
+        assert spark.read.parquet(str(tmp_path / "out")).count()
+    else:
+        assert run("report", name, "--lake", built)
+
+
+def test_reports_from_a_lake_equal_the_queries_over_its_extract(spark, odd_extract, lake):
+    extract = Extract(spark, odd_extract)
+    downloads = extract.table("weather_docs")
+    seed_raw_layer(lake.raw, extract.raw_trips(), downloads, extract.zone_lookup())
+    build_silver(spark, lake.raw, lake.silver)
+    build_gold(spark, lake.raw, lake.silver, lake.gold)
+    for report, query in SAME_AS_QUERY.items():
+        answer = REPORTS[report](LakeReader(spark, lake))
+        assert_matches_sql(answer, statements()[query], odd_extract)
 
 
 @pytest.mark.parametrize("table", TRACKED_TABLES)
 def test_every_live_table_can_be_fed_from_the_topic(spark, built, table):
-    run("track", table, "--lake", built)
-    assert getattr(LiveLayer(spark, f"{built}/live"), table).read().collect()
+    run("track", table, "--lake", built, "--state-partitions", 2)
+    column, values = LIVE_VALUES[table]
+    stored = getattr(LiveLayer(spark, f"{built}/live"), table).read()
+    assert sorted(value for (value,) in tuples(stored.select(column))) == values
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_report_takes_date_bounds(built):
     (summary,) = run("report", "trips", "--lake", built, "--date-from", "2024-01-11")
     assert (summary["total_trips"], summary["days_count"]) == (1, 1)
+    (zone,) = run("report", "top-zones", "--lake", built, "--date-from", "2024-01-11")
+    (weather,) = run("report", "weather", "--lake", built, "--date-from", "2024-01-11")
+    assert (zone["total_revenue_usd"], weather["records_count"]) == (10, 0)
+
+
+def test_following_files_that_were_loaded_changes_no_count(spark, tmp_path):
+    land_january(tmp_path)
+    drifted = {**TRIP, "passenger_count": "bigint", "congestion_fee": "double"}
+    landed = tmp_path / "landing/trips"
+    write_parquet(landed / "more_2024-01.parquet", [trip(congestion_fee=0.75)], drifted)
+    run("monthly", "--lake", tmp_path, "--month", "2024-01", "--stop-after", "gold")
+    run("track-trips", landed, "--lake", tmp_path)
+    assert run("report", "trips", "--lake", tmp_path)[0]["total_trips"] == 3
 
 
 def test_sql_sees_the_views(built):
@@ -93,7 +158,7 @@ def test_the_single_steps_and_a_republished_month(spark, tmp_path):
     assert step("replace-trips", "2024-01")[0]["rows_added"] == 1
     step("merge-silver", "2024-01")
     step("track-trips", tmp_path / "landing/trips")
-    assert step("report", "trips")[0]["days_count"] == 3
+    assert step("report", "trips")[0]["days_count"] == 2
 
 
 def test_a_new_consumer_starts_at_the_end_of_the_topic(spark, tmp_path):
@@ -113,6 +178,9 @@ def test_a_query_over_an_extract_can_be_written_to_parquet(spark, odd_extract, t
     ("mistake", "complaint"),
     [
         ("report trips", "no complete table"),
+        ("report live-table", "needs --output"),
+        ("report live-kpis --date-to 2024-01-01", "takes no dates"),
+        ("monthly --require-weather", "no sound weather"),
         ("silver", "taxi_clean would be empty"),
         ("merge-silver 2030-01", "does not hold 2030-01"),
         ("replace-trips 2030-01", "no trip file for 2030-01"),

@@ -2,11 +2,14 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
+from fareline.operators.events import borough_amounts
 from fareline.operators.quality import EmptyTableError
 from fareline.queries.catalog import QUERIES
+from fareline.queries.extract import Extract
 from fareline.queries.sql import statements
 from tests.compare import assert_matches_sql, plan_of
 
@@ -18,6 +21,13 @@ CASES = [
     for name in STATEMENTS
     if extract != "empty_extract" or name not in REFUSE_EMPTY_INPUT
 ]
+ORDERS = {
+    "gold_kpi_daily": lambda row: row.day,
+    "gold_kpi_zone": lambda row: (-row.nb_trips, row.zone_id),
+    "monthly_comparison": lambda row: (row.month_num, row.year),
+    "live_borough_report": lambda row: (-row.nb_events, row.borough),
+    "live_payment_mix": lambda row: (-row.nb_events, row.payment_type),
+}
 
 
 def compare(spark, extract_dir, name):
@@ -33,18 +43,32 @@ def comparisons(request, spark, empty_extract):
     QUERIES["stream_live_kpis"](spark, empty_extract)
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (extract, name): pool.submit(compare, spark, request.getfixturevalue(extract), name)
-        for extract, name in (item.callspec.params["case"] for item in selected)
-    }
+    started = {}
+    for extract, name in (item.callspec.params["case"] for item in selected):
+        with suppress(pytest.skip.Exception):
+            folder = request.getfixturevalue(extract)
+            started[extract, name] = pool.submit(compare, spark, folder, name)
+    yield started
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query_matches_its_sql_without_cross_joins_or_python(comparisons, case):
+def test_query_matches_its_sql_without_cross_joins_or_python(request, comparisons, case):
+    request.getfixturevalue(case[0])
     comparisons[case].result()
 
 
+@pytest.mark.parametrize("name", ORDERS)
+def test_rows_come_in_their_promised_order(spark, generated_extract, name):
+    rows = QUERIES[name](spark, generated_extract).collect()
+    assert len(rows) > 3 and rows == sorted(rows, key=ORDERS[name])
+
+
+def test_borough_amounts_come_cheapest_first(spark, generated_extract):
+    rows = borough_amounts(Extract(spark, generated_extract).table("ride_events")).collect()
+    assert len(rows) > 3 and rows == sorted(rows, key=lambda row: row.avg_amount)
+
+
 @pytest.mark.parametrize("name", REFUSE_EMPTY_INPUT)
 def test_cleaning_refuses_tables_without_rows(spark, empty_extract, name):
     with pytest.raises(EmptyTableError):
