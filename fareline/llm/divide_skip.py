@@ -52,7 +52,7 @@ class InvertedLists:
         self._postings = np.sort(self._list_of * self._sets + owners(offsets))
 
     def search(self, query: int, required: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-        """The eligible sets that share with set ``query`` the number of elements required of each."""
+        """The eligible sets that share with set ``query`` as many elements as each must."""
         lists = self._list_of[self._offsets[query] : self._offsets[query + 1]]
         lists = lists[self._lengths[lists] > 1]
         eligible = eligible & (required <= len(lists))

@@ -12,7 +12,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fareline.llm.frames import bucket
@@ -117,7 +117,7 @@ def exact_top_k(
         "candidate_block": max(ceil(count * dimensions / values_per_block), 1),
     }
 
-    def tiles(rows: DataFrame, own: str, other: str):
+    def tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
         every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks[other] - 1)))
         placed = rows.select("*", bucket(blocks[own], "vec_id").alias(own), every.alias(other))
         return placed.groupBy(*blocks)

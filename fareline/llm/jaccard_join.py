@@ -76,7 +76,7 @@ def _shortest_lists(nodes: DataFrame) -> DataFrame:
 
 
 def _cells(postings: DataFrame, shingles_per_part: int, store: Store) -> DataFrame:
-    """For each node that may have a link, its cells in order, and the parts that each is cut into."""
+    """For each node that may have a link, its cells in order, each with its number of parts."""
     firsts = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
     placed = with_totals(postings, firsts.filter(F.col("n") > 1), "shingle")
     members = store(placed.select("cell", "node", "n_shingles").distinct())
@@ -140,7 +140,7 @@ def _search(routed: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def _join(docs: DataFrame, width: int, similarity: float, shingles_per_part: int) -> DataFrame:
-    """The results for each distinct pair of id and text, and whether it is its component's first."""
+    """The results for each distinct pair of id and text, and whether it heads its component."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
     shingling = Shingling(width, Fraction(similarity).limit_denominator())

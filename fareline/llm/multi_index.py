@@ -62,8 +62,8 @@ _SCORED_HITS = f"{HITS}, score double"
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     half_lengths = (centroids**2).sum(axis=1) / 2
-    chunks = query_chunks(len(points), len(centroids))
-    return np.concatenate([(points[rows] @ centroids.T - half_lengths).argmax(1) for rows in chunks])
+    chunks = (points[rows] for rows in query_chunks(len(points), len(centroids)))
+    return np.concatenate([(chunk @ centroids.T - half_lengths).argmax(axis=1) for chunk in chunks])
 
 
 def _k_means(points: np.ndarray, k: int) -> np.ndarray:
@@ -272,14 +272,15 @@ def nearest_neighbours(
     asked = usable_vectors(queries, allow_zero=False)
     visit = f"{asked.schema.toDDL()}, shard bigint, cells array<int>"
     visits = materialize(asked.mapInArrow(partial(shards.route, budget), visit))
-    entries = index.entries.mapInArrow(shards.place, f"{index.entries.schema.toDDL()}, shard bigint")
+    entry = f"{index.entries.schema.toDDL()}, shard bigint"
+    entries = index.entries.mapInArrow(shards.place, entry)
 
     loads = visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_block).alias("blocks"))
     loads = broadcast_if_small(loads, shards.count)
     one = bucket(F.col("blocks"), "vec_id")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     asking, holding = (
-        rows.join(loads, "shard").withColumn("block", block).drop("blocks").groupBy("shard", "block")
+        rows.join(loads, "shard").withColumn("block", block).groupBy("shard", "block")
         for rows, block in ((visits, one), (entries, each))
     )
     rerank = partial(_rerank, k, index.codebooks.dimensions)

@@ -102,7 +102,7 @@ class _Pool:
 def _tokenize(
     examples: pa.RecordBatch, tokenizer: ByteBPE, separator: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of all parts, each closed by the separator; their loss mask; the examples' offsets."""
+    """The ids of all parts with their separators, their loss mask, and the examples' offsets."""
     ids, bounds = from_lists(tokenizer.encode(examples["texts"].flatten()))
     learned, parts = from_lists(examples["learned"])
     lengths = np.diff(bounds) + 1

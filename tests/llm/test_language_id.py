@@ -66,8 +66,9 @@ def test_without_labels_everything_is_undetermined(odd_docs):
 
 
 def test_too_many_languages_are_refused(spark):
+    docs = documents(spark, [(n, "a", f"l{n}") for n in range(MAX_LANGUAGES + 1)])
     with pytest.raises(ValueError, match="more than"):
-        train_language_model(documents(spark, [(n, "a", f"l{n}") for n in range(MAX_LANGUAGES + 1)]))
+        train_language_model(docs)
 
 
 def test_held_out_documents_get_their_language(spark, generated_extract):

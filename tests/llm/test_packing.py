@@ -42,14 +42,18 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(odd_docs, no_docs, token
     pieces = records(pack_documents(odd_docs, tokenizer).coalesce(1))
     checked_sequences(pieces, Limits())
     placed = Counter(
-        (piece["doc_id"], *token) for piece in pieces for token in enumerate(ids_of(piece), piece["start"])
+        (piece["doc_id"], *token)
+        for piece in pieces
+        for token in enumerate(ids_of(piece), piece["start"])
     )
     encoded = [(doc_id, [*library.encode(text or "").ids, 0]) for doc_id, text in ODD_ROWS]
-    assert placed == Counter((doc_id, *token) for doc_id, ids in encoded for token in enumerate(ids))
+    assert placed == Counter((key, *token) for key, ids in encoded for token in enumerate(ids))
     assert records(pack_documents(no_docs, tokenizer)) == []
 
 
-@pytest.mark.parametrize("limits", [Limits(512, 64, 512), Limits(512, 64, 150), Limits(4096, 3, 4096)])
+@pytest.mark.parametrize(
+    "limits", [Limits(512, 64, 512), Limits(512, 64, 150), Limits(4096, 3, 4096)]
+)
 def test_conversations_stay_whole_and_fill_the_scarcest_limit(spark, tokenizer, library, limits):
     # Chat turns that are made up for the test.
     draw = Random(2)
@@ -62,7 +66,8 @@ def test_conversations_stay_whole_and_fill_the_scarcest_limit(spark, tokenizer,
     assert len(pieces) == 300
     for piece in pieces:
         said = [(role, text) for chat, _, role, text in turns if chat == piece["conv_id"]]
-        expected = [(i, role == "assistant") for role, t in said for i in [*library.encode(t).ids, 0]]
+        encoded = [(role, [*library.encode(text).ids, 0]) for role, text in said]
+        expected = [(token, role == "assistant") for role, ids in encoded for token in ids]
         assert list(zip(ids_of(piece), piece["loss_mask"], strict=True)) == expected
     least = max(
         sum(piece["length"] for piece in pieces) / limits.tokens,

@@ -103,7 +103,8 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
 def test_long_runs_take_no_longer_than_their_length(spark, detector):
     runs = [unit * 300_000 for unit in ("a", "7", "1.", "a1", "0 ", "+1", "Ab ")]
     docs = documents(spark, enumerate(f"{run}; @ 1.2.3; jo@example.org" for run in runs))
-    assert all(row["text"].endswith("[EMAIL]") for row in records(mask_personal_data(docs, detector)))
+    masked = records(mask_personal_data(docs, detector))
+    assert all(row["text"].endswith("[EMAIL]") for row in masked)
 
 
 def test_odd_rows_pass_unchanged(odd_docs, no_docs):
@@ -111,7 +112,8 @@ def test_odd_rows_pass_unchanged(odd_docs, no_docs):
     masked = mask_personal_data(odd_docs, model)
     assert masked.columns == odd_docs.columns
     assert bag(masked, "doc_id", "text", "masked") == bag(odd_docs, "doc_id", "text", "masked")
-    assert [row["spans"] for row in records(find_personal_data(odd_docs, model))] == [[]] * len(ODD_ROWS)
+    found = records(find_personal_data(odd_docs, model))
+    assert [row["spans"] for row in found] == [[]] * len(ODD_ROWS)
     assert records(find_personal_data(no_docs, model)) == []
 
 

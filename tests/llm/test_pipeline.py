@@ -26,7 +26,8 @@ def write_folder(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("bigint"))
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in CLEAN)) for n in CLEAN | JUNK]
-    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    marks = spark.createDataFrame(labels, "doc_id bigint, quality int")
+    marks.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

@@ -77,7 +77,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(examples):
     docs, labels = examples
     one, other = (train_quality_model(d, labels, max_rows=20) for d in (docs, docs.repartition(5)))
     assert max(len(edges) for term in one.terms for edges in term.edges) < 20
-    assert all(np.array_equal(a.table, b.table) for a, b in zip(one.terms, other.terms, strict=True))
+    for term, other_term in zip(one.terms, other.terms, strict=True):
+        assert np.array_equal(term.table, other_term.table)
 
 
 def test_odd_rows_get_a_score_and_keep_their_columns(odd_docs, no_docs, model):
@@ -92,7 +93,8 @@ def test_odd_rows_get_a_score_and_keep_their_columns(odd_docs, no_docs, model):
 
 def test_without_labels_every_score_is_one_half(spark, odd_docs):
     unlearned = train_quality_model(odd_docs, spark.createDataFrame([], LABEL))
-    assert bag(score_quality(odd_docs, unlearned), "score", "predicted") == {(0.5, 1): len(ODD_ROWS)}
+    scored = score_quality(odd_docs, unlearned)
+    assert bag(scored, "score", "predicted") == {(0.5, 1): len(ODD_ROWS)}
 
 
 def test_held_out_labels_are_predicted(spark, generated_extract):

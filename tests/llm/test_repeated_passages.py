@@ -62,17 +62,18 @@ def test_a_passage_in_a_third_of_the_texts_is_kept_once_however_it_is_split(spar
         return " ".join(words(n, n % 70) + shared + words(-n, n % 9))
 
     texts = {n: text(n) for n in range(1, 600)}
-    texts |= {700 + n: " ".join([f"start{n}", *words(n // 2, 49 + n // 2, "east")]) for n in range(4)}
+    for n, shared in enumerate([49, 49, 50, 50]):
+        texts[700 + n] = " ".join([f"start{n}", *words(shared, shared, "east")])
     texts |= {800: "ha " * 300, 801: " ".join(words("chorus", 31) * 9), 802: texts[68]}
     result = cut_repeated_passages(documents(spark, texts.items()), suffixes_per_part=16)
     assert_cut_as_by_brute_force(result, texts, 50)
     at_the_limit = result.filter("doc_id between 700 and 703")
-    assert set(bag(at_the_limit, "doc_id", "removed_words")) == {(700, 0), (701, 0), (702, 0), (703, 50)}
+    assert [row["removed_words"] for row in records(at_the_limit.sort("doc_id"))] == [0, 0, 0, 50]
 
 
 def test_of_odd_rows_only_the_copy_without_an_id_is_cut(odd_docs, no_docs):
-    expected = Counter(ODD_ROWS) - Counter([(None, prose("twice", 80))])
-    assert bag(cut_repeated_passages(odd_docs), "doc_id", "text") == expected + Counter([(None, "")])
+    expected = Counter(ODD_ROWS) - Counter([(None, prose("twice", 80))]) + Counter([(None, "")])
+    assert bag(cut_repeated_passages(odd_docs), "doc_id", "text") == expected
     assert records(cut_repeated_passages(no_docs)) == []
 
 
@@ -87,5 +88,6 @@ def test_emptied_documents_are_dropped_and_other_columns_stay(spark):
 
 
 def test_the_generated_documents_are_cut_as_by_brute_force(spark, generated_extract):
-    texts = dict(bag(queries.read_table(spark, generated_extract, "documents"), "doc_id", "text").keys())
+    docs = queries.read_table(spark, generated_extract, "documents")
+    texts = {row["doc_id"]: row["text"] for row in records(docs)}
     assert_cut_as_by_brute_force(queries.repeated_passages(spark, generated_extract), texts, 50)

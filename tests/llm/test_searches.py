@@ -39,8 +39,8 @@ def quantised(vectors):
 
 
 def recall(found, wanted):
-    pairs = [{(query, vec_id, score) for query, _, vec_id, score in hits} for hits in (found, wanted)]
-    return len(pairs[0] & pairs[1]) / len(pairs[1])
+    ours, theirs = ({(query, *rest) for query, _, *rest in hits} for hits in (found, wanted))
+    return len(ours & theirs) / len(theirs)
 
 
 def clustered(count, scale=1.0):
@@ -83,7 +83,8 @@ def test_the_exact_neighbours_match_their_sql(spark, generated_extract):
 
 def test_the_walk_visits_every_cell_once_by_summed_distance():
     draw = np.random.default_rng(1)
-    books, query = Codebooks(draw.normal(size=(5, 2)), draw.normal(size=(7, 3))), draw.normal(size=5)
+    books = Codebooks(draw.normal(size=(5, 2)), draw.normal(size=(7, 3)))
+    query = draw.normal(size=5)
     distances = -np.add.outer(books.first @ query[:2], books.second @ query[2:])
     assert list(books.walk(query)) == np.argsort(distances, axis=None).tolist()
 

@@ -58,7 +58,8 @@ def test_counts_and_sums_stay_exact_through_several_edits(spark, tokenizer, coun
 
 
 def test_a_small_edit_of_a_stored_tree_encodes_little(spark, tmp_path, tokenizer, count):
-    count_tokens(documents(spark, [(1, prose(1, 50_000))]), tokenizer).write.parquet(f"{tmp_path}/t")
+    docs = documents(spark, [(1, prose(1, 50_000))])
+    count_tokens(docs, tokenizer).write.parquet(f"{tmp_path}/t")
     stored = spark.read.parquet(f"{tmp_path}/t")
     (row,) = records(apply_edits(stored, script((1000, 5, "new"), (90_000, 0, " ")), tokenizer))
     assert row["n_tokens"] == count(row["text"])

@@ -37,7 +37,7 @@ def test_odd_rows_are_encoded_in_full_and_come_back(odd_docs, tokenizer, library
 
 def test_broken_and_unknown_ids_decode_as_in_the_library(spark, tokenizer, library):
     lists = [[n, n + 61, 50256, n + 7] for n in range(100, 200)] + [[64, 999_999, 65], []]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -1, 64]]], "ids array<int>")
+    rows = spark.createDataFrame(list(zip([*lists, None, [None, -1, 64]])), "ids array<int>")
     found = [row["text"] for row in records(rows.select(decode("ids", tokenizer).alias("text")))]
     assert found == [*(library.decode(ids, skip_special_tokens=False) for ids in lists), "", "a"]
 
