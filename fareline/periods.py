@@ -60,7 +60,7 @@ class Season:
 
 
 def among_days(day: str, days: Iterable[date]) -> Column:
-    """Test a date column against some days, as ranges. Unlike a list, those reach a scan of times."""
+    """Test a date column against some days, as ranges. Unlike a list, those reach the scan."""
     runs = groupby(enumerate(sorted(set(days))), lambda entry: entry[1].toordinal() - entry[0])
     spans = ([found for _, found in run] for _, run in runs)
     tests = [Period(span[0], span[-1]).contains(day) for span in spans] or [F.lit(False)]

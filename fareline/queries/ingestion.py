@@ -43,10 +43,11 @@ def trips_month_replace(spark: SparkSession, extract_dir: str) -> DataFrame:
 def republished_months_run(spark: SparkSession, extract_dir: str) -> DataFrame:
     """Build a whole lake, carry the republished files through it, and report on each day."""
     extract, lake = Extract(spark, extract_dir), scratch_lake(spark)
-    silver, warehouse = SilverLayer(spark, lake.silver).trips, FolderWarehouse(spark, lake.warehouse)
+    silver = SilverLayer(spark, lake.silver).trips
+    warehouse = FolderWarehouse(spark, lake.warehouse)
 
     def silver_days(name: str) -> DataFrame:
-        return silver.read().groupBy(F.col("pickup_date").alias("day")).agg(F.count("*").alias(name))
+        return silver.read().groupBy("pickup_date").count().toDF("day", name)
 
     downloads = extract.table("weather_docs")
     seed_raw_layer(lake.raw, extract.raw_trips(), downloads, extract.zone_lookup())

@@ -74,7 +74,7 @@ class MonthlyTrips:
         return set(map(month_of_folder, folders)) - self.months()
 
     def require_finished(self) -> None:
-        """Raise ``TornTableError`` if a month's load was interrupted, so that it would be missed."""
+        """Raise ``TornTableError`` if a month's load was interrupted and would be missed."""
         if unfinished := ", ".join(sorted(self.unfinished_months())):
             raise TornTableError(f"the trips of {unfinished} are half loaded; load them again")
 

@@ -35,9 +35,8 @@ def poll_live_figures(live: LiveLayer) -> DataFrame:
         F.first("avg_amount").alias("avg_amount"),
         *(or_zero(F.first(name)).alias(name) for name in ("sum_amount", "nb_anomalies")),
     )
-    return figures.select(
-        stored_rows(live.archive).alias("archived"), stored_rows(live.rejects).alias("rejected"), "*"
-    )
+    archived, rejected = stored_rows(live.archive), stored_rows(live.rejects)
+    return figures.select(archived.alias("archived"), rejected.alias("rejected"), "*")
 
 
 def track_panels(events: DataFrame, live_dir: str, every: str | None = None) -> StreamingQuery:

@@ -126,7 +126,9 @@ def test_fares_are_learned_despite_absurd_trips_an_old_tariff_and_a_flat_route(s
 def test_a_flat_fare_is_believed_more_with_every_trip(spark):
     metered = [trip(trip_distance=n, fare_amount=3 + 2 * n) for n in range(1, 40)]
     flat = [
-        trip(trip_distance=10, dolocationid=10 + n, fare_amount=70) for n in range(5) for _ in range(n)
+        trip(trip_distance=10, dolocationid=10 + n, fare_amount=70)
+        for n in range(5)
+        for _ in range(n)
     ]
     model = fit_fares(trips(*metered, *flat), as_of=date(2024, 1, 10))
     asked = trips(*(trip(trip_distance=10, dolocationid=10 + n) for n in range(5)))

@@ -207,7 +207,8 @@ def test_literal_frames_keep_their_types_with_and_without_rows(spark):
 
 
 def test_a_folder_topic_numbers_messages_without_reading_old_ones(spark, tmp_path, monkeypatch):
-    topic, payloads = FolderTopic(spark, str(tmp_path)), frame([("same",)] * 5, {"payload": "string"})
+    topic = FolderTopic(spark, str(tmp_path))
+    payloads = frame([("same",)] * 5, {"payload": "string"})
     topic.append(messages(message(3, "first")))
     topic.publish(payloads)
     with monkeypatch.context() as patch:
