@@ -280,7 +280,10 @@ def nearest_neighbours(
     one = bucket(F.col("blocks"), "vec_id")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     asking, holding = (
-        rows.join(loads, "shard").withColumn("block", block).groupBy("shard", "block")
+        rows.join(loads, "shard")
+        .withColumn("block", block)
+        .drop("blocks")
+        .groupBy("shard", "block")
         for rows, block in ((visits, one), (entries, each))
     )
     rerank = partial(_rerank, k, index.codebooks.dimensions)
