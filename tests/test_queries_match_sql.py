@@ -14,7 +14,12 @@ from fareline.queries.sql import statements
 from tests.compare import assert_matches_sql, plan_of
 
 STATEMENTS = statements()
-REFUSE_EMPTY_INPUT = ("bronze_to_silver", "silver_trips", "silver_weather")
+REFUSE_EMPTY_INPUT = (
+    "bronze_to_silver",
+    "silver_trips",
+    "silver_weather",
+    "republished_months_run",
+)
 CASES = [
     (extract, name)
     for extract in ("odd_extract", "empty_extract", "generated_extract")
