@@ -5,12 +5,17 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    """Look a class up in one call, where a chain of attributes takes one for each package."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,8 +32,8 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     if not entries:
         return []
     # One call for all names, since each call into the JVM has a cost.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
-    names = spark._jvm.scala.runtime.ScalaRunTime.genericWrapArray(paths).mkString("\0")
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    names = _java(spark, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
     return sorted(names.split("\0"))
 
 
@@ -51,11 +56,9 @@ def size(spark: SparkSession, path: str) -> int:
 
 def parquet_layout(spark: SparkSession, path: str) -> str:
     """The columns that a Parquet file's footer declares, read without a Spark job."""
-    parquet = spark._jvm.org.apache.parquet
-    footer = parquet.hadoop.ParquetFileReader.readFooter(
-        spark._jsc.hadoopConfiguration(),
-        _locate(spark, path)[1],
-        parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS,
+    filters = _java(spark, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+    footer = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(
+        spark._jsc.hadoopConfiguration(), _locate(spark, path)[1], filters.SKIP_ROW_GROUPS
     )
     return footer.getFileMetaData().getSchema().toString()
 

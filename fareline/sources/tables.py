@@ -203,7 +203,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str] | None = None) -> None:
         """Add the rows that the table lacks. Safe to run again after an interruption."""
-        if not files.exists(self.spark, self.path):
+        if not files.exists(self.spark, f"{self.path}/{self._any_partition()}"):
             self.append(rows)
             return
         with workspace(self.spark) as store:
