@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fareline.sources.scratch import Store
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     lookup = leaders.toDF("follower", "leader")
     joined = rows.join(lookup, F.col(column) == F.col("follower"), "left")
@@ -31,12 +31,12 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
         rank = F.xxhash64("neighbour", F.lit(step)) if step % 2 else F.col("neighbour")
         leaders = store(near.groupBy("member").agg(F.min_by("neighbour", rank).alias("leader")))
         steps.append(leaders.toDF("node", "component"))
-        between = _renamed(_renamed(edges, "node", leaders), "other", leaders)
+        between = renamed(renamed(edges, "node", leaders), "other", leaders)
         ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
         edges = store(between.filter(F.col("node") != F.col("other")).select(*ends).distinct())
         if edges.isEmpty():
             break
     labels = steps.pop()
     while steps:
-        labels = _renamed(steps.pop(), "component", labels)
+        labels = renamed(steps.pop(), "component", labels)
     return labels

@@ -8,24 +8,20 @@
    links each node has and a forest that connects the same nodes, never the pairs themselves.
 5. The forests are joined into components.
 
-Only the work within a cell grows faster than its rows: counting the links among many different
-texts that are all nearly alike takes a look at each pair of them.
+Counting the links among many different texts that are all nearly alike takes a look at each pair
+of them. Grouping them does not: a chain of tiles connects such a crowd, and only the nodes left
+outside it are then compared with the whole cell. Both ways give the same components.
 """
 
-from collections import defaultdict
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareline.llm.arrays import from_binary
-from fareline.llm.components import connected_components
-from fareline.llm.divide_skip import InvertedLists
+from fareline.llm.components import connected_components, renamed
 from fareline.llm.frames import (
-    bucket,
     digest,
     keeping_columns,
     unused_name,
@@ -34,16 +30,18 @@ from fareline.llm.frames import (
     with_totals,
 )
 from fareline.llm.shingles import COUNTERS, PROFILE, Shingling
+from fareline.llm.tiles import (
+    routes_around_crowds,
+    routes_to_all_parts,
+    routes_to_next_parts,
+    search_tiles,
+)
 from fareline.sources.scratch import Store, materialize, workspace
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SHINGLES_PER_PART = 400_000
 
-# Beyond this many nodes, a cell's parts and their size both grow with the root of its nodes.
-_NODES_IN_ONE_PART = 64
-_RESULTS = ("n_shingles", "component_id", "n_links")
-
 
 def _row_key() -> Column:
     return digest(F.concat(F.format_string("%s:", "doc_id"), whole_text()))
@@ -75,71 +73,57 @@ def _shortest_lists(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _cells(postings: DataFrame, shingles_per_part: int, store: Store) -> DataFrame:
-    """For each node that may have a link, its cells in order, each with its number of parts."""
+def _members(postings: DataFrame) -> DataFrame:
+    """A row for each cell of each node that may have a link, with the node's cells before it."""
     firsts = postings.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
     placed = with_totals(postings, firsts.filter(F.col("n") > 1), "shingle")
-    members = store(placed.select("cell", "node", "n_shingles").distinct())
-    for_time = F.sqrt(F.count("*") / _NODES_IN_ONE_PART)
-    for_memory = F.least(F.sum("n_shingles") / shingles_per_part, F.count("*"))
-    parts = members.groupBy("cell").agg(F.ceil(F.greatest(for_time, for_memory)).alias("parts"))
-    listed = F.sort_array(F.collect_list(F.struct("cell", "parts"))).alias("cells")
-    return with_totals(members, parts, "cell").groupBy("node").agg(listed)
-
-
-def _search_tile(shingling: Shingling, tile: pa.Table) -> pa.Table:
-    """Count each node's links in a tile, and name a node that it is connected with there."""
-    tile = tile.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
-    nodes, sizes, copies, parts = (
-        tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "part")
-    )
-    data, offsets = from_binary(tile["shingles"].combine_chunks())
-    index = InvertedLists(data.view(np.uint64), offsets // 8)
-    within_part = tile["low"][0] == tile["high"][0]
-    earlier_cells = tile["earlier_cells"].to_pylist()
-    members = defaultdict(partial(np.zeros, len(tile), bool))
-    for row, cells in enumerate(earlier_cells):
-        for cell in cells:
-            members[cell][row] = True
-
-    links, roots = np.zeros(len(tile), np.int64), nodes.copy()
-    for row in range(len(tile) - 1):
-        # A pair is searched once: from its smaller set, in the first cell that both are in.
-        eligible = (parts != parts[row]) | within_part
-        eligible[: row + 1] = False
-        for cell in earlier_cells[row]:
-            eligible &= ~members[cell]
-        found = index.search(row, shingling.required_overlap(sizes + sizes[row]), eligible)
-        if len(found):
-            links[row] += copies[found].sum()
-            links[found] += copies[row]
-            joined = np.unique(roots[np.append(found, row)])
-            roots[np.isin(roots, joined)] = joined[0]
-    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
-
-
-def _search(routed: DataFrame, shingling: Shingling) -> DataFrame:
-    """Send each node's set to one tile for every part of each of its cells, and search them."""
-    sets = with_fields(routed, shingling.packed_sets, "shingles binary", F.col("text"))
-    in_cells = sets.select("*", F.posexplode("cells").alias("rank", "home")).select(
-        "node",
-        "n_shingles",
-        "copies",
-        "shingles",
-        "home.cell",
-        F.slice("cells.cell", 1, F.col("rank")).alias("earlier_cells"),
-        bucket(F.col("home.parts"), "node").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.col("home.parts") - 1)).alias("other"),
-    )
-    tiles = in_cells.withColumns(
-        {"low": F.least("part", "other"), "high": F.greatest("part", "other")}
-    )
-    return tiles.groupBy("cell", "low", "high").applyInArrow(
-        lambda tile: _search_tile(shingling, tile), "node bigint, root bigint, links bigint"
+    cells = F.sort_array(F.collect_set("cell")).alias("cells")
+    return (
+        placed.groupBy("node", "n_shingles")
+        .agg(cells)
+        .select("*", F.posexplode("cells").alias("rank", "cell"))
+        .withColumns({"earlier_cells": F.slice("cells", 1, F.col("rank")), "root": F.col("node")})
+        .drop("cells", "rank")
     )
 
 
-def _join(docs: DataFrame, width: int, similarity: float, shingles_per_part: int) -> DataFrame:
+def _sets(texts: DataFrame, nodes: DataFrame, shingling: Shingling) -> DataFrame:
+    """The whole sets of some nodes, each made from one of its texts."""
+    chosen = texts.drop("doc_id").dropDuplicates(["key"]).join(nodes, "key")
+    sets = with_fields(chosen, shingling.packed_sets, "shingles binary", F.col("text"))
+    return sets.drop("key", "text")
+
+
+def _count_links(
+    sets: DataFrame, members: DataFrame, shingling: Shingling, shingles_per_part: int, store: Store
+) -> DataFrame:
+    """Each linked node's ``component`` and its ``links`` to the rows of other nodes."""
+    routes = routes_to_all_parts(members, shingles_per_part)
+    found = store(search_tiles(sets, routes, shingling, every_link=True))
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return connected_components(found.select("node", "root"), store).join(links, "node")
+
+
+def _connect(
+    sets: DataFrame, members: DataFrame, shingling: Shingling, shingles_per_part: int, store: Store
+) -> DataFrame:
+    """Each linked node's ``component``, without comparing all pairs within a crowd."""
+
+    def search(routes: DataFrame) -> DataFrame:
+        return store(search_tiles(sets, routes, shingling, every_link=False).select("node", "root"))
+
+    chain = routes_to_next_parts(routes_to_all_parts(members, shingles_per_part))
+    labels = store(connected_components(search(chain), store))
+    remaining = store(routes_around_crowds(renamed(members, "root", labels), shingles_per_part))
+    if remaining.isEmpty():
+        return labels
+    merged = connected_components(renamed(search(remaining), "node", labels), store)
+    return renamed(labels, "component", merged).union(merged).distinct()
+
+
+def _join(
+    docs: DataFrame, width: int, similarity: float, shingles_per_part: int, count_links: bool
+) -> DataFrame:
     """The results for each distinct pair of id and text, and whether it heads its component."""
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need a word, and the similarity must be above 0 and at most 1")
@@ -162,29 +146,26 @@ def _join(docs: DataFrame, width: int, similarity: float, shingles_per_part: int
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        routes = _cells(store(_shortest_lists(nodes)), shingles_per_part, store).join(
-            nodes.select("node", "first.key", "n_shingles", "copies"), "node"
-        )
-        routed = texts.drop("doc_id").dropDuplicates(["key"]).join(routes, "key")
-        found = store(_search(routed, shingling))
+        members = store(_members(store(_shortest_lists(nodes))))
+        suspects = nodes.select("node", "first.key", "n_shingles", "copies")
+        sets = store(_sets(texts, suspects.join(members, "node", "semi"), shingling))
+        search = _count_links if count_links else _connect
+        labels = search(sets, members, shingling, shingles_per_part, store)
 
-        labels = connected_components(found.select("node", "root"), store)
-        links = found.groupBy("node").agg(F.sum("links").alias("links"))
         other_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+        counted = {"n_links": F.zeroifnull("links") + other_copies} if count_links else {}
         labelled = store(
-            nodes.join(labels.join(links, "node"), "node", "left").select(
-                "fingerprint",
-                "first",
-                F.coalesce("component", "node").alias("component"),
-                (F.zeroifnull("links") + other_copies).alias("n_links"),
-            )
+            nodes.join(labels, "node", "left")
+            .withColumns({"component": F.coalesce("component", "node"), **counted})
+            .select("fingerprint", "first", "component", *counted)
         )
         heads = labelled.groupBy("component").agg(F.min("first").alias("head"))
         rows = profiles.select("key", "fingerprint", "n_shingles").distinct()
+        is_head = (F.col("key") == F.col("head.key")).alias("is_head")
         return materialize(
             rows.join(with_totals(labelled, heads, "component"), "fingerprint")
             .withColumn("component_id", F.col("head.doc_id"))
-            .select("key", *_RESULTS, (F.col("key") == F.col("head.key")).alias("is_head"))
+            .select("key", is_head, "n_shingles", "component_id", *counted)
         )
 
 
@@ -193,6 +174,7 @@ def link_similar_documents(
     width: int = SHINGLE_WORDS,
     similarity: float = SIMILARITY,
     shingles_per_part: int = SHINGLES_PER_PART,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the rows whose sets of shingles have a Jaccard index of ``similarity`` or more.
 
@@ -208,11 +190,13 @@ def link_similar_documents(
     Args:
         shingles_per_part: A task compares two parts of about this size at a time. It does not
             change the result.
+        count_links: If false, ``n_links`` is left out. The components are the same, and the work
+            on a crowd of near copies grows with its size instead of with the square of it.
     """
     key = unused_name()
-    results = _join(docs, width, similarity, shingles_per_part)
-    results = results.select(F.col("key").alias(key), *_RESULTS)
-    return docs.drop(*_RESULTS).withColumn(key, _row_key()).join(results, key).drop(key)
+    results = _join(docs, width, similarity, shingles_per_part, count_links)
+    results = results.drop("is_head").withColumnRenamed("key", key)
+    return docs.drop(*results.columns).withColumn(key, _row_key()).join(results, key).drop(key)
 
 
 def drop_near_duplicates(
@@ -223,7 +207,8 @@ def drop_near_duplicates(
     It is the one with the smallest ``doc_id``. Null ids come last, and a hash of the text decides
     among equal ids. Of rows that are equal in id and text, any one stays.
     """
-    heads = _join(docs, width, similarity, SHINGLES_PER_PART).filter("is_head").select("key")
+    grouped = _join(docs, width, similarity, SHINGLES_PER_PART, count_links=False)
+    heads = grouped.filter("is_head").select("key")
 
     def keep_heads(rows: DataFrame) -> DataFrame:
         return rows.withColumn("key", _row_key()).dropDuplicates(["key"]).join(heads, "key", "semi")

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fareline.llm import queries
+from fareline.llm import jaccard_join, queries
 from fareline.llm.components import connected_components
 from fareline.llm.divide_skip import merge_skip
 from fareline.llm.jaccard_join import drop_near_duplicates, link_similar_documents
@@ -75,6 +75,27 @@ def test_links_and_components_are_those_of_all_pairs(spark, width, similarity, p
     assert bag(linked, *RESULTS) == brute_force(rows, width, similarity)
 
 
+def test_components_are_the_same_when_links_are_not_counted(spark):
+    rows = families()
+    grouped = link_similar_documents(documents(spark, rows), 5, 0.8, 400, count_links=False)
+    assert "n_links" not in grouped.columns
+    assert bag(grouped, *RESULTS[:3]) == Counter(row[:3] for row in brute_force(rows, 5, 0.8))
+
+
+def test_a_crowd_of_near_copies_is_grouped_in_a_few_tiles_for_each(spark, monkeypatch):
+    sent, search_tiles = [], jaccard_join.search_tiles
+
+    def counting(sets, routes, *arguments, **options):
+        sent.extend(route["last"] - route["first"] + 1 for route in records(routes))
+        return search_tiles(sets, routes, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "search_tiles", counting)
+    crowd = documents(spark, [(n, f"{prose(0, 100)} {n}") for n in range(3000)])
+    grouped = link_similar_documents(crowd, shingles_per_part=3000, count_links=False)
+    assert bag(grouped, "component_id") == {(0,): 3000}
+    assert 3000 <= sum(sent) <= 3 * 3000
+
+
 def test_odd_rows_are_linked_as_by_brute_force(odd_docs, no_docs):
     assert bag(link_similar_documents(odd_docs), *RESULTS) == brute_force(ODD_ROWS, 5, 0.8)
     assert records(link_similar_documents(no_docs)) == []
