@@ -1,7 +1,9 @@
 """Byte-level byte pair encoding of a whole column of texts at once.
 
 The texts are cut into pre-tokens by array comparisons. The symbols of all distinct pre-tokens then
-lie in one flat array, and each round merges the lowest-ranked pair of every one of them.
+lie in one flat array, and each round merges the lowest-ranked pair of every one of them. Between
+two bytes that no token holds side by side nothing ever merges, so a pre-token is cut there first.
+A very long one then takes the rounds of its longest piece, not one for each rank in it.
 """
 
 import re
@@ -22,6 +24,7 @@ from fareline.llm.arrays import (
     run_offsets,
     to_binary,
     to_lists,
+    window_starts,
 )
 from fareline.llm.texts import code_points
 
@@ -88,6 +91,10 @@ class ByteBPE:
             for token, number in (vocabulary | added).items()
         }
         self._spellings = pa.array([spelled.get(number, b"") for number in range(self._void + 1)])
+        data, bounds = from_binary(self._spellings)
+        within_tokens, _ = window_starts(bounds, 2)
+        self._never_joined = np.ones((256, 256), bool)
+        self._never_joined[data[within_tokens], data[within_tokens + 1]] = False
 
         self._added = pa.array([token.encode() for token in added], pa.binary())
         self._added_ids = pa.array([[number] for number in added.values()], pa.list_(pa.int32()))
@@ -165,9 +172,11 @@ class ByteBPE:
         return np.where(self._keys[found] == keys, self._key_ranks[found], _NO_MERGE)
 
     def _merge(self, words: pa.BinaryArray) -> pa.ListArray:
-        """The ids of each word. A word leaves the flat array once none of its pairs has a rank."""
+        """The ids of each word. A piece leaves the flat array once no pair in it has a rank."""
         data, offsets = from_binary(words)
-        closed = np.insert(data.astype(np.int16), offsets[1:], _WORD_END)
+        cuts = np.flatnonzero(self._never_joined[data[:-1], data[1:]]) + 1
+        ends = np.union1d(offsets[1:], cuts)
+        closed = np.insert(data.astype(np.int16), ends, _WORD_END)
         symbols = self._byte_ids[closed]
         ranks = self._byte_ranks[closed, np.roll(closed, -1)]
         origins = np.arange(len(closed), dtype=np.int32)
@@ -196,4 +205,5 @@ class ByteBPE:
                 ranks[left] = self._ranks(symbols[left], symbols[left + 1])
 
         tokens = np.flatnonzero(final != self._void)
-        return to_lists(final[tokens], np.searchsorted(tokens, offsets + np.arange(len(offsets))))
+        bounds = offsets + np.searchsorted(ends, offsets)
+        return to_lists(final[tokens], np.searchsorted(tokens, bounds))

@@ -1,6 +1,9 @@
 """Encoding and decoding, held against the tokenizers library."""
 
 from hashlib import sha256
+from random import Random
+from string import ascii_letters
+from time import process_time
 
 import pyarrow as pa
 import pytest
@@ -26,6 +29,14 @@ def test_any_texts_get_the_ids_of_the_library(tokenizer, library, texts, added_t
     assert tokenizer.decode(ids).to_pylist() == texts
 
 
+def test_one_word_of_a_million_letters_is_encoded_exactly_and_soon(tokenizer, library):
+    word = "".join(Random(1).choices(ascii_letters + "é漢字", k=1_000_000))
+    started = process_time()
+    ids = tokenizer.encode(pa.array([word]))
+    assert process_time() - started < 10
+    assert ids.to_pylist() == [library.encode(word).ids]
+
+
 def test_odd_rows_are_encoded_in_full_and_come_back(odd_docs, tokenizer, library):
     encoded = odd_docs.withColumn("ids", encode("text", tokenizer))
     rows = records(encoded.withColumn("back", decode("ids", tokenizer)))
