@@ -21,6 +21,7 @@ from fareline.llm.arrays import changes, from_lists, offsets_of, slices_by_weigh
 from fareline.llm.byte_bpe import ByteBPE
 from fareline.llm.frames import whole_text
 from fareline.llm.tokens import ENCODING_SLICE
+from fareline.sources.scratch import materialize
 
 ID_BYTES = 4
 TURNS_PER_EXAMPLE = 256
@@ -231,14 +232,18 @@ def pack_conversations(
 
 
 def assemble_sequences(pieces: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """Join pieces into one row for each sequence: padded ids, loss mask and segment lengths."""
+    """Join pieces into one row for each sequence: padded ids, loss mask and segment lengths.
+
+    The pieces are stored first. A packing task that is run again may get its rows in another order
+    and group them differently, and a shuffle that mixed both attempts would lose or repeat ids.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", "loss_mask")))
 
     def padded(field: str, padding: bytes) -> Column:
         joined = F.aggregate(F.col("pieces")[field], F.lit(b""), lambda a, b: F.concat(a, b))
         return F.rpad(joined, limits.tokens * len(padding), F.lit(padding)).alias(field)
 
-    sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
+    sequences = materialize(pieces).groupBy("sequence_id").agg(ordered.alias("pieces"))
     return sequences.select(
         "sequence_id",
         padded("ids", pad_id.to_bytes(ID_BYTES, "little")),

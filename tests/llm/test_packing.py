@@ -98,6 +98,12 @@ def test_assembled_sequences_are_padded_in_ids_and_mask(spark, tokenizer):
     assert (list(row["loss_mask"]), row["segment_lengths"]) == ([1] * 6 + [0] * 2, [4, 2])
 
 
+def test_assembling_never_makes_a_lost_task_pack_again(spark, tokenizer):
+    pieces = pack_documents(documents(spark, [(n, "a b c") for n in range(9)]), tokenizer)
+    assert "MapInArrow" in plan_of(pieces)
+    assert "MapInArrow" not in plan_of(assemble_sequences(pieces))
+
+
 def test_a_limit_of_nothing_is_refused():
     with pytest.raises(ValueError, match="at least 1"):
         Limits(segments=0)
