@@ -89,12 +89,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, int]:
     """Keep each stage's result in a folder of its name under ``output``, and count its rows.
 
-    A stage whose result is complete there is not run again, so a stopped run can be resumed.
+    The run begins at the first stage whose result is not complete there, so a stopped run can be
+    resumed. All later stages are run too, since their results came from an earlier input.
     """
-    docs, rows = read_table(spark, sf_dir, "documents"), {}
+    docs, rows, begun = read_table(spark, sf_dir, "documents"), {}, False
     for name, stage in STAGES:
         path = f"{output}/{name}"
-        if not files.exists(spark, f"{path}/{COMPLETE_MARKER}"):
+        begun = begun or not files.exists(spark, files.literal(f"{path}/{COMPLETE_MARKER}"))
+        if begun:
             stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
         rows[name] = docs.count()

@@ -59,5 +59,15 @@ def test_each_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, libr
     assert texts == CLEAN | changed
 
 
+def test_stages_after_a_new_one_are_run_again(spark, tmp_path, monkeypatch):
+    folder, output = write_folder(spark, tmp_path, CLEAN.items()), f"{tmp_path}/output"
+    copy = "copy", lambda spark, docs, folder: docs
+    halve = "halve", lambda spark, docs, folder: docs.filter("doc_id < 150")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [copy])
+    assert corpus_pipeline.run_into(spark, folder, output) == {"copy": 100}
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [halve, copy])
+    assert corpus_pipeline.run_into(spark, folder, output) == {"halve": 50, "copy": 50}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, tokenizer):
     assert records(corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))) == []
