@@ -3,7 +3,8 @@
 Each document keeps a segment tree in the column ``count_tree``, which can be stored with it. A leaf
 is a short run of pre-tokens, and every node holds the characters and the tokens below it. An edit
 finds its leaves by the character sums. Only those are encoded again, and the differences are added
-on the way up. The strings of special tokens count as ordinary text.
+on the way up. A tree gets more leaves where an insertion overfills them. The strings of special
+tokens count as ordinary text.
 """
 
 from collections.abc import Iterator
@@ -45,6 +46,15 @@ class _Forest(NamedTuple):
     tokens: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def over(cls, leaves: np.ndarray, *totals: np.ndarray) -> "_Forest":
+        """Trees with so many leaves each, given the characters and the tokens of all leaves."""
+        widths = 1 << np.ceil(np.log2(np.maximum(leaves, 1))).astype(np.int64)
+        nodes = offsets_of(2 * widths)
+        forest = cls(np.zeros(nodes[-1], np.int32), np.zeros(nodes[-1], np.int32), nodes)
+        forest.set_leaves(owners(offsets_of(leaves)), ranges(widths, leaves), *totals)
+        return forest
+
     def roots(self) -> np.ndarray:
         return self.offsets[:-1] + _ROOT
 
@@ -70,6 +80,22 @@ class _Forest(NamedTuple):
                 below = nodes > _ROOT
                 base, nodes, change = base[below], nodes[below] >> 1, change[below]
 
+    def grown(self, trees: np.ndarray, before: np.ndarray, *totals: np.ndarray) -> "_Forest":
+        """The forest with new leaves before some of its own. A tree that grows sheds empty ones."""
+        if not len(trees):
+            return self
+        widths = np.diff(self.offsets) // 2
+        old = ranges(self.offsets[:-1] + widths, widths)
+        places = np.searchsorted(old, self.offsets[trees] + before)
+        characters, tokens = (
+            np.insert(values[old], places, total)
+            for values, total in zip((self.characters, self.tokens), totals, strict=True)
+        )
+        tree = np.insert(owners(offsets_of(widths)), places, trees)
+        stays = (characters > 0) | ~np.isin(tree, trees)
+        leaves = np.bincount(tree[stays], minlength=len(widths))
+        return self.over(leaves, characters[stays], tokens[stays])
+
     def columns(self) -> dict[str, pa.Array | np.ndarray]:
         tree = to_struct(
             characters=to_lists(self.characters, self.offsets),
@@ -81,15 +107,10 @@ class _Forest(NamedTuple):
 def _count(tokenizer: ByteBPE, texts: pa.Array) -> pa.StructArray:
     words, characters, offsets = tokenizer.split(texts)
     leaves = -(-np.diff(offsets) // PRETOKENS_PER_LEAF)
-    widths = 1 << np.ceil(np.log2(np.maximum(leaves, 1))).astype(np.int64)
-    nodes = offsets_of(2 * widths)
-    forest = _Forest(np.zeros(nodes[-1], np.int32), np.zeros(nodes[-1], np.int32), nodes)
-
     trees = owners(offsets_of(leaves))
     bounds = np.append(offsets[trees] + PRETOKENS_PER_LEAF * ranges(0, leaves), offsets[-1])
     totals = np.diff(characters[bounds]), np.diff(offsets_of(tokenizer.count(words))[bounds])
-    forest.set_leaves(trees, ranges(widths, leaves), *totals)
-    return to_struct(**forest.columns())
+    return to_struct(**_Forest.over(leaves, *totals).columns())
 
 
 def _scripts(edits: pa.ListArray) -> Iterator[list[tuple[int | None, int | None, str | None]]]:
@@ -116,15 +137,22 @@ def _rewrite(texts: pa.Array, edits: pa.ListArray) -> tuple[list[str], np.ndarra
 
 def _leaf_totals(
     tokenizer: ByteBPE, regions: list[str], lengths: np.ndarray, leaves: np.ndarray
-) -> list[np.ndarray]:
-    """Encode regions, less the context after them, and deal their pre-tokens to their leaves."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode regions, less the context after them, and deal their pre-tokens to their leaves.
+
+    Returns:
+        The leaves of each region, which are more than before if those would be over twice full,
+        and the characters and the tokens of all these leaves.
+    """
     words, characters, offsets = tokenizer.split(pa.array(regions, pa.string()))
     firsts = offsets[:-1]
     counts = np.searchsorted(characters, characters[firsts] + lengths) - firsts
+    needed = -(-counts // PRETOKENS_PER_LEAF)
+    leaves = np.where(needed > 2 * leaves, needed, leaves)
     own, region = ranges(firsts, counts), owners(offsets_of(counts))
     leaf = offsets_of(leaves)[region] + ranges(0, counts) * leaves[region] // counts[region]
     sizes = np.diff(characters)[own], tokenizer.count(words.take(own))
-    return [np.bincount(leaf, size, minlength=leaves.sum()) for size in sizes]
+    return leaves, np.stack([np.bincount(leaf, size, minlength=leaves.sum()) for size in sizes])
 
 
 def _edit(
@@ -148,8 +176,11 @@ def _edit(
 
     reach = zip(rows.tolist(), left.tolist(), (right + BOUNDARY_CONTEXT).tolist(), strict=True)
     regions = [edited[row][start:end] for row, start, end in reach]
-    totals = _leaf_totals(tokenizer, regions, right - left, leaves)
-    forest.set_leaves(np.repeat(rows, leaves), ranges(first_leaves, leaves), *totals)
+    dealt, totals = _leaf_totals(tokenizer, regions, right - left, leaves)
+    further = dealt - leaves
+    is_new = ranges(-further, dealt) < 0
+    forest.set_leaves(np.repeat(rows, leaves), ranges(first_leaves, leaves), *totals[:, ~is_new])
+    forest = forest.grown(rows.repeat(further), first_leaves.repeat(further), *totals[:, is_new])
     reencoded = np.bincount(rows, right - left, minlength=len(texts)).astype(np.int64)
     return to_struct(
         text=pa.array(edited, pa.string()), **forest.columns(), reencoded_chars=reencoded
@@ -182,9 +213,6 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: ByteBPE) -> DataFr
     to ``keep``, how many to ``delete`` after those, and what to ``insert`` in their place. A null
     array or field does nothing, nor does a negative number, and numbers stop at the text's end. A
     null text is empty. A text whose tree is null or has another length is counted anew first.
-
-    A tree keeps its leaves, so a long insertion makes later edits within it cost more until
-    ``count_tokens`` is run again. The counts are exact either way.
     """
 
     def edit(texts: pa.Array, trees: pa.StructArray, steps: pa.ListArray) -> pa.StructArray:
@@ -194,6 +222,17 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer: ByteBPE) -> DataFr
     return with_fields(counted, edit, _EDITED, *arguments, size=ENCODING_SLICE)
 
 
+def edit_report(docs: DataFrame, tokenizer: ByteBPE) -> DataFrame:
+    """Say what the column ``edits`` would do to each row's tokens, before any text is replaced.
+
+    The result has ``doc_id``, ``n_tokens``, ``n_tokens_edited`` and ``reencoded_chars``.
+    """
+    counted = count_tokens(docs.select("doc_id", "text", "edits"), tokenizer)
+    edited = apply_edits(counted.withColumn("before", F.col("n_tokens")), F.col("edits"), tokenizer)
+    counts = F.col("before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_edited")
+    return edited.select("doc_id", *counts, "reencoded_chars")
+
+
 def replacements(pattern: str, replacement: str) -> Column:
     """The edits that replace each match in ``text`` of a Java regex that never matches nothing."""
     between = F.split(whole_text(), pattern)

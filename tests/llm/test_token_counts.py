@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareline.llm import queries
-from fareline.llm.token_counts import apply_edits, count_tokens, replacements
+from fareline.llm.token_counts import apply_edits, count_tokens, edit_report, replacements
 from tests.llm.corpus import ODD_ROWS, documents, prose, records
 
 PARTS = ["'", "s", "re", "ll", " ", " ", "\n", "word", "a", "7", ".", "é", "😀", "<|endoftext|>"]
@@ -26,7 +26,8 @@ def script(*steps):
     return F.array(*rows).cast("array<struct<keep: int, delete: int, insert: string>>")
 
 
-def test_counts_and_sums_stay_exact_through_several_edits(spark, tokenizer, count):
+@pytest.mark.parametrize("most", [4, 150])
+def test_counts_and_sums_stay_exact_through_several_edits(spark, tokenizer, count, most):
     draw = Random(1)
 
     def text(longest):
@@ -34,7 +35,7 @@ def test_counts_and_sums_stay_exact_through_several_edits(spark, tokenizer, coun
 
     def edits():
         return [
-            {"keep": draw.randrange(120), "delete": draw.choice([0, 1, 2, 90]), "insert": text(4)}
+            dict(keep=draw.randrange(120), delete=draw.choice([0, 1, 2, 90]), insert=text(most))
             for _ in range(draw.randrange(6))
         ]
 
@@ -66,6 +67,15 @@ def test_a_small_edit_of_a_stored_tree_encodes_little(spark, tmp_path, tokenizer
     assert 0 < row["reencoded_chars"] < 500
 
 
+def test_a_small_edit_within_a_long_insertion_encodes_little(spark, tokenizer, count):
+    docs = documents(spark, [(1, prose(1, 300)), (2, ""), (3, prose(3, 40))]).coalesce(1)
+    insertions = script((0, 0, prose(4, 5_000)), (700, 90, prose(5, 5_000)))
+    grown = apply_edits(count_tokens(docs, tokenizer), insertions, tokenizer)
+    for row in records(apply_edits(grown, script((9_000, 3, "new"), (30_000, 0, " ")), tokenizer)):
+        assert row["n_tokens"] == count(row["text"])
+        assert 0 < row["reencoded_chars"] < 500
+
+
 def test_missing_or_stale_trees_and_odd_edits_give_exact_counts(spark, tokenizer, count):
     counted = count_tokens(documents(spark, [(n, "one two") for n in range(3)]), tokenizer)
     number = F.col("doc_id")
@@ -94,10 +104,11 @@ def test_odd_rows_are_counted_before_and_after_edits(odd_docs, no_docs, tokenize
         assert (row["old_count"], row["n_tokens"]) == (count(row["old_text"]), count(row["text"]))
 
 
-def test_the_query_counts_every_document_both_ways(spark, generated_extract, count):
+def test_the_report_counts_every_document_both_ways(spark, generated_extract, tokenizer, count):
     docs = queries.read_table(spark, generated_extract, "documents")
-    rows = records(queries.token_counts(spark, generated_extract).join(docs, "doc_id"))
+    report = edit_report(docs.withColumn("edits", replacements(r"[\r\n]+", " ")), tokenizer)
+    rows = records(report.join(docs, "doc_id"))
     assert len(rows) == docs.count()
     for row in rows:
         assert row["n_tokens"] == count(row["text"])
-        assert row["n_tokens_unwrapped"] == count(re.sub("[\r\n]+", " ", row["text"]))
+        assert row["n_tokens_edited"] == count(re.sub("[\r\n]+", " ", row["text"]))
