@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole tables of a folder, with its usual parameters.
+"""The corpus operators applied to the whole tables of a folder, with their usual parameters.
 
 The folder holds ``<table>.parquet`` for the tables that a query reads: ``documents`` (doc_id, text,
 lang), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding) and ``conversations``
@@ -18,7 +18,6 @@ from fareline.llm.packing import Limits, pack_conversations, pack_documents
 from fareline.llm.pii import CERTAIN_KINDS, find_personal_data, train_detector
 from fareline.llm.quality import score_quality, train_quality_model
 from fareline.llm.repeated_passages import cut_repeated_passages
-from fareline.llm.token_counts import apply_edits, count_tokens, replacements
 from fareline.llm.tokens import decode, encode, load_tokenizer
 
 NEIGHBOURS = 20
@@ -102,19 +101,6 @@ def packed_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids", "loss_mask")
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's tokens as it is, and once its lines are unwrapped into running text."""
-    tokenizer = load_tokenizer()
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    counted = count_tokens(docs, tokenizer).withColumn("before", F.col("n_tokens"))
-    return apply_edits(counted, replacements(r"[\r\n]+", " "), tokenizer).select(
-        "doc_id",
-        F.col("before").alias("n_tokens"),
-        F.col("n_tokens").alias("n_tokens_unwrapped"),
-        "reencoded_chars",
-    )
-
-
 def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest quantised inner product."""
     return exact_top_k(*_search_sides(spark, folder), NEIGHBOURS)
