@@ -1,6 +1,7 @@
 """The DataFrame idioms that the corpus operators share."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fareline.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from fareline.llm.arrays import slices_by_weight
 
 SLICE_SIZE = 2**20
@@ -100,6 +102,24 @@ def with_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     return rows.join(renamed, F.col(key).eqNullSafe(F.col(other))).drop(other)
 
 
+def sifted(
+    rows: DataFrame, wanted: DataFrame, key: str, words: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Keep every row whose key is wanted and drop most others, so that a join need not move them.
+
+    The keys are broadcast as a Bloom filter of at most ``words`` longs, however many they are. At
+    ten keys to a word it lets one other row in twenty through, and far beyond that all of them.
+    """
+    word, bits = unused_name(), unused_name()
+    one = F.lit(1).cast("bigint")
+    places = (bucket(64, key, F.lit(salt)).cast("int") for salt in range(3))
+    masks = (F.call_function("shiftleft", one, place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    sieve = wanted.groupBy(bucket(words, key).alias(word)).agg(F.bit_or(mask).alias(bits))
+    passes = (bucket(words, key) == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
+    return rows.join(broadcast_if_small(sieve, words), passes).drop(word, bits)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """Draw at most ``limit`` rows by a unique key, the same ones however they are partitioned."""
     share = min(1.0, 2 * limit / max(rows.count(), 1))

@@ -24,6 +24,7 @@ from fareline.llm.components import connected_components, renamed
 from fareline.llm.frames import (
     digest,
     keeping_columns,
+    sifted,
     unused_name,
     whole_text,
     with_fields,
@@ -89,7 +90,7 @@ def _members(postings: DataFrame) -> DataFrame:
 
 def _sets(texts: DataFrame, nodes: DataFrame, shingling: Shingling) -> DataFrame:
     """The whole sets of some nodes, each made from one of its texts."""
-    chosen = texts.drop("doc_id").dropDuplicates(["key"]).join(nodes, "key")
+    chosen = sifted(texts.drop("doc_id"), nodes, "key").dropDuplicates(["key"]).join(nodes, "key")
     sets = with_fields(chosen, shingling.packed_sets, "shingles binary", F.col("text"))
     return sets.drop("key", "text")
 
@@ -147,8 +148,9 @@ def _join(
             .withColumn("node", F.monotonically_increasing_id())
         )
         members = store(_members(store(_shortest_lists(nodes))))
-        suspects = nodes.select("node", "first.key", "n_shingles", "copies")
-        sets = store(_sets(texts, suspects.join(members, "node", "semi"), shingling))
+        suspects = nodes.join(members.filter(F.array_size("earlier_cells") == 0), "node", "semi")
+        suspects = store(suspects.select("node", "first.key", "n_shingles", "copies"))
+        sets = store(_sets(texts, suspects, shingling))
         search = _count_links if count_links else _connect
         labels = search(sets, members, shingling, shingles_per_part, store)
 
