@@ -3,50 +3,48 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareline.functions.clock import MICROS_PER_SECOND, epoch_micros, micros_between
+from fareline.functions.clock import MICROS_PER_SECOND, micros_between
 from fareline.functions.numbers import finite, or_zero
 from fareline.operators.cleaning import drop_missing
 from fareline.operators.events import COORDINATE_DIGITS, generalize_coordinates
 from fareline.operators.ranks import percentile_rank, values_at_ranks
 from fareline.schemas import COORDINATES
+from fareline.sources.scratch import materialize
 
 _DELAY_PERCENTILES = {"median_delay_s": 50, "p99_delay_s": 99, "max_delay_s": 100}
+_ARRIVAL = ("taxi_id", "received_at", "event_time")
 
-# Slices of 2**28 microseconds, or four and a half minutes, of receipt time.
-_SLICE_BITS = 28
+
+def arrival_slices(events: DataFrame) -> DataFrame:
+    """Count events by taxi, receipt and event time, and cut that order into even ranges.
+
+    A ``slice`` ends wherever it is full, also within one taxi and one instant of receipt. The
+    result is stored, because a second computation could cut elsewhere.
+    """
+    arrivals = drop_missing(events, _ARRIVAL).groupBy(*_ARRIVAL).count()
+    ranges = arrivals.repartitionByRange(*_ARRIVAL)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
 def out_of_order_counts(events: DataFrame) -> DataFrame:
     """Count by ``day`` of receipt the events received after a later event of the same taxi.
 
-    A running maximum over a whole taxi would put the shared default id into one task. Copies are
-    merged first, the maximum runs over short slices of receipt time, and each slice is told the
-    latest time of the slices before it.
+    A running maximum over a whole taxi would put the shared default id into one task. So it runs
+    over slices of equal size, and each slice is told the latest time of the slices before it.
+    Events of one receipt are taken in the order of their times, so none overtakes another.
     """
-    arrival = ["taxi_id", "received_at", "event_time"]
-    sliced = (
-        drop_missing(events, arrival)
-        .groupBy(arrival)
-        .count()
-        .withColumn("receipt", epoch_micros(F.col("received_at")))
-        .withColumn("slice", F.shiftright("receipt", _SLICE_BITS))
-    )
-    earlier_slices = (
-        Window.partitionBy("taxi_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    sliced, before = arrival_slices(events), (Window.unboundedPreceding, -1)
+    earlier_slices = Window.partitionBy("taxi_id").orderBy("slice").rowsBetween(*before)
     carried = (
         sliced.groupBy("taxi_id", "slice")
         .agg(F.max("event_time").alias("latest"))
         .select("taxi_id", "slice", F.max("latest").over(earlier_slices).alias("carried"))
+        .dropna()
     )
-    earlier_in_slice = (
-        Window.partitionBy("taxi_id", "slice")
-        .orderBy("receipt")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    latest_seen = F.greatest(F.max("event_time").over(earlier_in_slice), "carried")
+    in_slice = Window.partitionBy("taxi_id", "slice").orderBy("received_at", "event_time")
+    latest_seen = F.greatest(F.max("event_time").over(in_slice.rowsBetween(*before)), "carried")
     return (
-        sliced.join(carried, ["taxi_id", "slice"])
+        sliced.join(carried, ["taxi_id", "slice"], "left")
         .withColumn("overtaken", latest_seen > F.col("event_time"))
         .filter("overtaken")
         .groupBy(F.col("received_at").cast("date").alias("day"))

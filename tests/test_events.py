@@ -11,9 +11,10 @@ import pytest
 from fareline.operators import events as reports
 from fareline.operators import fleet
 from fareline.operators import messages as codec
-from fareline.operators.event_audits import out_of_order_counts
+from fareline.operators.event_audits import arrival_slices, out_of_order_counts
 from fareline.operators.ranks import percentile_rank, upper_middle_rank, values_at_ranks
 from fareline.schemas import RIDE
+from fareline.session import default_settings
 from tests.builders import ABSENT, INF, NAN, event, events, frame, message, messages, payload
 from tests.compare import assert_same_rows, tuples
 
@@ -94,6 +95,19 @@ def test_a_pause_of_exactly_the_gap_continues_a_shift(spark):
     assert_same_rows(shifts.select("nb_events", "total_fare"), [(2, 40.0), (1, 20.0)])
 
 
+def test_a_burst_of_one_taxi_is_split_evenly_and_counted_in_full(spark):
+    # The even seconds all arrive in one instant, and the odd ones in the next.
+    burst = spark.range(8000).selectExpr(
+        "1L AS taxi_id",
+        "timestampadd(MICROSECOND, id % 2, TIMESTAMP_NTZ '2025-03-03 12:00:00') AS received_at",
+        "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-03-03 00:00:00') AS event_time",
+    )
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = [size for _, size in tuples(arrival_slices(burst).groupBy("slice").count())]
+        assert len(sizes) == 8 and max(sizes) < 2000
+        assert out_of_order_counts(burst).first().nb_out_of_order == 3999
+
+
 def test_out_of_order_counts_equal_a_comparison_of_all_pairs(spark):
     random, noon = Random(3), datetime(2025, 3, 5, 12)
     rows = []
