@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareline.frames import broadcast_if_small
 from fareline.functions.clock import parse_month, second_stamp
 from fareline.functions.strict_json import is_json_object
 from fareline.operators import load_requests
@@ -13,6 +14,7 @@ from fareline.operators.weather import listed_hours
 from fareline.schemas import WEATHER_DOWNLOAD
 from fareline.sources.landing import Landing
 from fareline.sources.raw import RawLayer, file_months, month_of_folder
+from fareline.sources.scratch import materialize
 
 
 def backfill_weather(raw_dir: str, downloads: DataFrame) -> DataFrame:
@@ -23,8 +25,11 @@ def backfill_weather(raw_dir: str, downloads: DataFrame) -> DataFrame:
     """
     raw = RawLayer(downloads.sparkSession, raw_dir).weather
     is_range = F.isnull("file_month")
-    ranges = downloads.filter(is_range).select(*WEATHER_DOWNLOAD)
-    unseen = ranges.join(raw.read_or_empty().filter(is_range), "doc_id", "left_anti")
+    unseen = ranges = downloads.filter(is_range).select(*WEATHER_DOWNLOAD)
+    if raw.exists():
+        # With the stored ids in a table of their own, the bodies need no shuffle to meet them.
+        known = materialize(raw.read().filter(is_range).select("doc_id"))
+        unseen = ranges.join(broadcast_if_small(known), "doc_id", "left_anti")
     raw.append(unseen.filter(is_json_object(F.col("body"))))
 
     hours = listed_hours(F.col("body"))
