@@ -106,13 +106,22 @@ def pickup_dates(raw: DataFrame) -> set[date]:
     return {row.pickup_date for row in dates.collect()}
 
 
+def dated_trips(raw: DataFrame) -> DataFrame:
+    """The valid and distinct trips with their pickup date, and still with the vendor's id."""
+    return with_pickup_date(deduplicate(valid_trips(raw)))
+
+
+def hide_vendor(trips: DataFrame) -> DataFrame:
+    """Replace the vendor's id by its pseudonym, ``vendor_pseudo``."""
+    return pseudonymize(trips, "vendorid", "vendor_pseudo")
+
+
 def clean_trips(raw: DataFrame) -> DataFrame:
     """Turn raw trips into silver trips: valid, distinct, dated and without the vendor's id.
 
     A later filter on ``pickup_date`` is pushed below the deduplication, into the scan.
     """
-    dated = with_pickup_date(deduplicate(valid_trips(raw)))
-    return pseudonymize(dated, "vendorid", "vendor_pseudo")
+    return hide_vendor(dated_trips(raw))
 
 
 def screen_outliers(raw: DataFrame) -> DataFrame:

@@ -134,11 +134,17 @@ def payment_mix(events: DataFrame) -> DataFrame:
 
     Shares leave out events without a type; ``total_events`` includes them.
     """
-    counted = F.struct(F.count("payment_type").alias("typed"), F.count("*").alias("all"))
-    totals = events.agg(counted).scalar()
-    types = events.filter(F.isnotnull("payment_type")).groupBy("payment_type")
-    mix = types.agg(F.count("*").alias("nb_events")).withColumns(
-        {"share": F.col("nb_events") / totals["typed"], "total_events": totals["all"]}
+    types = events.groupBy("payment_type").agg(
+        F.count("*").alias("nb_events"), F.count("payment_type").alias("typed")
+    )
+    # Both uses need both counts of every group, so Spark scans and shuffles the events only once.
+    sums = F.struct(*(F.sum(name).alias(name) for name in ("nb_events", "typed")))
+    totals = types.agg(sums).scalar()
+    mix = types.filter(F.col("typed") > 0).select(
+        "payment_type",
+        "nb_events",
+        (F.col("nb_events") / totals["typed"]).alias("share"),
+        totals["nb_events"].alias("total_events"),
     )
     return mix.orderBy(F.desc("nb_events"), "payment_type")
 

@@ -1,10 +1,11 @@
 """The cleaning job, from the raw layer to silver."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareline.operators.cleaning import clean_trips, valid_trips
+from fareline.operators.cleaning import clean_trips, dated_trips, hide_vendor, valid_trips
 from fareline.operators.quality import require_non_empty, rows_per_day
 from fareline.operators.weather import clean_weather, flatten_hours
 from fareline.session import run_together
@@ -28,7 +29,8 @@ def store_silver(
     if trips is not None:
         trips = conform_trips(trips)
         require_non_empty(valid_trips(trips), silver.trips.name)
-        writes.append(partial(silver.trips.overwrite, clean_trips(trips)))
+        hiding = replace(silver.trips, finish=hide_vendor)
+        writes.append(partial(hiding.overwrite, dated_trips(trips)))
     if downloads is not None:
         require_non_empty(flatten_hours(downloads), silver.weather.name)
         writes.append(partial(silver.weather.overwrite, clean_weather(downloads)))

@@ -6,7 +6,7 @@ a table that a crash has left half replaced is told from a sound one and from on
 
 import json
 import secrets
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
@@ -62,6 +62,7 @@ class Table:
         gather: Shuffle rows to their partitions before a write. This gives few, evenly sized files
             and splits a hot partition over many tasks. It is not worth its cost where a write
             touches only a handful of partitions.
+        finish: The last step of a write, for columns that would only weigh on that shuffle.
     """
 
     spark: SparkSession
@@ -71,6 +72,7 @@ class Table:
     file_format: str = "parquet"
     extensible: bool = False
     gather: bool = True
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def name(self) -> str:
@@ -278,6 +280,8 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
             # Every file has a fixed cost, so many small partitions are still worth several tasks.
             settings[_SMALLEST_TASK] = "1k"
+        if self.finish:
+            rows = self.finish(rows)
         writer = (
             rows.write.format(self.file_format)
             .mode(mode)

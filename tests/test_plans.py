@@ -2,14 +2,16 @@
 
 import re
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from fareline import frames
 from fareline.operators import marts
-from fareline.operators.cleaning import clean_trips
+from fareline.operators.cleaning import clean_trips, hide_vendor
 from fareline.operators.messages import decode_messages, serving_events
 from fareline.periods import REPORTING_PERIOD, among_days
+from fareline.plans import silver as silver_plan
 from fareline.queries.catalog import QUERIES
 from fareline.queries.extract import Extract
 from fareline.session import default_settings
@@ -58,6 +60,23 @@ def test_the_daily_mart_shuffles_trips_once_and_then_only_totals(extract):
     assert "sha2" not in plan_of(extract.daily())
 
 
+def test_the_vendor_is_hashed_after_trips_are_gathered_by_date(spark, lake, monkeypatch):
+    hiding = Mock(side_effect=hide_vendor)
+    monkeypatch.setattr(silver_plan, "hide_vendor", hiding)
+    silver = SilverLayer(spark, lake.silver)
+    silver_plan.store_silver(silver, trips(trip()))
+
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(hiding.call_args.args[0])
+    stored = silver.trips.read(all_columns=True)
+    assert stored.first().asDict() == clean_trips(trips(trip())).first().asDict()
+
+
+def test_the_payment_mix_scans_the_events_once(spark, extract):
+    mix = QUERIES["live_payment_mix"](spark, extract.folder)
+    mix.collect()
+    assert "ReusedExchange" in plan_of(mix)
+
+
 def test_a_mart_reads_only_its_partitions_and_columns_of_silver(spark, lake):
     silver = SilverLayer(spark, lake.silver).trips
     silver.overwrite(clean_trips(trips(trip())))
