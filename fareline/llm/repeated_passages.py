@@ -31,6 +31,7 @@ from fareline.llm.frames import (
     digest,
     keeping_columns,
     row_slices,
+    sifted,
     unused_name,
     whole_text,
     with_fields,
@@ -226,8 +227,9 @@ def _findings(docs: DataFrame, scheme: SparseSuffixes, suffixes_per_part: int) -
                 *(F.first(name).alias(name) for name in ("anchors", "spans")),
             )
         )
-        distinct = texts.groupBy("digest").agg(first_id, F.first("text").alias("text"))
-        suspects = distinct.join(store(_shared_anchors(anchored)), "digest")
+        shared = store(_shared_anchors(anchored))
+        copies = sifted(texts, shared, "digest").groupBy("digest")
+        suspects = copies.agg(first_id, F.first("text").alias("text")).join(shared, "digest")
         spans = (
             _spans_between_anchors(suspects, scheme, suffixes_per_part, store)
             .union(anchored.select("digest", F.inline("spans")))
