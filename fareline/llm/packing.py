@@ -135,14 +135,13 @@ def _pack_partition(
             order = np.argsort(starts)
             bounds = np.append(starts[order], len(ids))
             example = np.searchsorted(offsets, bounds[:-1], "right") - 1
-            first_id = examples["partition"][0].as_py() << _SEQUENCE_BITS
             columns = {
                 "key": examples["key"].take(example),
                 "start": bounds[:-1] - offsets[example],
                 "length": np.diff(bounds),
                 "example_tokens": np.diff(offsets)[example],
                 "loss_tokens": np.diff(pool.loss_before[bounds]),
-                "sequence_id": first_id + sequences[order],
+                "sequence_id": sequences[order],
                 "offset": positions[order],
                 "ids": to_binary(ids, bounds),
                 "loss_mask": to_binary(loss_mask.view(np.uint8), bounds),
@@ -182,7 +181,6 @@ def pack(
         "key",
         F.transform("parts", lambda part: whole_text(part["text"])).alias("texts"),
         F.transform("parts", lambda part: part["learned"].eqNullSafe(True)).alias("learned"),
-        F.spark_partition_id().alias("partition"),
     )
     function = partial(
         _pack_partition,
@@ -192,6 +190,9 @@ def pack(
         shortest_filler=shortest_filler,
     )
     pieces = rows.mapInArrow(function, f"{rows.select('key').schema.toDDL()}, {_PIECE}")
+    # Asked any earlier, Spark would give every literal row the partition 0.
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), _SEQUENCE_BITS)
+    pieces = pieces.withColumn("sequence_id", first_id + F.col("sequence_id"))
     return pieces.select("key.*", *pieces.columns[1:])
 
 

@@ -130,3 +130,11 @@ def test_every_conversation_is_packed_within_the_limits(spark, generated_extract
     checked_sequences(pieces, queries.CHAT_LIMITS)
     turns = records(queries.read_table(spark, generated_extract, "conversations"))
     assert {piece["conv_id"] for piece in pieces} == {turn["conv_id"] for turn in turns}
+
+
+def test_tasks_never_share_a_sequence_even_on_literal_rows_or_when_coalesced(spark, tokenizer):
+    rows = ", ".join(f"({n}, 'text {n}')" for n in range(40))
+    pieces = pack_documents(spark.sql(f"VALUES {rows} AS docs(doc_id, text)"), tokenizer)
+    for result in (pieces, pieces.coalesce(1)):
+        places = [(piece["sequence_id"], piece["offset"]) for piece in records(result)]
+        assert len(set(places)) == len(places) == 40
