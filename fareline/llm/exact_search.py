@@ -3,7 +3,8 @@
 A block of candidates is one list for each dimension, sorted by magnitude. The lists are read from
 the top, for many queries at once. What has been read of a candidate and the magnitudes at which
 the lists now stand bound its score from both sides. A query stops once all but a few candidates
-have an upper bound below the k-th lower bound, and only those few are scored in full.
+have an upper bound below the k-th lower bound, and only those few are scored in full. Of candidates
+that tie, as copies do, only the first by id are scored.
 """
 
 from functools import partial
@@ -24,6 +25,7 @@ from fareline.llm.vectors import (
     extent,
     inner_products,
     kth_largest,
+    leading_copies,
     query_chunks,
     rank_hits,
     to_matrix,
@@ -37,6 +39,13 @@ _LARGEST_SCORE = 2**63 - 1
 _EXACT_UP_TO = ((np.float32, 2**24), (np.float64, 2**53), (np.int64, 2**62))
 
 
+def _first_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Mark what is above each row's k-th largest score, and the first ``k`` that equal it."""
+    bar = kth_largest(scores, k)
+    tied = scores == bar
+    return (scores > bar) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))
+
+
 class SortedLists:
     """What is known of some candidates after each stretch of their sorted lists has been read."""
 
@@ -52,14 +61,16 @@ class SortedLists:
             self._stages.append((seen.copy(), unread * frontier))
 
     def contenders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query and a candidate that include each query's best ``k`` and their ties."""
+        """A few pairs for each query that include its best ``k``, with ties to earlier rows."""
         running, pairs = np.arange(len(queries)), []
         for stage, (seen, most_unread) in enumerate(self._stages, 1):
             known = queries[running] @ seen.T
-            unknown = abs(queries[running]) @ most_unread.T
-            may_qualify = known + unknown >= kth_largest(known - unknown, k)
+            if stage == len(self._stages):
+                may_qualify = _first_best(known, k)
+            else:
+                unknown = abs(queries[running]) @ most_unread.T
+                may_qualify = known + unknown >= kth_largest(known - unknown, k)
             stops = may_qualify.sum(axis=1, dtype=np.int32) <= _CONTENDERS_PER_PLACE * k
-            stops |= stage == len(self._stages)
             rows, columns = np.divmod(np.flatnonzero(may_qualify[stops]), len(seen))
             pairs.append((running[stops][rows], columns))
             running = running[~stops]
@@ -79,13 +90,16 @@ def _quantised(matrices: list[np.ndarray], scale: int) -> list[np.ndarray]:
 
 
 def _search_block(k: int, scale: int, dimensions: int, asked: pa.Table, held: pa.Table) -> pa.Table:
-    matrices = [to_matrix(side["vector"], dimensions) for side in (asked, held)]
-    queries, candidates = _quantised(matrices, scale)
+    held = held.sort_by("vec_id")
+    queries, candidates = (to_matrix(side["vector"], dimensions) for side in (asked, held))
     query_ids, vec_ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-    lists, hits = SortedLists(candidates), []
+    # One more place, which the query's own row may take.
+    places = k + 1
+    leading = leading_copies(candidates, vec_ids, places)
+    queries, candidates = _quantised([queries, candidates[leading]], scale)
+    lists, vec_ids, hits = SortedLists(candidates), vec_ids[leading], []
     for chunk in query_chunks(len(queries), len(candidates)):
-        # One more place, which the query's own row may take.
-        rows, columns = lists.contenders(queries[chunk], k + 1)
+        rows, columns = lists.contenders(queries[chunk], places)
         scores = inner_products(queries[chunk], candidates, rows, columns)
         scores = scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64)
         hits.append(best_hits(query_ids[chunk][rows], vec_ids[columns], scores, k))

@@ -42,6 +42,7 @@ from fareline.llm.vectors import (
     extent,
     inner_products,
     kth_largest,
+    leading_copies,
     query_chunks,
     rank_hits,
     to_matrix,
@@ -171,7 +172,9 @@ def _rerank(k: int, dimensions: int, asked: pa.Table, held: pa.Table) -> pa.Tabl
     held = held.sort_by("cell")
     queries, entries = (to_matrix(side["vector"], dimensions) for side in (asked, held))
     query_ids, vec_ids = asked["vec_id"].to_numpy(), held["vec_id"].to_numpy()
-    entry_cells = held["cell"].to_numpy()
+    leading = leading_copies(entries, vec_ids, k + 1)
+    entries, vec_ids = entries[leading], vec_ids[leading]
+    entry_cells = held["cell"].to_numpy()[leading]
     longest = np.linalg.norm(entries, axis=1).max(initial=0)
 
     def visited_scores(chunk: np.ndarray) -> np.ndarray:

@@ -66,11 +66,25 @@ def inner_products(
     return scores
 
 
+def _heads(order: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
+    """The first ``k`` rows of each group, in an order that keeps the groups together."""
+    return order[ranges(0, np.diff(run_offsets(changes(groups[order])))) < k]
+
+
+def leading_copies(vectors: np.ndarray, vec_ids: np.ndarray, k: int) -> np.ndarray:
+    """The ascending numbers of the rows that have one of the ``k`` smallest ids of their vector.
+
+    Equal vectors tie for every query, so no further copy can be among anyone's best ``k``.
+    """
+    as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.shape[1] * vectors.itemsize}")
+    _, groups = np.unique(as_bytes.ravel(), return_inverse=True)
+    return np.sort(_heads(np.lexsort((vec_ids, groups)), groups, k))
+
+
 def best_hits(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> pa.Table:
     """Each query's ``k`` highest scores other than its own, with ties to the smaller id."""
     order = np.lexsort((vec_ids, -scores, query_ids))
-    order = order[query_ids[order] != vec_ids[order]]
-    best = order[ranges(0, np.diff(run_offsets(changes(query_ids[order])))) < k]
+    best = _heads(order[query_ids[order] != vec_ids[order]], query_ids, k)
     return pa.table({"query_id": query_ids[best], "vec_id": vec_ids[best], "score": scores[best]})
 
 

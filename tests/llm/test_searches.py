@@ -16,6 +16,7 @@ from fareline.llm.multi_index import (
     nearest_neighbours,
 )
 from fareline.llm.sql import statement
+from fareline.llm.vectors import leading_copies
 from tests.compare import assert_matches_sql, tuples
 from tests.llm.corpus import embeddings, with_clashing_columns
 
@@ -68,6 +69,27 @@ def test_the_bounds_rule_out_most_candidates():
     assert all(set(best[query]) <= set(columns[rows == query]) for query in range(50))
 
 
+def test_of_candidates_that_all_tie_only_the_first_contend():
+    candidates = np.column_stack([np.ones(5000), np.arange(5000.0)])
+    rows, columns = SortedLists(candidates).contenders(np.array([[0.0, 0.0], [2.0, 0.0]]), 3)
+    assert (rows.tolist(), columns.tolist()) == ([0, 0, 0, 1, 1, 1], [0, 1, 2, 0, 1, 2])
+
+
+def test_of_equal_vectors_only_those_with_the_smallest_ids_lead():
+    vectors = np.array([[1.0, 2.0], [1.0, 3.0], [1.0, 2.0], [1.0, 2.0], [1.0, 2.0]])
+    assert leading_copies(vectors, np.array([7, 9, 3, 8, 1]), 2).tolist() == [1, 2, 4]
+    assert leading_copies(vectors[:0], np.arange(0), 2).tolist() == []
+
+
+def test_both_searches_give_a_crowd_of_copies_its_smallest_ids(spark):
+    vectors = clustered(600) | {n: [9.0] * 16 for n in range(0, 600, 3)}
+    rows, asked = embeddings(spark, reversed(vectors.items())), range(0, 600, 2)
+    even = rows.filter("vec_id % 2 = 0")
+    assert sorted(tuples(exact_top_k(even, rows, 5))) == brute_force(quantised(vectors), asked, 5)
+    found = nearest_neighbours(build_multi_index(rows), even, 5, budget=600)
+    assert sorted(tuples(found)) == brute_force(vectors, asked, 5)
+
+
 def test_the_exact_search_takes_odd_vectors(spark):
     rows, nothing = with_clashing_columns(embeddings(spark, ODD_VECTORS)), embeddings(spark, [])
     expected = brute_force(quantised(USABLE | ZERO), USABLE | ZERO, 20)
