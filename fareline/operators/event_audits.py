@@ -12,28 +12,30 @@ from fareline.schemas import COORDINATES
 from fareline.sources.scratch import materialize
 
 _DELAY_PERCENTILES = {"median_delay_s": 50, "p99_delay_s": 99, "max_delay_s": 100}
-_ARRIVAL = ("taxi_id", "received_at", "event_time")
+_TIMES = ("received_at", "event_time")
+_ARRIVAL = ("taxi_id", *_TIMES)
 
 
 def arrival_slices(events: DataFrame) -> DataFrame:
     """Count events by taxi, receipt and event time, and cut that order into even ranges.
 
-    A ``slice`` ends wherever it is full, also within one taxi and one instant of receipt. The
-    result is stored, because a second computation could cut elsewhere.
+    Events that lack either time are left out. A ``slice`` ends wherever it is full, also within one
+    taxi and one instant of receipt. The result is stored, because a second computation could cut
+    elsewhere.
     """
-    arrivals = drop_missing(events, _ARRIVAL).groupBy(*_ARRIVAL).count()
+    arrivals = drop_missing(events, _TIMES).groupBy(*_ARRIVAL).count()
     ranges = arrivals.repartitionByRange(*_ARRIVAL)
     return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
-def out_of_order_counts(events: DataFrame) -> DataFrame:
+def out_of_order_counts(arrivals: DataFrame) -> DataFrame:
     """Count by ``day`` of receipt the events received after a later event of the same taxi.
 
     A running maximum over a whole taxi would put the shared default id into one task. So it runs
-    over slices of equal size, and each slice is told the latest time of the slices before it.
+    over ``arrival_slices``, and each slice is told the latest time of the slices before it.
     Events of one receipt are taken in the order of their times, so none overtakes another.
     """
-    sliced, before = arrival_slices(events), (Window.unboundedPreceding, -1)
+    sliced, before = arrivals.filter(F.isnotnull("taxi_id")), (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy("taxi_id").orderBy("slice").rowsBetween(*before)
     carried = (
         sliced.groupBy("taxi_id", "slice")
@@ -53,14 +55,18 @@ def out_of_order_counts(events: DataFrame) -> DataFrame:
 
 
 def delay_report(events: DataFrame) -> DataFrame:
-    """Give for each day of receipt the exact delay percentiles and the events out of order."""
-    delays = events.filter(F.isnotnull("event_time")).select(
+    """Give for each day of receipt the exact delay percentiles and the events out of order.
+
+    The events are read once, and all figures come from their stored arrivals.
+    """
+    arrivals = arrival_slices(events)
+    delays = arrivals.select(
         F.col("received_at").cast("date").alias("day"),
         micros_between(F.col("event_time"), F.col("received_at")).alias("value"),
-        F.lit(1).alias("count"),
+        "count",
     )
     ranks = {name: percentile_rank(percent) for name, percent in _DELAY_PERCENTILES.items()}
-    days = values_at_ranks(delays, ["day"], ranks).join(out_of_order_counts(events), "day", "left")
+    days = values_at_ranks(delays, ["day"], ranks).join(out_of_order_counts(arrivals), "day", "left")
     return days.select(
         "day",
         F.col("size").alias("nb_events"),

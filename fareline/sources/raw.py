@@ -6,7 +6,7 @@ from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareline.frames import empty_frame, union_by_name
@@ -53,6 +53,10 @@ class MonthCounts(NamedTuple):
     rows_written: int
 
 
+def _month_counts() -> tuple[Column, Column]:
+    return F.count("*").alias("rows_read"), F.count_if(has_both_times()).alias("rows_written")
+
+
 class MonthlyTrips:
     """Raw trips in one folder per monthly file.
 
@@ -105,26 +109,30 @@ class MonthlyTrips:
 
         The earlier copy of a month stays in place until the new one is fully written.
         """
-        per_month = trips.groupBy("file_month").agg(F.count("*"), F.count_if(has_both_times()))
+        per_month = trips.groupBy("file_month").agg(*_month_counts())
         counts = {month: MonthCounts(read, written) for month, read, written in per_month.collect()}
-        table = Table(self.spark, self.path, RAW_TRIP, ("file_month",), gather=False)
-        table.overwrite_partitions(trips.filter(has_both_times()))
+        self._write(trips)
         for month, count in counts.items():
-            if count.rows_written:
-                self._table(month).mark_complete()
-            else:
-                self._store_nothing(month)
+            self._finish(month, count)
         return counts
 
     def store_month(self, month: str, trips: DataFrame) -> MonthCounts:
-        """Replace or add one month from its file, which may be empty."""
-        counts = self.store(trips.withColumn("file_month", F.lit(month)))
-        if not counts:
-            self._store_nothing(month)
-        return counts.get(month, MonthCounts(0, 0))
-
-    def _store_nothing(self, month: str) -> None:
-        self._table(month).overwrite(empty_frame(self.spark, TRIP))
+        """Replace or add one month from its file, which may be empty and is read only once."""
+        seen = Observation()
+        self._write(trips.observe(seen, *_month_counts()).withColumn("file_month", F.lit(month)))
+        counts = MonthCounts(**seen.get)
+        self._finish(month, counts)
+        return counts
+
+    def _write(self, trips: DataFrame) -> None:
+        table = Table(self.spark, self.path, RAW_TRIP, ("file_month",), gather=False)
+        table.overwrite_partitions(trips.filter(has_both_times()))
+
+    def _finish(self, month: str, counts: MonthCounts) -> None:
+        if counts.rows_written:
+            self._table(month).mark_complete()
+        else:
+            self._table(month).overwrite(empty_frame(self.spark, TRIP))
 
     def _table(self, month: str) -> Table:
         return Table(self.spark, self._folder(month), TRIP)

@@ -103,9 +103,10 @@ def test_a_burst_of_one_taxi_is_split_evenly_and_counted_in_full(spark):
         "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-03-03 00:00:00') AS event_time",
     )
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sizes = [size for _, size in tuples(arrival_slices(burst).groupBy("slice").count())]
+        arrivals = arrival_slices(burst)
+        sizes = [size for _, size in tuples(arrivals.groupBy("slice").count())]
         assert len(sizes) == 8 and max(sizes) < 2000
-        assert out_of_order_counts(burst).first().nb_out_of_order == 3999
+        assert out_of_order_counts(arrivals).first().nb_out_of_order == 3999
 
 
 def test_out_of_order_counts_equal_a_comparison_of_all_pairs(spark):
@@ -122,7 +123,7 @@ def test_out_of_order_counts_equal_a_comparison_of_all_pairs(spark):
         return same_taxi and earlier and other["event_time"] > row["event_time"]
 
     overtaken = sum(any(overtakes(other, row) for other in rows) for row in rows)
-    assert tuples(out_of_order_counts(events(*rows))) == [(noon.date(), overtaken)]
+    assert tuples(out_of_order_counts(arrival_slices(events(*rows)))) == [(noon.date(), overtaken)]
 
 
 def test_estimates_of_a_large_fleet_are_close_and_ignore_order_and_resends(spark):

@@ -16,6 +16,7 @@ from fareline.queries.catalog import QUERIES
 from fareline.queries.extract import Extract
 from fareline.session import default_settings
 from fareline.sources.lake import SilverLayer
+from fareline.sources.raw import RawLayer
 from tests.builders import trip, trips
 from tests.compare import plan_of
 
@@ -54,6 +55,22 @@ def test_a_late_trip_is_merged_without_shuffling_its_stored_day(spark, lake):
     assert re.search(r"BroadcastHashJoin LeftSemi.*\n(.*(Project|Filter).*\n)*.*Scan parquet", plan)
 
 
+def test_a_month_is_counted_by_the_job_that_stores_it(spark, lake):
+    raw, context = RawLayer(spark, lake.raw).trips, spark.sparkContext
+    month = trips(trip(), trip(), trip(tpep_dropoff_datetime=None))
+    context.setLocalProperty("spark.jobGroup.id", lake.raw)
+    try:
+        assert raw.store_month("2024-01", month) == (3, 2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(lake.raw)) == 1
+    assert raw.read().count() == 2
+
+    assert raw.store_month("2024-01", month.filter("tpep_dropoff_datetime is null")) == (1, 0)
+    assert raw.store_month("2024-02", month.limit(0)) == (0, 0)
+    assert raw.months() == {"2024-01", "2024-02"} and raw.read().isEmpty()
+
+
 def test_the_daily_mart_shuffles_trips_once_and_then_only_totals(extract):
     of_trips, of_totals = steps(extract.daily(), "Exchange")
     assert "tpep_dropoff_datetime" in of_trips and "tpep_dropoff_datetime" not in of_totals
@@ -77,6 +94,10 @@ def test_the_payment_mix_scans_the_events_once(spark, extract):
     assert "ReusedExchange" in plan_of(mix)
 
 
+def test_the_delay_report_does_not_return_to_the_events(spark, extract):
+    assert "ride_events" not in plan_of(QUERIES["event_delay_report"](spark, extract.folder))
+
+
 def test_a_mart_reads_only_its_partitions_and_columns_of_silver(spark, lake):
     silver = SilverLayer(spark, lake.silver).trips
     silver.overwrite(clean_trips(trips(trip())))
